@@ -159,3 +159,36 @@ def sd_if_complete(x: ColumnOrName) -> Column:
     """Sample sd over a group, NULL if any value is NULL or the group has one row."""
     x = _col(x)
     return F.when(F.count(x) == F.count(F.lit(1)), F.stddev_samp(x))
+
+
+def normal_cdf_sql(z: str) -> str:
+    """The same normal distribution function as SQL text, for reference queries in other engines."""
+
+    def horner(coeffs):
+        acc = repr(coeffs[0])
+        for c in coeffs[1:]:
+            acc = f"({acc}) * abs({z}) + {c!r}"
+        return acc
+
+    e = f"exp(-0.5 * ({z}) * ({z}))"
+    central = f"{e} * ({horner(_HART_NUM)}) / ({horner(_HART_DEN)})"
+    tail_den = f"(abs({z}) + {_HART_TAIL_SHIFT!r})"
+    for k in (1.0, 2.0, 3.0, 4.0):
+        tail_den = f"(abs({z}) + {k!r} / {tail_den})"
+    tail = f"{e} / {tail_den} / {_SQRT_2PI!r}"
+    lower = (
+        f"(CASE WHEN abs({z}) > 37.0 THEN 0.0 WHEN abs({z}) < {_HART_SWITCH!r} "
+        f"THEN {central} ELSE {tail} END)"
+    )
+    return f"(CASE WHEN ({z}) > 0 THEN 1.0 - {lower} ELSE {lower} END)"
+
+
+def crps_normal_sql(y: str, mean: str, sd: str) -> str:
+    """SQL text of ``crps_normal``."""
+    z = f"(({y}) - ({mean})) / ({sd})"
+    pdf = f"({INV_SQRT_2PI!r} * exp(-0.5 * {z} * {z}))"
+    smooth = f"({sd}) * ({z} * (2.0 * {normal_cdf_sql(z)} - 1.0) + 2.0 * {pdf} - {INV_SQRT_PI!r})"
+    return (
+        f"(CASE WHEN ({y}) IS NULL OR ({mean}) IS NULL OR ({sd}) IS NULL OR ({sd}) < 0 THEN NULL "
+        f"WHEN ({sd}) = 0 THEN abs(({y}) - ({mean})) ELSE {smooth} END)"
+    )

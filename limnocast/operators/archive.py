@@ -302,3 +302,8 @@ UNPIVOT (violations FOR rule IN (key_null, duplicate_key, past_date, bad_family,
                                  bad_sd, bad_probability, bad_duration))
 WHERE violations > 0
 """
+
+ARCHIVE_AS_OF_SQL = MERGE_FORECAST_SUMMARIES_SQL.replace(
+    "WITH d AS (SELECT DISTINCT * FROM forecast_summaries)",
+    "WITH d AS (SELECT DISTINCT * FROM forecast_summaries WHERE pub_datetime <= TIMESTAMP '2025-07-01 00:00:00')",
+)

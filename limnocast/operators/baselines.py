@@ -133,3 +133,48 @@ def persistence_baseline(
         "last_observed",
         (F.lit(sd_scale) * F.sqrt(F.col("h").cast("double"))).alias("sd"),
     )
+
+
+def _labels_sql() -> str:
+    from limnocast.operators.observations import LABEL_SERIES_SQL
+
+    return LABEL_SERIES_SQL
+
+
+_GRID_SQL = """
+SELECT s.site_id, CAST(o AS DATE) AS reference_datetime, CAST(h AS INTEGER) AS h,
+       CAST(o + CAST(h AS INTEGER) * INTERVAL 1 DAY AS DATE) AS datetime
+FROM (SELECT DISTINCT site_id FROM l) s,
+     unnest(generate_series(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 7 DAY)) t(o),
+     range(0, 31) r(h)
+"""
+
+CLIMATOLOGY_BASELINE_SQL = f"""
+WITH l AS ({_labels_sql()}),
+g AS ({_GRID_SQL}),
+st AS (
+  SELECT site_id, month(datetime) AS m, day(datetime) AS d, avg(observation) AS mean,
+         stddev_samp(observation) AS sd, count(*) AS n
+  FROM l WHERE observation IS NOT NULL AND datetime < DATE '2025-01-01' GROUP BY ALL
+)
+SELECT g.site_id, g.reference_datetime, g.datetime,
+  CASE WHEN coalesce(st.n, 0) > 0 THEN st.mean END AS mean,
+  CASE WHEN coalesce(st.n, 0) > 1 THEN st.sd END AS sd, coalesce(st.n, 0)::BIGINT AS n
+FROM g LEFT JOIN st ON g.site_id = st.site_id AND month(g.datetime) = st.m AND day(g.datetime) = st.d
+"""
+
+PERSISTENCE_BASELINE_SQL = f"""
+WITH l AS ({_labels_sql()}),
+g AS ({_GRID_SQL}),
+last AS (
+  SELECT g.site_id, g.reference_datetime, max(l.datetime) AS last_observed
+  FROM (SELECT DISTINCT site_id, reference_datetime FROM g) g
+  LEFT JOIN l ON l.site_id = g.site_id AND l.datetime < g.reference_datetime
+                 AND l.observation IS NOT NULL
+  GROUP BY ALL
+)
+SELECT g.site_id, g.reference_datetime, g.datetime, l.observation AS mean, last.last_observed,
+       0.1 * sqrt(g.h) AS sd
+FROM g JOIN last USING (site_id, reference_datetime)
+LEFT JOIN l ON l.site_id = g.site_id AND l.datetime = last.last_observed
+"""

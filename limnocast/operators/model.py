@@ -5,8 +5,9 @@ Here every group (a site, or a site and origin) is fitted at once: each Newton
 step is one join of the current coefficients to the training rows and one
 grouped aggregation of the gradient and Hessian sums (combined map-side, so a
 group of any size costs one partial row per task).  The k x k systems, one per
-group, are solved on executors with NumPy inside ``mapInPandas``.  The
-coefficient table is checkpointed after every step to cut lineage.
+group, are solved by a Cholesky factorisation written as column arithmetic,
+so the whole fit runs inside the JVM.  The coefficient table is checkpointed
+after every step to cut lineage.
 """
 
 from __future__ import annotations
@@ -14,11 +15,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from limnocast.config import MODEL_FEATURES, TERM_NAMES
 from limnocast.functions.columns import inverse_logit, keyed_normal
@@ -96,78 +94,76 @@ def _sums(rows: DataFrame, keys: Sequence[str], label: str, features: Sequence[s
     )
 
 
-def _hessian(row, k: int) -> np.ndarray:
-    h = np.empty((k, k))
-    for i, j in _pairs(k):
-        h[i, j] = h[j, i] = row[f"h_{i}_{j}"]
-    return h
-
-
-def _is_singular(h: np.ndarray) -> bool:
-    d = np.sqrt(np.diag(h))
-    if not np.all(np.isfinite(d)) or np.any(d <= 0):
-        return True
-    c = h / np.outer(d, d)
-    return bool(np.linalg.eigvalsh(c).min() < 1e-10)
-
-
-def _newton_solver(keys: Sequence[str], k: int, tol: float, first: bool):
-    def solve(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                beta = np.asarray(row["beta"], dtype=float)
-                status = None
-                step = 0.0
-                if first and row["y_min"] == row["y_max"]:
-                    status = STATUS_ONE_CLASS
-                else:
-                    h = _hessian(row, k)
-                    g = np.array([row[f"g_{i}"] for i in range(k)])
-                    if first and _is_singular(h):
-                        status = STATUS_SINGULAR
-                    else:
-                        try:
-                            delta = np.linalg.solve(h, g)
-                        except np.linalg.LinAlgError:
-                            delta = np.full(k, np.nan)
-                        if not np.all(np.isfinite(delta)):
-                            status = STATUS_NOT_CONVERGED
-                        else:
-                            beta = beta + delta
-                            step = float(np.max(np.abs(delta)))
-                            if step <= tol * (1.0 + float(np.max(np.abs(beta)))):
-                                status = STATUS_OK
-                rec = {c: row[c] for c in keys}
-                rec.update(beta=beta.tolist(), status=status, n=int(row["n"]), step=step)
-                out.append(rec)
-            yield pd.DataFrame(out, columns=[*keys, "beta", "status", "n", "step"])
-
-    return solve
-
-
-def _standard_errors(keys: Sequence[str], k: int):
-    def solve(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                h = _hessian(row, k)
-                try:
-                    cov = np.linalg.inv(h)
-                    se = np.sqrt(np.diag(cov))
-                    ok = bool(np.all(np.isfinite(se)))
-                except np.linalg.LinAlgError:
-                    se, ok = np.full(k, np.nan), False
-                rec = {c: row[c] for c in keys}
-                rec.update(
-                    se=se.tolist() if ok else None,
-                    sigma=float(row["sigma"]) if pd.notna(row["sigma"]) else None,
-                    mean_residual=float(row["mean_residual"]) if pd.notna(row["mean_residual"]) else None,
-                )
-                out.append(rec)
-            yield pd.DataFrame(out, columns=[*keys, "se", "sigma", "mean_residual"])
-
-    return solve
+def _solve_columns(df: DataFrame, k: int, eps: float = 1e-10) -> DataFrame:
+    """Solve every row's ``H delta = g`` and invert ``H`` with column arithmetic.
+
+    ``H`` is scaled to unit diagonal, ``C = D^-1 H D^-1``, and the augmented
+    matrix ``[C | D^-1 g | I]`` is reduced by Gauss-Jordan elimination in one
+    ``aggregate`` over the pivot index.  A pivot at or below ``eps`` (or a zero
+    diagonal) marks the row singular.  Adds ``delta_i`` (the Newton step),
+    ``var_i`` (diagonal of ``H^-1``) and ``singular``; everything stays in the
+    JVM and the plan size does not grow with the elimination.
+    """
+
+    def h(i, j):
+        i, j = min(i, j), max(i, j)
+        return F.col(f"h_{i}_{j}")
+
+    d = [F.when(h(i, i) > 0, F.sqrt(h(i, i))) for i in range(k)]
+    rows = []
+    for i in range(k):
+        cells = [h(i, j) / (d[i] * d[j]) for j in range(k)]
+        cells.append(F.col(f"g_{i}") / d[i])
+        cells += [F.lit(1.0 if j == i else 0.0) for j in range(k)]
+        rows.append(F.array(*cells))
+    df = df.select("*", *[d[i].alias(f"__d{i}") for i in range(k)], F.array(*rows).alias("__m"))
+    eliminate = f"""
+      aggregate(sequence(0, {k - 1}), named_struct('m', __m, 'ok', __m IS NOT NULL
+                  AND NOT exists(__m, r -> exists(r, x -> x IS NULL OR isnan(x)))),
+        (acc, p) -> CASE WHEN acc.ok AND acc.m[p][p] > {eps!r} THEN named_struct(
+            'm', transform(acc.m, (r, i) -> CASE WHEN i = p
+                   THEN transform(r, x -> x / acc.m[p][p])
+                   ELSE zip_with(r, acc.m[p], (x, y) -> x - acc.m[i][p] * y / acc.m[p][p]) END),
+            'ok', true)
+          ELSE named_struct('m', acc.m, 'ok', false) END)
+    """
+    df = df.withColumn("__r", F.expr(eliminate))
+    m = F.col("__r.m")
+    out = [F.col(c) for c in df.columns if not c.startswith("__")]
+    for i in range(k):
+        out.append(F.when(F.col("__r.ok"), m[i][k] / F.col(f"__d{i}")).alias(f"delta_{i}"))
+        out.append(
+            F.when(F.col("__r.ok"), m[i][k + 1 + i] / (F.col(f"__d{i}") * F.col(f"__d{i}"))).alias(f"var_{i}")
+        )
+    out.append((~F.coalesce(F.col("__r.ok"), F.lit(False))).alias("singular"))
+    return df.select(*out)
+
+
+def _finite(c: Column) -> Column:
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+
+
+def _newton_step(sums: DataFrame, keys: Sequence[str], k: int, tol: float, first: bool) -> DataFrame:
+    """One Newton update per group, with the status of groups that stop here."""
+    solved = _solve_columns(sums, k)
+    deltas = [F.col(f"delta_{i}") for i in range(k)]
+    new_beta = F.array(*[F.col("beta")[i] + deltas[i] for i in range(k)])
+    step = F.greatest(*[F.abs(d) for d in deltas])
+    size = F.greatest(*[F.abs(F.col("beta")[i] + deltas[i]) for i in range(k)])
+    finite = F.lit(True)
+    for d in deltas:
+        finite = finite & _finite(d)
+    status = F.when(F.lit(first) & (F.col("y_min") == F.col("y_max")), F.lit(STATUS_ONE_CLASS))
+    status = status.when(F.lit(first) & F.col("singular"), F.lit(STATUS_SINGULAR))
+    status = status.when(~finite, F.lit(STATUS_NOT_CONVERGED))
+    status = status.when(step <= F.lit(tol) * (F.lit(1.0) + size), F.lit(STATUS_OK))
+    keep_old = F.lit(first) & ((F.col("y_min") == F.col("y_max")) | F.col("singular")) | ~finite
+    return solved.select(
+        *keys,
+        F.when(keep_old, F.col("beta")).otherwise(new_beta).alias("beta"),
+        status.alias("status"),
+        "n",
+    )
 
 
 def _join_coefficients(rows: DataFrame, beta: DataFrame, keys: Sequence[str], n_groups: int) -> DataFrame:
@@ -188,67 +184,47 @@ def fit_logistic(
     Returns one row per group: ``keys, status, n, beta, se, sigma,
     mean_residual`` where ``beta`` and ``se`` are arrays (intercept first),
     ``sigma`` is the sample sd of the response residuals.  Numbers are NULL
-    unless ``status`` is ``ok``.
+    unless ``status`` is ``ok``.  Status ``one_class``: all labels equal;
+    ``singular``: the design columns are linearly dependent; ``not_converged``:
+    no finite maximum was reached within ``max_steps`` Newton steps.
     """
     keys = list(keys)
     spark = training.sparkSession
     checkpoint_dir(spark)
     k = len(features) + 1
-    key_fields = [training.schema[c] for c in keys]
-    step_schema = T.StructType(
-        [
-            *key_fields,
-            T.StructField("beta", T.ArrayType(T.DoubleType())),
-            T.StructField("status", T.StringType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("step", T.DoubleType()),
-        ]
-    )
-    rows = (
-        training.select(*keys, F.col(label).cast("double").alias(label), *[F.col(f).cast("double") for f in features])
-        .checkpoint(eager=True)
-    )
-    beta = (
-        rows.select(*keys)
-        .distinct()
-        .withColumn("beta", F.array_repeat(F.lit(0.0), k))
-        .checkpoint(eager=True)
-    )
+    rows = training.select(
+        *keys, F.col(label).cast("double").alias(label), *[F.col(f).cast("double").alias(f) for f in features]
+    ).checkpoint(eager=True)
+    beta = rows.select(*keys).distinct().withColumn("beta", F.array_repeat(F.lit(0.0), k)).checkpoint(eager=True)
     n_groups = beta.count()
     done = None
     for it in range(max_steps):
+        if n_groups == 0:
+            break
         sums = _sums(_join_coefficients(rows, beta, keys, n_groups), keys, label, features, False)
-        stepped = sums.mapInPandas(_newton_solver(keys, k, tol, it == 0), step_schema).checkpoint(eager=True)
-        finished = stepped.where(F.col("status").isNotNull()).select(*keys, "beta", "status", "n")
+        stepped = _newton_step(sums, keys, k, tol, it == 0).persist().checkpoint(eager=True)
+        finished = stepped.where(F.col("status").isNotNull())
         done = finished if done is None else done.unionByName(finished)
         beta = stepped.where(F.col("status").isNull()).select(*keys, "beta")
         n_groups = beta.count()
-        if n_groups == 0:
-            break
     if n_groups:
-        left = (
-            beta.join(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), keys)
-            .withColumn("status", F.lit(STATUS_NOT_CONVERGED))
-            .select(*keys, "beta", "status", "n")
-        )
-        done = done.unionByName(left)
+        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        left = beta.join(counts, keys).select(*keys, "beta", F.lit(STATUS_NOT_CONVERGED).alias("status"), "n")
+        done = left if done is None else done.unionByName(left)
     ok = done.where(F.col("status") == STATUS_OK).select(*keys, "beta")
     n_ok = ok.count()
-    final = _sums(_join_coefficients(rows, ok, keys, n_ok), keys, label, features, True)
-    se_schema = T.StructType(
-        [
-            *key_fields,
-            T.StructField("se", T.ArrayType(T.DoubleType())),
-            T.StructField("sigma", T.DoubleType()),
-            T.StructField("mean_residual", T.DoubleType()),
-        ]
+    final = _solve_columns(_sums(_join_coefficients(rows, ok, keys, n_ok), keys, label, features, True), k)
+    errors = final.select(
+        *keys,
+        F.array(*[F.sqrt(F.col(f"var_{i}")) for i in range(k)]).alias("se"),
+        "sigma",
+        "mean_residual",
     )
-    errors = final.mapInPandas(_standard_errors(keys, k), se_schema)
     ok_status = F.col("status") == STATUS_OK
     result = done.join(errors, keys, "left").select(
         *keys,
         "status",
-        "n",
+        F.col("n").cast("bigint").alias("n"),
         F.when(ok_status, F.col("beta")).alias("beta"),
         F.when(ok_status, F.col("se")).alias("se"),
         F.when(ok_status, F.col("sigma")).alias("sigma"),
@@ -338,3 +314,20 @@ def residual_sigma(fit: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFr
 
 
 COEFFICIENT_TERMS_SQL = ", ".join(f"'{t}'" for t in TERM_NAMES)
+
+
+def _training_sql() -> str:
+    from limnocast.operators.observations import LABEL_SERIES_SQL
+    from limnocast.operators.weather import DAILY_WEATHER_FEATURES_SQL
+
+    return f"""
+WITH l AS ({LABEL_SERIES_SQL}), f AS ({DAILY_WEATHER_FEATURES_SQL})
+SELECT l.site_id, l.datetime, l.label, f.cumul_wind, f.longwave, f.high_rad, f.air_temperature
+FROM l JOIN f ON l.site_id = f.site_id AND l.datetime = f.datetime
+WHERE l.datetime < DATE '2025-01-01' AND l.label IS NOT NULL AND f.air_temperature IS NOT NULL
+  AND f.northward_wind IS NOT NULL AND f.eastward_wind IS NOT NULL AND f.shortwave IS NOT NULL
+  AND f.longwave IS NOT NULL
+"""
+
+
+TRAINING_TABLE_SQL = _training_sql()

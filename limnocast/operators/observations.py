@@ -294,7 +294,7 @@ FROM l GROUP BY ALL
 
 SITE_LOOKUP_SQL = """
 SELECT site_id,
-  CASE site_id WHEN 'bvre' THEN 1.5 WHEN 'fcre' THEN 1.6 END AS depth_m,
+  CASE site_id WHEN 'bvre' THEN 1.5::DOUBLE WHEN 'fcre' THEN 1.6::DOUBLE END AS depth_m,
   CASE site_id WHEN 'bvre' THEN 'Beaverdam' WHEN 'fcre' THEN 'Falling Creek' END AS site_label
 FROM (SELECT DISTINCT site_id FROM insitu_targets)
 """

@@ -110,3 +110,60 @@ def site_inventory(
             F.coalesce("models", zero).alias("models"),
         )
     )
+
+
+def _quality_sql(name: str, columns: Sequence[str], doubles: Sequence[str]) -> str:
+    key = ", ".join(NATURAL_KEYS[name])
+    per_col = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls, "
+        + (f"count(CASE WHEN isnan({c}) THEN 1 END)" if c in doubles else "0")
+        + f" AS nans FROM {name}"
+        for c in columns
+    )
+    return f"""
+SELECT '{name}' AS table_name, c.column_name,
+  (SELECT count(*) FROM {name})::BIGINT AS rows, c.nulls::BIGINT AS nulls, c.nans::BIGINT AS nans,
+  ((SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})))::BIGINT
+    AS repeated_rows,
+  (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {name}) GROUP BY ALL
+                         HAVING count(*) >= 2))::BIGINT AS conflicting_keys
+FROM ({per_col}) c
+"""
+
+
+def _report_sql() -> str:
+    from limnocast.sources.tables import SCHEMAS
+
+    parts = []
+    for name in NATURAL_KEYS:
+        cols = [c for c, _ in SCHEMAS[name]]
+        doubles = [c for c, t in SCHEMAS[name] if t == "double"]
+        parts.append(_quality_sql(name, cols, doubles))
+    return " UNION ALL ".join(f"({p})" for p in parts)
+
+
+DATA_QUALITY_REPORT_SQL = _report_sql()
+
+
+def _inventory_sql() -> str:
+    from limnocast.operators.observations import LABEL_SERIES_SQL
+
+    return f"""
+WITH l AS ({LABEL_SERIES_SQL}),
+s AS (SELECT site_id FROM insitu_targets UNION SELECT site_id FROM weather_history
+      UNION SELECT site_id FROM weather_forecast UNION SELECT site_id FROM forecast_summaries),
+a AS (SELECT site_id, min(datetime) AS first_label, max(datetime) AS last_label,
+             count(label) AS labels, count(CASE WHEN label = 1 THEN 1 END) AS blooms
+      FROM l GROUP BY site_id),
+h AS (SELECT site_id, count(DISTINCT CAST(datetime AS DATE)) AS history_days FROM weather_history GROUP BY 1),
+i AS (SELECT site_id, count(DISTINCT reference_datetime) AS issues FROM weather_forecast GROUP BY 1),
+m AS (SELECT site_id, count(DISTINCT model_id) AS models FROM forecast_summaries GROUP BY 1)
+SELECT s.site_id, a.first_label, a.last_label, coalesce(a.labels, 0)::BIGINT AS labels,
+  coalesce(a.blooms, 0)::BIGINT AS blooms, coalesce(h.history_days, 0)::BIGINT AS history_days,
+  coalesce(i.issues, 0)::BIGINT AS issues, coalesce(m.models, 0)::BIGINT AS models
+FROM s LEFT JOIN a USING (site_id) LEFT JOIN h USING (site_id) LEFT JOIN i USING (site_id)
+LEFT JOIN m USING (site_id)
+"""
+
+
+SITE_INVENTORY_SQL = _inventory_sql()

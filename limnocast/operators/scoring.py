@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from limnocast.config import CLIMATOLOGY, DEFAULT_PROJECT, LABEL_VARIABLE
-from limnocast.functions.columns import clamp01, crps_normal, mean_if_complete, nan_to_null, single_value
+from limnocast.functions.columns import (
+    clamp01,
+    crps_normal,
+    crps_normal_sql,
+    mean_if_complete,
+    nan_to_null,
+    single_value,
+)
 
 
 def outcomes(targets: DataFrame, project_id: str = DEFAULT_PROJECT) -> DataFrame:
@@ -166,3 +173,90 @@ def approx_crps_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataFrame
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("variable", "model_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def _scores_sql() -> str:
+    from limnocast.operators.archive import MERGE_FORECAST_SUMMARIES_SQL
+
+    crps = crps_normal_sql("observation", "mean", "sd")
+    return f"""
+WITH a AS ({MERGE_FORECAST_SUMMARIES_SQL}),
+o AS (
+  SELECT site_id, CAST(datetime AS DATE) AS day, variable,
+    CASE WHEN min(x) = max(x) THEN min(x) END AS y
+  FROM (SELECT site_id, datetime, variable,
+               CASE WHEN isnan(observation) THEN NULL ELSE observation END AS x
+        FROM insitu_targets WHERE project_id = 'fwcast')
+  GROUP BY ALL
+), s AS (
+  SELECT a.model_id, a.reference_datetime, a.datetime, a.site_id, a.variable, a.mean, a.sd,
+    CAST(a.datetime - a.reference_datetime AS INTEGER) AS horizon, o.y AS observation
+  FROM a LEFT JOIN o ON a.site_id = o.site_id AND a.datetime = o.day AND a.variable = o.variable
+  WHERE a.project_id = 'fwcast'
+)
+SELECT *, {crps} AS crps FROM s
+"""
+
+
+SCORED_FORECASTS_SQL = _scores_sql()
+
+CRPS_SCORES_SQL = f"""
+SELECT model_id, reference_datetime, datetime, site_id, variable, horizon, observation, crps
+FROM ({SCORED_FORECASTS_SQL})
+"""
+
+SCORE_BY_DATE_SQL = f"""
+SELECT model_id, site_id, datetime,
+  CASE WHEN count(crps) = count(*) THEN avg(crps) END AS mean_crps, count(*) AS n
+FROM ({SCORED_FORECASTS_SQL})
+WHERE variable = 'Bloom_binary_mean' AND datetime BETWEEN DATE '2025-01-01' AND DATE '2026-01-01'
+GROUP BY ALL
+"""
+
+SCORE_BY_HORIZON_SQL = f"""
+SELECT model_id, site_id, horizon, avg(crps) AS mean_crps, count(*) AS n
+FROM ({SCORED_FORECASTS_SQL})
+WHERE variable = 'Bloom_binary_mean' AND datetime BETWEEN DATE '2025-01-01' AND DATE '2026-01-01'
+  AND observation IS NOT NULL AND crps IS NOT NULL
+GROUP BY ALL
+"""
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH b AS (
+  SELECT variable, model_id, count(*) AS n, count(DISTINCT site_id) AS sites,
+    count(DISTINCT reference_datetime) AS origins, avg(crps) AS mean_crps
+  FROM ({SCORED_FORECASTS_SQL}) WHERE crps IS NOT NULL AND horizon >= 0 GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY variable ORDER BY mean_crps) AS INTEGER) AS rank FROM b
+"""
+
+PAIRED_SKILL_VS_CLIMATOLOGY_SQL = f"""
+WITH s AS (SELECT * FROM ({SCORED_FORECASTS_SQL}) WHERE crps IS NOT NULL),
+p AS (
+  SELECT m.model_id, m.variable, m.site_id, m.crps AS cm, c.crps AS cc
+  FROM s m JOIN s c ON c.model_id = 'climatology' AND m.site_id = c.site_id
+    AND m.variable = c.variable AND m.reference_datetime = c.reference_datetime
+    AND m.datetime = c.datetime
+  WHERE m.model_id <> 'climatology'
+)
+SELECT model_id, variable, site_id, count(*) AS n, avg(cm) AS crps_model, avg(cc) AS crps_climatology,
+  CASE WHEN avg(cc) <> 0 THEN 1 - avg(cm) / avg(cc) END AS skill
+FROM p GROUP BY ALL
+"""
+
+BRIER_SCORES_SQL = f"""
+SELECT model_id, horizon, count(*) AS n,
+  avg((least(greatest(mean, 0.0), 1.0) - observation) ^ 2) AS brier, avg(observation) AS base_rate
+FROM ({SCORED_FORECASTS_SQL})
+WHERE variable = 'Bloom_binary_mean' AND mean IS NOT NULL AND observation IS NOT NULL AND horizon >= 0
+GROUP BY ALL
+"""
+
+RELIABILITY_TABLE_SQL = f"""
+SELECT model_id, CAST(least(floor(mean * 10), 9) AS INTEGER) AS bin, count(*) AS n,
+  avg(mean) AS mean_forecast, avg(observation) AS observed_rate
+FROM ({SCORED_FORECASTS_SQL})
+WHERE variable = 'Bloom_binary_mean' AND mean IS NOT NULL AND observation IS NOT NULL AND horizon >= 0
+  AND mean BETWEEN 0 AND 1
+GROUP BY ALL
+"""
