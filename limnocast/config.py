@@ -57,7 +57,7 @@ class ForecastConfig:
     issue_lag_days: int = 1
     seed: str = "42"
     max_newton_steps: int = 25
-    newton_tolerance: float = 1e-9
+    newton_tolerance: float = 1e-7
     model_id: str = "LogReg_Bloom"
     project_id: str = DEFAULT_PROJECT
     theme: str = "biological"

@@ -6,8 +6,8 @@ step is one join of the current coefficients to the training rows and one
 grouped aggregation of the gradient and Hessian sums (combined map-side, so a
 group of any size costs one partial row per task).  The k x k systems, one per
 group, are solved by a Cholesky factorisation written as column arithmetic,
-so the whole fit runs inside the JVM.  The coefficient table is checkpointed
-after every step to cut lineage.
+so the whole fit runs inside the JVM.  The coefficient table is cached each
+step and checkpointed every few steps to bound its lineage.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from limnocast.session import checkpoint_dir
 # Groups up to this many are joined to the training rows by broadcast; beyond
 # it the coefficient table is shuffled like any other join side.
 BROADCAST_GROUP_LIMIT = 200_000
+# Newton steps between reliable checkpoints of the coefficient table.
+CHECKPOINT_EVERY = 4
 
 STATUS_OK = "ok"
 STATUS_ONE_CLASS = "one_class"
@@ -69,29 +71,44 @@ def _pairs(k: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
+def _coef(i: int) -> str:
+    return f"b_{i}"
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _eta_sql(features: Sequence[str]) -> str:
+    return " + ".join([_coef(0)] + [f"{_coef(j)} * {_q(f)}" for j, f in enumerate(features, start=1)])
+
+
+# The per-step expressions are written as SQL text: the JVM parses each
+# statement in one call, where building the same trees from Python Column
+# objects costs thousands of gateway round trips per Newton step.
+
+
 def _sums(rows: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], with_resid: bool) -> DataFrame:
+    """Gradient and Hessian sums per group under its current coefficients ``b_0..b_k``.
+
+    The coefficients are constant within a group, so they are grouping keys
+    rather than carried aggregates; the aggregation stays a code-generated
+    hash aggregation with a map-side partial step.
+    """
     k = len(features) + 1
-    p = F.col("__p")
-    w = p * (F.lit(1.0) - p)
-    xs = [F.lit(1.0)] + [F.col(f) for f in features]
-    aggs = [
-        F.first("beta").alias("beta"),
-        F.count(F.lit(1)).alias("n"),
-        F.min(label).alias("y_min"),
-        F.max(label).alias("y_max"),
-    ]
+    xs = ["1.0"] + [_q(f) for f in features]
+    y = _q(label)
+    aggs = ["count(1) AS n", f"min({y}) AS y_min", f"max({y}) AS y_max"]
     for i, j in _pairs(k):
-        aggs.append(F.sum(w * xs[i] * xs[j]).alias(f"h_{i}_{j}"))
+        aggs.append(f"sum(__w * {xs[i]} * {xs[j]}) AS h_{i}_{j}")
     for i in range(k):
-        aggs.append(F.sum((F.col(label) - p) * xs[i]).alias(f"g_{i}"))
+        aggs.append(f"sum(({y} - __p) * {xs[i]}) AS g_{i}")
     if with_resid:
-        r = F.col(label) - p
-        aggs += [F.stddev_samp(r).alias("sigma"), F.avg(r).alias("mean_residual")]
-    return (
-        rows.withColumn("__p", inverse_logit(linear_predictor(F.col("beta"), features)))
-        .groupBy(*keys)
-        .agg(*aggs)
+        aggs += [f"stddev_samp({y} - __p) AS sigma", f"avg({y} - __p) AS mean_residual"]
+    with_p = rows.selectExpr("*", f"1.0 / (1.0 + exp(-({_eta_sql(features)}))) AS __p").selectExpr(
+        "*", "__p * (1.0 - __p) AS __w"
     )
+    return with_p.groupBy(*keys, *[_coef(i) for i in range(k)]).agg(*[F.expr(e) for e in aggs])
 
 
 def _solve_columns(df: DataFrame, k: int, eps: float = 1e-10) -> DataFrame:
@@ -107,16 +124,16 @@ def _solve_columns(df: DataFrame, k: int, eps: float = 1e-10) -> DataFrame:
 
     def h(i, j):
         i, j = min(i, j), max(i, j)
-        return F.col(f"h_{i}_{j}")
+        return f"h_{i}_{j}"
 
-    d = [F.when(h(i, i) > 0, F.sqrt(h(i, i))) for i in range(k)]
+    scale = [f"CASE WHEN {h(i, i)} > 0 THEN sqrt({h(i, i)}) END AS __d{i}" for i in range(k)]
     rows = []
     for i in range(k):
-        cells = [h(i, j) / (d[i] * d[j]) for j in range(k)]
-        cells.append(F.col(f"g_{i}") / d[i])
-        cells += [F.lit(1.0 if j == i else 0.0) for j in range(k)]
-        rows.append(F.array(*cells))
-    df = df.select("*", *[d[i].alias(f"__d{i}") for i in range(k)], F.array(*rows).alias("__m"))
+        cells = [f"{h(i, j)} / (__d{i} * __d{j})" for j in range(k)]
+        cells.append(f"g_{i} / __d{i}")
+        cells += ["1.0D" if j == i else "0.0D" for j in range(k)]
+        rows.append("array(" + ", ".join(cells) + ")")
+    matrix = "array(" + ", ".join(rows) + ") AS __m"
     eliminate = f"""
       aggregate(sequence(0, {k - 1}), named_struct('m', __m, 'ok', __m IS NOT NULL
                   AND NOT exists(__m, r -> exists(r, x -> x IS NULL OR isnan(x)))),
@@ -125,45 +142,39 @@ def _solve_columns(df: DataFrame, k: int, eps: float = 1e-10) -> DataFrame:
                    THEN transform(r, x -> x / acc.m[p][p])
                    ELSE zip_with(r, acc.m[p], (x, y) -> x - acc.m[i][p] * y / acc.m[p][p]) END),
             'ok', true)
-          ELSE named_struct('m', acc.m, 'ok', false) END)
+          ELSE named_struct('m', acc.m, 'ok', false) END) AS __r
     """
-    df = df.withColumn("__r", F.expr(eliminate))
-    m = F.col("__r.m")
-    out = [F.col(c) for c in df.columns if not c.startswith("__")]
+    base = [c for c in df.columns]
+    out = [_q(c) for c in base]
     for i in range(k):
-        out.append(F.when(F.col("__r.ok"), m[i][k] / F.col(f"__d{i}")).alias(f"delta_{i}"))
-        out.append(
-            F.when(F.col("__r.ok"), m[i][k + 1 + i] / (F.col(f"__d{i}") * F.col(f"__d{i}"))).alias(f"var_{i}")
-        )
-    out.append((~F.coalesce(F.col("__r.ok"), F.lit(False))).alias("singular"))
-    return df.select(*out)
-
-
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+        out.append(f"CASE WHEN __r.ok THEN __r.m[{i}][{k}] / __d{i} END AS delta_{i}")
+        out.append(f"CASE WHEN __r.ok THEN __r.m[{i}][{k + 1 + i}] / (__d{i} * __d{i}) END AS var_{i}")
+    out.append("NOT coalesce(__r.ok, false) AS singular")
+    return (
+        df.selectExpr("*", *scale)
+        .selectExpr("*", matrix)
+        .selectExpr(*[_q(c) for c in base], *[f"__d{i}" for i in range(k)], eliminate)
+        .selectExpr(*out)
+    )
 
 
 def _newton_step(sums: DataFrame, keys: Sequence[str], k: int, tol: float, first: bool) -> DataFrame:
     """One Newton update per group, with the status of groups that stop here."""
     solved = _solve_columns(sums, k)
-    deltas = [F.col(f"delta_{i}") for i in range(k)]
-    new_beta = F.array(*[F.col("beta")[i] + deltas[i] for i in range(k)])
-    step = F.greatest(*[F.abs(d) for d in deltas])
-    size = F.greatest(*[F.abs(F.col("beta")[i] + deltas[i]) for i in range(k)])
-    finite = F.lit(True)
-    for d in deltas:
-        finite = finite & _finite(d)
-    status = F.when(F.lit(first) & (F.col("y_min") == F.col("y_max")), F.lit(STATUS_ONE_CLASS))
-    status = status.when(F.lit(first) & F.col("singular"), F.lit(STATUS_SINGULAR))
-    status = status.when(~finite, F.lit(STATUS_NOT_CONVERGED))
-    status = status.when(step <= F.lit(tol) * (F.lit(1.0) + size), F.lit(STATUS_OK))
-    keep_old = F.lit(first) & ((F.col("y_min") == F.col("y_max")) | F.col("singular")) | ~finite
-    return solved.select(
-        *keys,
-        F.when(keep_old, F.col("beta")).otherwise(new_beta).alias("beta"),
-        status.alias("status"),
-        "n",
+    new = [f"({_coef(i)} + delta_{i})" for i in range(k)]
+    finite = " AND ".join(f"(delta_{i} IS NOT NULL AND NOT isnan(delta_{i}) AND abs(delta_{i}) < double('inf'))" for i in range(k))
+    step = "greatest(" + ", ".join(f"abs(delta_{i})" for i in range(k)) + ")"
+    size = "greatest(" + ", ".join(f"abs({e})" for e in new) + ")"
+    first_sql = "true" if first else "false"
+    status = (
+        f"CASE WHEN {first_sql} AND y_min = y_max THEN '{STATUS_ONE_CLASS}' "
+        f"WHEN {first_sql} AND singular THEN '{STATUS_SINGULAR}' "
+        f"WHEN NOT ({finite}) THEN '{STATUS_NOT_CONVERGED}' "
+        f"WHEN {step} <= {tol!r} * (1.0 + {size}) THEN '{STATUS_OK}' END AS status"
     )
+    keep_old = f"(({first_sql} AND (y_min = y_max OR singular)) OR NOT ({finite}))"
+    coefs = [f"CASE WHEN {keep_old} THEN {_coef(i)} ELSE {new[i]} END AS {_coef(i)}" for i in range(k)]
+    return solved.selectExpr(*[_q(c) for c in keys], *coefs, status, "n")
 
 
 def _join_coefficients(rows: DataFrame, beta: DataFrame, keys: Sequence[str], n_groups: int) -> DataFrame:
@@ -177,7 +188,7 @@ def fit_logistic(
     label: str = "label",
     features: Sequence[str] = MODEL_FEATURES,
     max_steps: int = 25,
-    tol: float = 1e-9,
+    tol: float = 1e-7,
 ) -> DataFrame:
     """Maximum-likelihood logistic regression per group, with a fit status.
 
@@ -195,25 +206,38 @@ def fit_logistic(
     rows = training.select(
         *keys, F.col(label).cast("double").alias(label), *[F.col(f).cast("double").alias(f) for f in features]
     ).checkpoint(eager=True)
-    beta = rows.select(*keys).distinct().withColumn("beta", F.array_repeat(F.lit(0.0), k)).checkpoint(eager=True)
+    coefs = [_coef(i) for i in range(k)]
+    # Start from the intercept-only solution, logit of the mean label.
+    rate = F.avg(label)
+    start = F.when((rate > 0) & (rate < 1), F.log(rate / (F.lit(1.0) - rate))).otherwise(F.lit(0.0))
+    beta = (
+        rows.groupBy(*keys)
+        .agg(start.alias(coefs[0]))
+        .select(*keys, coefs[0], *[F.lit(0.0).alias(c) for c in coefs[1:]])
+        .persist()
+    )
     n_groups = beta.count()
+    all_groups = n_groups
     done = None
     for it in range(max_steps):
         if n_groups == 0:
             break
         sums = _sums(_join_coefficients(rows, beta, keys, n_groups), keys, label, features, False)
-        stepped = _newton_step(sums, keys, k, tol, it == 0).persist().checkpoint(eager=True)
+        stepped = _newton_step(sums, keys, k, tol, it == 0).persist()
+        if (it + 1) % CHECKPOINT_EVERY == 0:
+            # A reliable checkpoint bounds the lineage an executor loss would replay.
+            stepped = stepped.checkpoint(eager=True)
+        # One job computes the step, fills the cache and counts the groups still running.
+        n_groups = stepped.where(F.col("status").isNull()).count()
         finished = stepped.where(F.col("status").isNotNull())
         done = finished if done is None else done.unionByName(finished)
-        beta = stepped.where(F.col("status").isNull()).select(*keys, "beta")
-        n_groups = beta.count()
+        beta = stepped.where(F.col("status").isNull()).select(*keys, *coefs)
     if n_groups:
         counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        left = beta.join(counts, keys).select(*keys, "beta", F.lit(STATUS_NOT_CONVERGED).alias("status"), "n")
+        left = beta.join(counts, keys).select(*keys, *coefs, F.lit(STATUS_NOT_CONVERGED).alias("status"), "n")
         done = left if done is None else done.unionByName(left)
-    ok = done.where(F.col("status") == STATUS_OK).select(*keys, "beta")
-    n_ok = ok.count()
-    final = _solve_columns(_sums(_join_coefficients(rows, ok, keys, n_ok), keys, label, features, True), k)
+    ok = done.where(F.col("status") == STATUS_OK).select(*keys, *coefs)
+    final = _solve_columns(_sums(_join_coefficients(rows, ok, keys, all_groups), keys, label, features, True), k)
     errors = final.select(
         *keys,
         F.array(*[F.sqrt(F.col(f"var_{i}")) for i in range(k)]).alias("se"),
@@ -225,12 +249,16 @@ def fit_logistic(
         *keys,
         "status",
         F.col("n").cast("bigint").alias("n"),
-        F.when(ok_status, F.col("beta")).alias("beta"),
+        F.when(ok_status, F.array(*[F.col(c) for c in coefs])).alias("beta"),
         F.when(ok_status, F.col("se")).alias("se"),
         F.when(ok_status, F.col("sigma")).alias("sigma"),
         F.when(ok_status, F.col("mean_residual")).alias("mean_residual"),
     )
-    return result.checkpoint(eager=True)
+    # The lineage behind the result is a few cached steps back to the last
+    # reliable checkpoint, so caching it is enough.
+    result = result.persist()
+    result.count()
+    return result
 
 
 def site_models(fit: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
