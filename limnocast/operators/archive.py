@@ -89,13 +89,50 @@ def archive_rows(current: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(summaries: DataFrame) -> DataFrame:
+    """Per forecast key: the latest publication's smallest and largest payload, and the version count.
+
+    Two aggregation levels on one hash partitioning of the key: per key and
+    publication the min and max of ``(family, mean, sd, duration)``, then per
+    key the number of publications and, via ``max`` over a struct led by the
+    publication time, the extremes of the latest one.
+    """
+    key = list(FORECAST_KEY)
+    payload = F.struct("family", "mean", "sd", "duration")
+    per_pub = (
+        summaries.repartition(*key)
+        .groupBy(*key, "pub_datetime")
+        .agg(F.min(payload).alias("lo"), F.max(payload).alias("hi"))
+    )
+    return per_pub.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.max(F.struct("pub_datetime", "lo", "hi")).alias("latest"),
+    )
+
+
 def merge_forecast_summaries(summaries: DataFrame) -> DataFrame:
     """The current archive: the latest publication of every forecast.
 
     Exact repeats count once; a forecast whose latest rows still differ in
     family, mean or sd is ambiguous and left out (see ``ambiguous_forecasts``).
+    Equal rows that differ only in ``duration`` keep the smallest.
     """
-    return archive_rows(current_versions(fold_versions(summaries)))
+    lo, hi = F.col("latest.lo"), F.col("latest.hi")
+    same = F.struct(lo["family"], lo["mean"], lo["sd"]).eqNullSafe(F.struct(hi["family"], hi["mean"], hi["sd"]))
+    return latest_versions(summaries).where(same).select(
+        "model_id",
+        "reference_datetime",
+        "datetime",
+        "site_id",
+        "variable",
+        lo["family"].alias("family"),
+        lo["mean"].alias("mean"),
+        lo["sd"].alias("sd"),
+        F.col("latest.pub_datetime").alias("pub_datetime"),
+        "project_id",
+        lo["duration"].alias("duration"),
+        F.col("versions").cast("bigint").alias("versions"),
+    )
 
 
 def ambiguous_forecasts(current: DataFrame) -> DataFrame:

@@ -92,6 +92,9 @@ def origin_training(
     feats = features_between(inputs.history, start, last_origin, cfg)
     rows = training_table(labels, feats, start, last_origin)
     per_site = origins.groupBy("site_id").agg(F.array_sort(F.collect_set("reference_datetime")).alias("__origins"))
+    # One row per site holding at most the origin calendar; broadcast once counted,
+    # so a site with many training rows never lands in a single join task.
+    per_site = bounded_broadcast(per_site, per_site.count())
     return (
         rows.join(per_site, "site_id")
         .select(

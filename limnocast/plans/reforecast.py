@@ -78,7 +78,7 @@ def store_reforecast(inputs: Inputs, path: str, cfg: ForecastConfig = DEFAULT_CO
     members, _ = reforecast_members(inputs, cfg, only=missing)
     rows = reforecast_rows(members).checkpoint(eager=True)
     written = sorted(r[0] for r in rows.select("reference_datetime").distinct().collect())
-    write_partitioned(rows, path, ["reference_datetime"])
+    write_partitioned(rows, path, ["reference_datetime"], spread_by=["site_id", "datetime"])
     return written
 
 

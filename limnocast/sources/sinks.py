@@ -74,14 +74,18 @@ def write_partitioned(
     partition_by: Sequence[str],
     fmt: str = "parquet",
     replace_all: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``.
 
     Only the partitions present in ``df`` are replaced unless ``replace_all``;
-    writing the same rows twice leaves the table unchanged.
+    writing the same rows twice leaves the table unchanged.  Rows are
+    shuffled on the partition columns plus ``spread_by``: without it each
+    partition value is written by one task (one file); with it a large
+    partition value is written by many tasks in parallel.
     """
     writer = (
-        df.repartition(*partition_by)
+        df.repartition(*partition_by, *spread_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*partition_by)
