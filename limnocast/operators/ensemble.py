@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from limnocast.config import LABEL_VARIABLE, MODEL_FEATURES, SITE_DEPTHS
 from limnocast.functions.columns import clamp01, inverse_logit, keyed_normal, lookup
+from limnocast.operators.series import future_only, unpivot_parameters
 
 # Tables with at most this many rows are broadcast to the member rows; larger
 # ones are joined by shuffle.
@@ -156,16 +157,21 @@ SUBMISSION_COLUMNS = (
 
 def format_submission(prob: DataFrame, model_id: str, project_id: str, depths=SITE_DEPTHS) -> DataFrame:
     """Future valid dates of an ensemble probability table in the submission layout."""
-    return prob.where(F.col("datetime") > F.col("reference_datetime")).select(
+    long = unpivot_parameters(
+        future_only(prob).select("site_id", "reference_datetime", "datetime", "prob"),
+        ["site_id", "reference_datetime", "datetime"],
+        ["prob"],
+    )
+    return long.select(
         "datetime",
         "reference_datetime",
         F.lit("P1D").alias("duration"),
         "site_id",
         F.lit("bernoulli").alias("family"),
         lookup("site_id", depths, "double").alias("depth_m"),
-        F.lit("prob").alias("parameter"),
+        "parameter",
         F.lit(LABEL_VARIABLE).alias("variable"),
-        F.col("prob").alias("prediction"),
+        "prediction",
         F.lit(model_id).alias("model_id"),
         F.lit(project_id).alias("project_id"),
     )

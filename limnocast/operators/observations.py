@@ -22,6 +22,7 @@ from limnocast.config import (
     SITE_LABELS,
 )
 from limnocast.functions.columns import lookup, nan_to_null, single_value
+from limnocast.operators.series import encode_binary
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -104,9 +105,7 @@ def label_series(targets: DataFrame, project_id: str = DEFAULT_PROJECT) -> DataF
             "site_id",
             "datetime",
             F.col("value").alias("observation"),
-            F.when(F.col("value") == 0, F.lit(0.0))
-            .when(F.col("value").isNotNull(), F.lit(1.0))
-            .alias("label"),
+            encode_binary(F.col("value")).alias("label"),
         )
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from limnocast.config import KELVIN_OFFSET, WEATHER_FEATURES
 from limnocast.functions.columns import nan_to_null
+from limnocast.operators.series import threshold_flag, wind_magnitude
 
 MODEL_VARIABLES = tuple(WEATHER_FEATURES)
 FEATURE_COLUMNS = (
@@ -45,7 +46,7 @@ def distinct_rows(df: DataFrame, partition_keys: Sequence[str]) -> DataFrame:
 
 def high_rad_flag(shortwave: Column, threshold: float = 150.0) -> Column:
     """1.0 at or above the threshold, 0.0 below it, NULL stays NULL."""
-    return F.when(shortwave < threshold, F.lit(0.0)).when(shortwave >= threshold, F.lit(1.0))
+    return threshold_flag(shortwave, threshold)
 
 
 def features_from_means(means: dict[str, Column], threshold: float = 150.0) -> list[Column]:
@@ -62,7 +63,7 @@ def features_from_means(means: dict[str, Column], threshold: float = 150.0) -> l
         means["surface_downwelling_longwave_flux_in_air"].alias(
             names["surface_downwelling_longwave_flux_in_air"]
         ),
-        (F.abs(north) + F.abs(east)).alias("cumul_wind"),
+        wind_magnitude(north, east).alias("cumul_wind"),
         high_rad_flag(short, threshold).alias("high_rad"),
     ]
 

@@ -37,6 +37,7 @@ from limnocast.operators.model import (
     training_table,
 )
 from limnocast.operators.observations import label_series
+from limnocast.operators.series import restrict_to_sites
 from limnocast.operators.weather import daily_weather_features, member_weather_features
 from limnocast.sources.sinks import list_partition_values, write_partitioned, write_single_csv
 
@@ -57,12 +58,27 @@ class Inputs:
         return self.targets.sparkSession
 
 
-def features_between(history: DataFrame, start: dt.date | None, end: dt.date | None, cfg: ForecastConfig) -> DataFrame:
-    """Daily weather features of days in ``[start, end)``; the bounds reach the Parquet scan."""
+def _midnight(d: dt.date | None):
+    return None if d is None else F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz")
+
+
+def features_between(
+    history: DataFrame,
+    start: dt.date | None,
+    end: dt.date | None,
+    cfg: ForecastConfig,
+    observed: DataFrame | None = None,
+) -> DataFrame:
+    """Daily weather features of days in ``[start, end)``; the bounds reach the Parquet scan.
+
+    With ``observed``, only sites that have observations are aggregated.
+    """
     if start is not None:
-        history = history.where(F.col("datetime") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        history = history.where(F.col("datetime") >= _midnight(start))
     if end is not None:
-        history = history.where(F.col("datetime") < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
+        history = history.where(F.col("datetime") < _midnight(end))
+    if observed is not None:
+        history = restrict_to_sites(history, observed)
     return daily_weather_features(history, cfg.high_rad_threshold)
 
 
@@ -89,7 +105,7 @@ def origin_training(
     a generator over the sorted origin dates of its site, with no range join.
     """
     labels = label_series(inputs.targets, cfg.project_id)
-    feats = features_between(inputs.history, start, last_origin, cfg)
+    feats = features_between(inputs.history, start, last_origin, cfg, observed=origins)
     rows = training_table(labels, feats, start, last_origin)
     per_site = origins.groupBy("site_id").agg(F.array_sort(F.collect_set("reference_datetime")).alias("__origins"))
     # One row per site holding at most the origin calendar; broadcast once counted,

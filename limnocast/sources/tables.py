@@ -99,3 +99,18 @@ def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         *[F.col(c).try_cast(t).alias(c) for c, t in SCHEMAS["insitu_targets"]]
     )
+
+
+def read_baselines(
+    spark: SparkSession,
+    root: str,
+    models: list[str] | tuple[str, ...] = ("climatology", "persistenceRW"),
+) -> DataFrame:
+    """Other models' summaries stored as a ``key=value`` folder tree under ``root``.
+
+    The tree is read from its root, so partition columns such as ``model_id``
+    stay columns, and the model filter prunes whole folders before any file is
+    opened.
+    """
+    df = spark.read.option("basePath", root).parquet(root)
+    return conform(df.where(F.col("model_id").isin(list(models))), "forecast_summaries")

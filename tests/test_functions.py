@@ -188,3 +188,27 @@ def test_ensemble_summaries_null_rules(spark):
     assert p.prob == pytest.approx(0.3) and p.members == 3 and p.members_used == 2
     m = ensemble.ensemble_moments(members).first()
     assert m.mean_pred is None and m.sd_pred is None and m.members == 3
+
+
+def test_series_operators(spark):
+    from limnocast.operators import series
+
+    rows = spark.createDataFrame(
+        [("a", "air_temperature", 273.15, dt.date(2024, 12, 31)), ("a", "northward_wind", 273.15, dt.date(2025, 1, 1))],
+        "site_id string, variable string, prediction double, datetime date",
+    )
+    conv = {r.variable: r.prediction for r in series.convert_units(rows).collect()}
+    assert conv == {"air_temperature": pytest.approx(0.0), "northward_wind": 273.15}
+    train, hold = series.temporal_split(rows, dt.date(2025, 1, 1))
+    assert [r.datetime for r in train.collect()] == [dt.date(2024, 12, 31)]
+    assert [r.datetime for r in hold.collect()] == [dt.date(2025, 1, 1)]
+    flags = spark.createDataFrame([(149.999,), (150.0,), (None,)], "x double").select(series.threshold_flag(F.col("x")).alias("f"))
+    assert [r.f for r in flags.collect()] == [0.0, 1.0, None]
+    ts = spark.createDataFrame(
+        [(dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1)), (dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 3))],
+        "reference_datetime timestamp_ntz, datetime timestamp_ntz",
+    )
+    assert [r.horizon for r in series.with_horizon(ts).collect()] == [0, 2]
+    wide = spark.createDataFrame([("a", None)], "site_id string, prob double")
+    assert series.unpivot_parameters(wide, ["site_id"], ["prob"]).collect()[0].prediction is None
+    assert series.complete_cases(rows.withColumn("x", F.lit(None).cast("double")), ["x"]).count() == 0

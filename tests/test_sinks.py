@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pytest
@@ -143,3 +145,19 @@ def test_holdout_archive_csv(spark, scratch):
     assert back.count() == holdout.count()
     folders = sorted(d for d in os.listdir(out) if d.startswith("site_id="))
     assert folders == sorted(f"site_id={r.site_id}" for r in holdout.select("site_id").distinct().collect())
+
+
+def test_read_baselines_prunes_models(spark, scratch):
+    from limnocast.sources.tables import read_baselines
+
+    summaries = read_table(spark, data_dir("sf0.01"), "forecast_summaries")
+    tree = os.path.join(scratch, "bundled")
+    summaries.write.partitionBy("project_id", "duration", "variable", "model_id").parquet(tree)
+    got = read_baselines(spark, tree)
+    assert got.columns == summaries.columns
+    assert got.count() == summaries.where(F.col("model_id").isin("climatology", "persistenceRW")).count()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain(mode="formatted")
+    scan = [line for line in buf.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert scan and "model_id" in scan[0] and "climatology" in scan[0]
