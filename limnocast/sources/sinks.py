@@ -24,6 +24,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of ``column=value`` sub-folders directly under ``path``."""
     fs, p = _fs(spark, path)

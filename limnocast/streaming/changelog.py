@@ -42,15 +42,22 @@ class StreamPaths:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name``: every ``*<name>.parquet`` file in ``folder``.
+    """Stream the files of table ``name`` under ``folder``.
 
-    New deliveries are new files in the folder.  The declared schema is used,
+    A table stored as a directory ``<folder>/<name>.parquet/`` streams its part
+    files; otherwise every ``*<name>.parquet`` file directly in ``folder`` is
+    a delivery.  New deliveries are new files.  The declared schema is used,
     so no inference runs on the stream.
     """
-    reader = spark.readStream.schema(ddl(name)).option("pathGlobFilter", f"*{name}.parquet")
+    from limnocast.sources.sinks import is_directory
+
+    reader = spark.readStream.schema(ddl(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    table_dir = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, table_dir):
+        return reader.parquet(table_dir)
+    return reader.option("pathGlobFilter", f"*{name}.parquet").parquet(folder)
 
 
 def changelog_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):

@@ -65,3 +65,12 @@ def test_label_stream_in_pieces_and_restart(spark, scratch):
     got = maintained.label_table(spark, incoming, paths, max_files=1)
     want = observations.label_series(src)
     assert _rows(got) == _rows(want)
+
+
+def test_stream_reads_directory_tables(spark, scratch):
+    """A table stored as a folder of part files streams all of them."""
+    src = spark.read.parquet(os.path.join(data_dir("odd"), "forecast_summaries.parquet"))
+    src.repartition(4).write.parquet(os.path.join(scratch, "forecast_summaries.parquet"))
+    got = streaming_jobs.stream_summary_upsert(spark, scratch)
+    want = archive.merge_forecast_summaries(src)
+    assert got.count() == want.count() > 0
