@@ -87,41 +87,38 @@ def persistence_baseline(
 ) -> DataFrame:
     """Last observation strictly before each origin, with sd ``sd_scale * sqrt(h)``.
 
-    An as-of join: origin rows are interleaved with the site's observation
-    days (one row per day, bounded by the calendar) and ``last(...,
-    ignorenulls)`` over a running frame carries the latest value forward.
-    On equal dates the origin sorts first, so the day itself never counts.
+    An as-of join in two steps.  Each observed day goes to the first origin it
+    can serve (index ``floor((day - start) / step) + 1``, or 0 before the
+    start), and the latest value per site and origin bucket is kept
+    (``max_by``, combined map-side).  The buckets are then carried forward
+    over the origins with ``last(..., ignorenulls)``: that window holds one
+    row per origin of one site, however many observations the site has.
     """
-    values = labels.where(F.col("observation").isNotNull()).select(
-        "site_id",
-        F.col("datetime").alias("d"),
-        F.lit(1).alias("kind"),
-        F.col("observation").alias("v"),
-        F.col("datetime").alias("seen"),
+    n_origins = (end - start).days // step_days + 1 if end >= start else 0
+    days = F.datediff(F.col("datetime"), F.lit(start))
+    bucket = F.when(days < 0, F.lit(0)).otherwise(F.floor(days / F.lit(step_days)).cast("int") + F.lit(1))
+    latest = (
+        labels.where(F.col("observation").isNotNull())
+        .groupBy("site_id", bucket.alias("k"))
+        .agg(
+            F.max_by("observation", "datetime").alias("v"),
+            F.max("datetime").alias("seen"),
+        )
+        .where(F.col("k") < n_origins)
     )
-    sites = labels.select("site_id").distinct()
-    origins = sites.select(
-        "site_id",
-        F.explode(origin_sequence(start, end, step_days)).alias("d"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("double").alias("v"),
-        F.lit(None).cast("date").alias("seen"),
+    grid = labels.select("site_id").distinct().select(
+        "site_id", F.explode(F.sequence(F.lit(0), F.lit(n_origins - 1))).alias("k")
     )
-    w = Window.partitionBy("site_id").orderBy("d", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = (
-        values.unionByName(origins)
-        .select(
-            "site_id",
-            "d",
-            "kind",
-            F.last("v", ignorenulls=True).over(w).alias("mean"),
-            F.last("seen", ignorenulls=True).over(w).alias("last_observed"),
-        )
-        .where(F.col("kind") == 0)
+    w = Window.partitionBy("site_id").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = grid.join(latest, ["site_id", "k"], "left").select(
+        "site_id",
+        F.date_add(F.lit(start), F.col("k") * step_days).alias("reference_datetime"),
+        F.last("v", ignorenulls=True).over(w).alias("mean"),
+        F.last("seen", ignorenulls=True).over(w).alias("last_observed"),
     )
     return carried.select(
         "site_id",
-        F.col("d").alias("reference_datetime"),
+        "reference_datetime",
         F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("h"),
         "mean",
         "last_observed",

@@ -185,8 +185,7 @@ def issue_completeness(forecast: DataFrame, n_members: int = 31, issue_days: int
         for i, v in enumerate(MODEL_VARIABLES)
     ]
     per_member_day = (
-        rows.repartition(*keys)
-        .groupBy(*keys, "parameter", "day")
+        rows.groupBy(*keys, "parameter", "day")
         .agg(*flags)
         .withColumn(
             "present",
