@@ -13,6 +13,7 @@ step and checkpointed every few steps to bound its lineage.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ from limnocast.session import checkpoint_dir
 BROADCAST_GROUP_LIMIT = 200_000
 # Newton steps between reliable checkpoints of the coefficient table.
 CHECKPOINT_EVERY = 4
+# Up to this many groups the coefficients travel through the driver between
+# steps (k numbers per group); beyond it they stay in distributed tables.
+DRIVER_GROUP_LIMIT = 20_000
 
 STATUS_OK = "ok"
 STATUS_ONE_CLASS = "one_class"
@@ -182,6 +186,38 @@ def _join_coefficients(rows: DataFrame, beta: DataFrame, keys: Sequence[str], n_
     return rows.join(small, list(keys))
 
 
+def _sql_literal(v, dtype: str) -> str:
+    if v is None:
+        return f"CAST(NULL AS {dtype})"
+    if dtype == "string":
+        return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if dtype == "date":
+        return f"DATE '{v.isoformat()}'"
+    if dtype == "timestamp_ntz":
+        return f"TIMESTAMP_NTZ '{v.isoformat(sep=' ')}'"
+    if dtype in ("int", "bigint", "smallint", "tinyint"):
+        return f"CAST({int(v)} AS {dtype})"
+    if dtype == "double":
+        return f"{float(v)!r}D" if math.isfinite(v) else f"CAST('{v}' AS DOUBLE)"
+    if dtype == "array<double>":
+        return "array(" + ", ".join(_sql_literal(x, "double") for x in v) + ")"
+    raise TypeError(f"no literal for {dtype}")
+
+
+def values_frame(spark, columns: Sequence[tuple[str, str]], rows: Sequence[Sequence]) -> DataFrame:
+    """A small table of driver-side values as a SQL ``VALUES`` relation.
+
+    Spark plans it as a local relation: joining it by broadcast needs no job,
+    and a plan built on it never depends on earlier jobs.
+    """
+    if not rows:
+        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns))
+    body = ", ".join("(" + ", ".join(_sql_literal(v, t) for v, (_, t) in zip(r, columns)) + ")" for r in rows)
+    names = ", ".join(f"`{c}`" for c, _ in columns)
+    casts = ", ".join(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in columns)
+    return spark.sql(f"SELECT {casts} FROM VALUES {body} AS t({names})")
+
+
 def fit_logistic(
     training: DataFrame,
     keys: Sequence[str] = ("site_id",),
@@ -198,6 +234,13 @@ def fit_logistic(
     unless ``status`` is ``ok``.  Status ``one_class``: all labels equal;
     ``singular``: the design columns are linearly dependent; ``not_converged``:
     no finite maximum was reached within ``max_steps`` Newton steps.
+
+    The training rows are checkpointed once.  With up to
+    ``DRIVER_GROUP_LIMIT`` groups, each Newton step is a single job: the
+    coefficients (k numbers per group) come back with the step's result and
+    go into the next step as a broadcast ``VALUES`` table, as iterative
+    model fitting on Spark usually does, so no step depends on another's
+    lineage.  With more groups the coefficient tables stay distributed.
     """
     keys = list(keys)
     spark = training.sparkSession
@@ -210,6 +253,72 @@ def fit_logistic(
     # Start from the intercept-only solution, logit of the mean label.
     rate = F.avg(label)
     start = F.when((rate > 0) & (rate < 1), F.log(rate / (F.lit(1.0) - rate))).otherwise(F.lit(0.0))
+    starts = rows.groupBy(*keys).agg(start.alias(coefs[0])).limit(DRIVER_GROUP_LIMIT + 1).collect()
+    if len(starts) > DRIVER_GROUP_LIMIT:
+        return _fit_distributed(rows, keys, label, features, max_steps, tol)
+    key_types = [(c, rows.schema[c].dataType.simpleString()) for c in keys]
+    coef_cols = [(c, "double") for c in coefs]
+    active = {tuple(r[c] for c in keys): [r[coefs[0]]] + [0.0] * (k - 1) for r in starts}
+    done: dict[tuple, tuple[list[float], str, int]] = {}
+    counts: dict[tuple, int] = {}
+    for it in range(max_steps):
+        if not active:
+            break
+        beta = values_frame(spark, key_types + coef_cols, [(*key, *b) for key, b in active.items()])
+        sums = _sums(rows.join(F.broadcast(beta), keys), keys, label, features, False)
+        stepped = _newton_step(sums, keys, k, tol, it == 0).collect()
+        active = {}
+        for r in stepped:
+            key = tuple(r[c] for c in keys)
+            b = [r[c] for c in coefs]
+            counts[key] = r["n"]
+            if r["status"] is None:
+                active[key] = b
+            else:
+                done[key] = (b, r["status"], r["n"])
+    for key, b in active.items():
+        done[key] = (b, STATUS_NOT_CONVERGED, counts[key])
+    ok = [(*key, *v[0]) for key, v in done.items() if v[1] == STATUS_OK]
+    errors: dict[tuple, tuple] = {}
+    if ok:
+        beta = values_frame(spark, key_types + coef_cols, ok)
+        final = _solve_columns(_sums(rows.join(F.broadcast(beta), keys), keys, label, features, True), k)
+        for r in final.select(*keys, *[f"var_{i}" for i in range(k)], "sigma", "mean_residual").collect():
+            var = [r[f"var_{i}"] for i in range(k)]
+            se = [math.sqrt(v) for v in var] if all(v is not None and v >= 0 for v in var) else None
+            errors[tuple(r[c] for c in keys)] = (se, r["sigma"], r["mean_residual"])
+    out = []
+    for key, (b, status, n) in done.items():
+        se, sigma, mean_residual = errors.get(key, (None, None, None)) if status == STATUS_OK else (None, None, None)
+        keep = status == STATUS_OK
+        out.append((*key, status, n, b if keep else None, se, sigma, mean_residual))
+    columns = key_types + [
+        ("status", "string"),
+        ("n", "bigint"),
+        ("beta", "array<double>"),
+        ("se", "array<double>"),
+        ("sigma", "double"),
+        ("mean_residual", "double"),
+    ]
+    return values_frame(spark, columns, out)
+
+
+def _fit_distributed(
+    rows: DataFrame,
+    keys: Sequence[str],
+    label: str,
+    features: Sequence[str],
+    max_steps: int,
+    tol: float,
+) -> DataFrame:
+    """The fit for very many groups: coefficient tables stay distributed, cached each
+    step and checkpointed every few steps."""
+    keys = list(keys)
+    k = len(features) + 1
+    coefs = [_coef(i) for i in range(k)]
+    # Start from the intercept-only solution, logit of the mean label.
+    rate = F.avg(label)
+    start = F.when((rate > 0) & (rate < 1), F.log(rate / (F.lit(1.0) - rate))).otherwise(F.lit(0.0))
     beta = (
         rows.groupBy(*keys)
         .agg(start.alias(coefs[0]))

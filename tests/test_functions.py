@@ -212,3 +212,17 @@ def test_series_operators(spark):
     wide = spark.createDataFrame([("a", None)], "site_id string, prob double")
     assert series.unpivot_parameters(wide, ["site_id"], ["prob"]).collect()[0].prediction is None
     assert series.complete_cases(rows.withColumn("x", F.lit(None).cast("double")), ["x"]).count() == 0
+
+
+def test_fit_paths_agree(spark, monkeypatch):
+    """The distributed coefficient path, used for very many groups, gives the same fit."""
+    rows = [("a", 0.0, y) for y in (1.0, 0.0, 0.0, 0.0)] + [("a", 1.0, y) for y in (1.0, 1.0, 1.0, 0.0)]
+    rows += [("b", 0.0, 1.0), ("b", 1.0, 1.0), ("c", 1.0, 1.0), ("c", 1.0, 0.0)]
+    df = spark.createDataFrame(rows, "site_id string, x double, label double")
+    small = {r.site_id: r for r in model.fit_logistic(df, ["site_id"], "label", ["x"]).collect()}
+    monkeypatch.setattr(model, "DRIVER_GROUP_LIMIT", 0)
+    large = {r.site_id: r for r in model.fit_logistic(df, ["site_id"], "label", ["x"]).collect()}
+    assert {k: r.status for k, r in small.items()} == {k: r.status for k, r in large.items()}
+    assert large["a"].beta == pytest.approx(small["a"].beta, abs=1e-9)
+    assert large["a"].se == pytest.approx(small["a"].se, abs=1e-9)
+    assert large["a"].sigma == pytest.approx(small["a"].sigma, abs=1e-12)
