@@ -155,11 +155,6 @@ def mean_if_complete(x: ColumnOrName) -> Column:
     return F.when(F.count(x) == F.count(F.lit(1)), F.avg(x))
 
 
-def sd_if_complete(x: ColumnOrName) -> Column:
-    """Sample sd over a group, NULL if any value is NULL or the group has one row."""
-    x = _col(x)
-    return F.when(F.count(x) == F.count(F.lit(1)), F.stddev_samp(x))
-
 
 def normal_cdf_sql(z: str) -> str:
     """The same normal distribution function as SQL text, for reference queries in other engines."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from limnocast.config import DEFAULT_CONFIG, LABEL_VARIABLE
 from limnocast.operators import archive, baselines, calendar, ensemble, model, observations, quality, scoring, weather
 from limnocast.plans import evaluation, forecast, reforecast as refc
+from limnocast.sources import tables
 from limnocast.sources.tables import read_table
 
 CFG = DEFAULT_CONFIG
@@ -32,10 +33,10 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _inputs(spark: SparkSession, root: str) -> forecast.Inputs:
     return forecast.Inputs(
-        targets=_t(spark, root, "insitu_targets"),
-        history=_t(spark, root, "weather_history"),
-        forecast=_t(spark, root, "weather_forecast"),
-        summaries=_t(spark, root, "forecast_summaries"),
+        targets=tables.read_observations(spark, root),
+        history=tables.read_weather_history(spark, root),
+        forecast=tables.read_weather_forecast(spark, root),
+        summaries=tables.read_forecast_summaries(spark, root),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from limnocast.config import MODEL_FEATURES, TERM_NAMES
 from limnocast.functions.columns import inverse_logit, keyed_normal
+from limnocast.operators.series import complete_cases
 from limnocast.session import checkpoint_dir
 
 # Groups up to this many are joined to the training rows by broadcast; beyond
@@ -51,12 +52,8 @@ def training_table(
     if end is not None:
         window = window & (F.col("datetime") < F.lit(end))
     lab = labels.where(window & F.col("label").isNotNull()).select("site_id", "datetime", "label")
-    feat = features.where(window).where(
-        F.col("air_temperature").isNotNull()
-        & F.col("northward_wind").isNotNull()
-        & F.col("eastward_wind").isNotNull()
-        & F.col("shortwave").isNotNull()
-        & F.col("longwave").isNotNull()
+    feat = complete_cases(
+        features.where(window), ["air_temperature", "northward_wind", "eastward_wind", "shortwave", "longwave"]
     )
     return lab.join(feat, ["site_id", "datetime"]).select(
         "site_id", "datetime", "label", "cumul_wind", "longwave", "high_rad", "air_temperature"

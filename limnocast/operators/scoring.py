@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from limnocast.config import CLIMATOLOGY, DEFAULT_PROJECT, LABEL_VARIABLE
+from limnocast.operators.series import select_series, time_window, with_horizon
 from limnocast.functions.columns import (
     clamp01,
     crps_normal,
@@ -49,7 +50,7 @@ def scored_forecasts(archive: DataFrame, observed: DataFrame, project_id: str =
     )
     return (
         f.join(observed, ["site_id", "datetime", "variable"], "left")
-        .withColumn("horizon", F.datediff("datetime", "reference_datetime"))
+        .transform(with_horizon)
         .withColumn("crps", crps_normal(F.col("observation"), F.col("mean"), F.col("sd")))
     )
 
@@ -68,7 +69,7 @@ def score_by_date(
     end: dt.date = dt.date(2026, 1, 1),
 ) -> DataFrame:
     """Mean CRPS per model, site and valid date; NULL when any origin's score is NULL."""
-    rows = scores.where((F.col("variable") == variable) & F.col("datetime").between(F.lit(start), F.lit(end)))
+    rows = time_window(select_series(scores, variable), start, end, inclusive_end=True)
     return rows.groupBy("model_id", "site_id", "datetime").agg(
         mean_if_complete("crps").alias("mean_crps"), F.count(F.lit(1)).alias("n")
     )

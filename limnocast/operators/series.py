@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnocast.config import KELVIN_OFFSET
-from limnocast.functions.columns import lookup
 
 # Distinct sites up to this many are broadcast to a semi join; beyond, shuffled.
 SITE_BROADCAST_LIMIT = 1_000_000
@@ -89,11 +88,6 @@ def with_horizon(df: DataFrame) -> DataFrame:
     return df.withColumn("horizon", F.datediff(F.to_date("datetime"), F.to_date("reference_datetime")))
 
 
-def site_lookup_column(mapping: Mapping[str, object], value_type: str, column: str = "site_id") -> Column:
-    """Exact-match per-site value; sites outside the mapping get NULL."""
-    return lookup(column, mapping, value_type)
-
-
 def restrict_to_sites(weather: DataFrame, observations: DataFrame) -> DataFrame:
     """Weather rows of sites that have observations (a semi join).
 

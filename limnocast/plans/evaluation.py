@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from limnocast.config import LABEL_VARIABLE, SERIES_NAMES, SERIES_OWN, SITE_LABELS
 from limnocast.functions.columns import crps_normal, lookup, mean_if_complete
 from limnocast.operators.ensemble import ensemble_moments
+from limnocast.operators.series import append_forecasts
 
 
 def scored_series(members: DataFrame, baselines: DataFrame, holdout: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def scored_series(members: DataFrame, baselines: DataFrame, holdout: DataFrame)
         "sd",
     )
     return (
-        own.unionByName(base)
+        append_forecasts(own, base)
         .join(outcome, ["site_id", "datetime"], "left")
         .withColumn("crps", crps_normal(F.col("observation"), F.col("mean"), F.col("sd")))
     )

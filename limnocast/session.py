@@ -1,4 +1,4 @@
-"""Session helpers: the reliable checkpoint folder and a local session."""
+"""Session helpers: the shared folder for reliable checkpoints and stream state."""
 
 from __future__ import annotations
 
@@ -26,23 +26,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="limnocast-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the checkpoint folder for tables a job writes itself."""
-    return f"{checkpoint_dir(spark)}/{name}"
-
-
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session configured as the operators expect (used by tests and tools)."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("limnocast")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
