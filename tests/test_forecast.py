@@ -154,3 +154,35 @@ def test_climatology_leap_day(spark):
     pers = persistence_baseline(labels, dt.date(2024, 3, 1), dt.date(2024, 3, 1), 7, 2).collect()
     assert {r.datetime: (r.mean, r.sd) for r in pers}[dt.date(2024, 3, 1)] == (1.0, 0.0)
     assert calendar.origin_dates(spark).count() == 53
+
+
+def test_member_means_match_monte_carlo(spark):
+    """Mean member prediction per site and date is within 0.1 of an independent simulation."""
+    root = data_dir(ROOT)
+    cfg = jobs.CFG
+    inputs = jobs._inputs(spark, root)
+    day = cfg.forecast_date
+    origins = fc.available_origins(inputs.forecast, day, day, cfg)
+    fit = {r.site_id: r for r in fc.dated_fit(inputs, origins, day, day, cfg).collect()}
+    from limnocast.operators import weather as wx
+
+    feats = wx.member_weather_features(
+        inputs.forecast.where(F.col("reference_datetime") == day - dt.timedelta(days=1))
+    ).toPandas()
+    members = jobs.member_predictions(spark, root)
+    got = {(r.site_id, r.datetime): r.m for r in members.groupBy("site_id", "datetime").agg(F.avg("prediction").alias("m")).collect()}
+    rng = np.random.default_rng(5)
+    sims = 400
+    for (site, valid), mean in got.items():
+        f = fit[site]
+        h = (valid - day).days
+        cell = feats[(feats.site_id == site) & (feats.datetime == valid)].set_index("parameter")
+        centre = np.round(np.array(f.beta), 2)
+        values = []
+        for m in range(1, 301):
+            w = (1 + 300 * h + m) % 31
+            x = np.array([1.0, cell.loc[w, "cumul_wind"], cell.loc[w, "longwave"], cell.loc[w, "high_rad"]])
+            beta = centre + np.array(f.se) * rng.standard_normal((sims, 4))
+            p = 1 / (1 + np.exp(-(beta @ x)))
+            values.append(np.clip(p + f.sigma * rng.standard_normal(sims), 0, 1).mean())
+        assert abs(mean - float(np.mean(values))) < 0.1
