@@ -51,8 +51,9 @@ def forecast_grid(
     h = F.datediff("datetime", "origin")
     first = F.pmod(F.col("parameter") - F.lit(1) - F.lit(n_members) * F.col("horizon"), F.lit(n_weather))
     first = F.when(first == 0, F.lit(n_weather)).otherwise(first)
+    # One row per origin (or site and origin): counted, then broadcast when it fits.
     cells = (
-        w.join(F.broadcast(o), on)
+        w.join(bounded_broadcast(o, o.count()), on)
         .withColumn("horizon", h)
         .where(F.col("horizon").between(0, horizon))
         .withColumn("m0", first)

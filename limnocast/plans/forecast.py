@@ -229,7 +229,7 @@ def point_forecast(inputs: Inputs, forecast_date: dt.date, cfg: ForecastConfig =
     rows = (
         weather.withColumn("reference_datetime", F.lit(forecast_date))
         .where(horizon.between(0, cfg.horizon))
-        .join(F.broadcast(ok), list(ORIGIN_KEYS))
+        .join(bounded_broadcast(ok, ok.count()), list(ORIGIN_KEYS))
         .withColumn("p", inverse_logit(linear_predictor(F.col("beta"), ("cumul_wind", "longwave", "high_rad"))))
     )
     return rows.groupBy("site_id", "reference_datetime", "datetime").agg(
@@ -257,7 +257,7 @@ def uncertainty_partition(members_with_drivers: DataFrame, fit: DataFrame, seed:
     ok = fit.where(F.col("status") == STATUS_OK).select("site_id", F.col("beta").alias("beta_hat"))
     cell = ["reference_datetime", "site_id", "datetime"]
     w = Window.partitionBy(*cell)
-    rows = members_with_drivers.join(F.broadcast(ok), "site_id")
+    rows = members_with_drivers.join(bounded_broadcast(ok, ok.count()), "site_id")
     for f in ("cumul_wind", "longwave", "high_rad"):
         rows = rows.withColumn(f"mean_{f}", F.avg(f).over(w))
     mean_feats = ("mean_cumul_wind", "mean_longwave", "mean_high_rad")

@@ -72,7 +72,7 @@ def test_weather_member_rotation(spark):
 
 
 def test_rotation_equals_counter(spark):
-    """The closed form equals the reference counter: start 1, step before use, wrap after 30."""
+    """The closed form equals a plain counter: start 1, step before use, wrap after 30."""
     counter, expected = 1, {}
     for h in range(31):
         for m in range(1, 301):
