@@ -7,10 +7,9 @@ import shutil
 
 import pytest
 
-from compare import assert_same_rows
 from conftest import data_dir
 from limnocast import jobs, streaming_jobs
-from limnocast.operators import archive, observations, scoring, weather
+from limnocast.operators import archive, observations
 from limnocast.streaming import maintained
 from limnocast.streaming.changelog import StreamPaths
 
