@@ -99,14 +99,21 @@ def latest_versions(summaries: DataFrame) -> DataFrame:
     """
     key = list(FORECAST_KEY)
     payload = F.struct("family", "mean", "sd", "duration")
+    # A 64-bit hash of the key leads the grouping: the shuffle hashes one long
+    # and the sort compares long prefixes before the long model-name strings.
     per_pub = (
-        summaries.repartition(*key)
-        .groupBy(*key, "pub_datetime")
+        summaries.select("*", F.xxhash64(*key).alias("__h"))
+        .repartition("__h")
+        .groupBy("__h", *key, "pub_datetime")
         .agg(F.min(payload).alias("lo"), F.max(payload).alias("hi"))
     )
-    return per_pub.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.max(F.struct("pub_datetime", "lo", "hi")).alias("latest"),
+    return (
+        per_pub.groupBy("__h", *key)
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.max(F.struct("pub_datetime", "lo", "hi")).alias("latest"),
+        )
+        .drop("__h")
     )
 
 
