@@ -25,13 +25,16 @@ def table_quality(name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     cols = list(df.columns)
     doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    level1 = df.repartition(*key).groupBy(*cols).agg(F.count(F.lit(1)).alias("__c"))
+    # A hash of the natural key leads every grouping, so shuffles hash and
+    # sorts compare one long before the string columns.
+    hk = F.xxhash64(*key).alias("__hk")
+    level1 = df.select("*", hk).repartition("__hk").groupBy("__hk", *cols).agg(F.count(F.lit(1)).alias("__c"))
     per_col = []
     for c in cols:
         per_col.append(F.sum(F.when(F.col(c).isNull(), F.col("__c")).otherwise(0)).alias(f"null__{c}"))
         if c in doubles:
             per_col.append(F.sum(F.when(F.isnan(c), F.col("__c")).otherwise(0)).alias(f"nan__{c}"))
-    level2 = level1.groupBy(*key).agg(
+    level2 = level1.groupBy("__hk", *key).agg(
         F.sum("__c").alias("__rows"), F.count(F.lit(1)).alias("__distinct"), *per_col
     )
     level3 = level2.agg(
