@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -26,3 +26,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="limnocast-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back from it.
+
+    Cuts the lineage, so steps that follow neither recompute it nor depend on
+    the executors that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
