@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,8 +30,9 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-#: Encodings kept by a task; beyond that it starts afresh.
-CACHED_PIECES = 300_000
+#: Encodings kept by a Python worker; beyond that it starts afresh.
+CACHED_PIECES = 600_000
+_NEVER = 1 << 60
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -51,34 +53,64 @@ class Vocabulary:
             raise ValueError("not a byte-level BPE vocabulary without normalizer")
         to_bytes = lambda token: bytes(alphabet[c] for c in token)
         self.ids = {to_bytes(t): i for t, i in model["vocab"].items()}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.ranks = {(to_bytes(a), to_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.longest = max(map(len, self.ids))
         self.tokens = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        #: Encodings of the text pieces met so far, as int32 bytes.
+        self.pieces: dict[str, bytes] = {}
+
+        # How each token's first and last part grow while it is merged: the part, and the
+        # rank of the merge that replaces it by the next one.
+        self.ranks: dict[tuple[int, int], int] = {}
+        self._heads = {i: ((i, _NEVER),) for i in self.ids.values()}
+        self._tails = dict(self._heads)
+        made: dict[int, int] = {}
+        for rank, pair in enumerate(model["merges"]):
+            left, right = (self.ids[to_bytes(t)] for t in (pair.split(" ") if isinstance(pair, str) else pair))
+            both = self.ids[self.tokens[left] + self.tokens[right]]
+            if both in made or max(made.get(left, -1), made.get(right, -1)) >= rank:
+                raise ValueError("a token has two merges, or one before its parts")
+            made[both] = self.ranks[left, right] = rank
+            self._heads[both] = (*self._heads[left][:-1], (left, rank), (both, _NEVER))
+            self._tails[both] = (*self._tails[right][:-1], (right, rank), (both, _NEVER))
+
+        # Lengths of the tokens that end in the same three bytes, longest first.
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.ids:
+            if len(token) > 2:
+                lengths.setdefault(token[-3:], {1, 2}).add(len(token))
+        self._lengths = {end: tuple(sorted(of, reverse=True)) for end, of in lengths.items()}
         self._fits: dict[tuple[int, int], bool] = {}
 
-    def merged(self, word: bytes) -> list[bytes]:
-        """The plain procedure: join the best-ranked neighbours, leftmost first, until none is left."""
-        parts = [word[i : i + 1] for i in range(len(word))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == len(self.ranks):
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
     def fits(self, last: int, token: int) -> bool:
-        """Whether ``token`` may follow ``last`` (-1: begin a word)."""
+        """Whether both tokens stay apart when their joint text is encoded (-1: nothing before).
+
+        Merges happen in order of rank, and a token's rank is above those of its parts.  So
+        the parts that meet at the border are followed in that order; the tokens stay apart
+        if no merge across the border is due before one of the two parts has grown.
+        """
         found = self._fits.get((last, token))
         if found is None:
-            both = [self.tokens[t] for t in (last, token) if t >= 0]
-            found = self._fits[last, token] = self.merged(b"".join(both)) == both
+            found = True
+            if last >= 0:
+                tails, heads, i, j = self._tails[last], self._heads[token], 0, 0
+                while found and (i < len(tails) - 1 or j < len(heads) - 1 or (i, j) == (len(tails) - 1, len(heads) - 1)):
+                    (left, left_grows), (right, right_grows) = tails[i], heads[j]
+                    across = self.ranks.get((left, right), _NEVER)
+                    # Of equal merges the leftmost is first.
+                    if across < left_grows and across <= right_grows and across < _NEVER:
+                        found = False
+                    elif left_grows == right_grows == _NEVER:
+                        break
+                    elif left_grows <= right_grows:
+                        i += 1
+                    else:
+                        j += 1
+            self._fits[last, token] = found
         return found
 
-    def encode_words(self, words: set[bytes]) -> dict[bytes, tuple[int, ...]]:
+    def encode_words(self, words: set[bytes]) -> dict[bytes, list[int]]:
         """Encodes distinct words in one walk over their trie."""
-        ids, tokens, known, fits, longest = self.ids, self.tokens, self._fits, self.fits, self.longest
+        ids, tokens, known, fits, lengths = self.ids, self.tokens, self._fits, self.fits, self._lengths
         out, before, last = {}, b"", [-1]
         for word in sorted(words):
             depth, most = 0, min(len(before), len(word))
@@ -86,18 +118,60 @@ class Vocabulary:
                 depth += 1
             del last[depth + 1 :]
             for end in range(depth + 1, len(word) + 1):
-                for begin in range(max(0, end - longest), end):
-                    token = ids.get(word[begin:end])
-                    if token is not None and (known.get((last[begin], token)) or fits(last[begin], token)):
-                        last.append(token)
-                        break
+                for length in lengths.get(word[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
+                    if length <= end:
+                        token = ids.get(word[end - length : end])
+                        if token is not None:
+                            pair = last[end - length], token
+                            if known[pair] if pair in known else fits(*pair):
+                                last.append(token)
+                                break
             before, found, end = word, [], len(word)
             while end:
                 found.append(last[end])
                 end -= len(tokens[last[end]])
-            out[word] = tuple(reversed(found))
+            found.reverse()
+            out[word] = found
         return out
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text, as int32 bytes."""
+        special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces.clear()
+        known, split = self.pieces, []
+        for text in texts:
+            if special.search(text):
+                plain, marks = special.split(text), special.findall(text)
+                known.update({(m,): np.int32(self.special[m]).tobytes() for m in marks})
+                split.append(_PIECE.findall(plain[0]))
+                for mark, after in zip(marks, plain[1:], strict=True):
+                    split[-1] += [(mark,), *_PIECE.findall(after)]
+            else:
+                split.append(_PIECE.findall(text))
+        words = {piece: _words(piece) for piece in set(chain.from_iterable(split)).difference(known)}
+        encoded = self.encode_words(set(chain.from_iterable(words.values())))
+        packed = {word: np.array(ids, np.int32).tobytes() for word, ids in encoded.items()}
+        for piece, of in words.items():
+            known[piece] = b"".join([packed[w] for w in of])
+        return [b"".join(map(known.__getitem__, of)) for of in split]
+
+
+def _words(piece: str) -> list[bytes]:
+    """The words that a piece falls into; most are letters only, or letters and one mark."""
+    letters = piece[1:] if piece[0] == " " else piece
+    if letters.isalpha():
+        return [piece.encode()]
+    if letters[-1:] in (",", ".") and letters[:-1].isalpha():
+        return [piece[:-1].encode(), piece[-1].encode()]
+    return [w.encode() for w in _WORD.findall(piece)]
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(source: str) -> Vocabulary:
+    """Kept while a Python worker lives, so its tasks share what they have encoded."""
+    return Vocabulary(source)
+
 
 def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` (array of int) of every text of ``docs``.
@@ -110,39 +184,14 @@ def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         source = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(source)
-        special = re.compile("|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))) or r"(?!)")
-        by_piece: dict[str, tuple[int, ...]] = {}
+        vocabulary = _vocabulary(source)
         for batch in batches:
             for at, _, offsets in text_slices(batch.column(1)):
-                texts = [t or "" for t in batch.column(1).slice(at, len(offsets) - 1).to_pylist()]
-                pieces = []
-                for text in texts:
-                    if special.search(text):
-                        plain, marks = special.split(text), special.findall(text)
-                        found = list(chain.from_iterable([*_PIECE.findall(p), ("", m)] for p, m in zip(plain, [*marks, ""], strict=True)))
-                        pieces.append(found)
-                    else:
-                        pieces.append(_PIECE.findall(text))
-                if len(by_piece) > CACHED_PIECES:
-                    by_piece.clear()
-                for mark, token in vocabulary.special.items():
-                    by_piece["", mark] = (token,)
-                by_piece["", ""] = ()
-                new = {p for of in pieces for p in of if p not in by_piece}
-                words = {p: [w.encode() for w in _WORD.findall(p)] for p in new}
-                encoded = vocabulary.encode_words({w for of in words.values() for w in of})
-                for piece, of in words.items():
-                    by_piece[piece] = encoded[of[0]] if len(of) == 1 else tuple(chain.from_iterable(encoded[w] for w in of))
-                ids = [np.fromiter(chain.from_iterable(map(by_piece.__getitem__, of)), np.int32) for of in pieces]
-                ends = np.cumsum([0, *map(len, ids)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(at, len(texts)),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
-                    ],
-                    ["doc_id", "token_ids"],
-                )
+                ids = vocabulary.encode([t or "" for t in batch.column(1).slice(at, len(offsets) - 1).to_pylist()])
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ids)), tokens], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
 
@@ -156,7 +205,7 @@ def decode_texts(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     column = encoded.drop("text").columns.index("token_ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Vocabulary(source).tokens
+        tokens = _vocabulary(source).tokens
         table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         for batch in batches:
             texts = [

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnocast.llm import bpe, hyperminhash, line_rules, mixture, ppm, sharding
+from limnocast.llm import bpe, hyperminhash, lattice, line_rules, mixture, ppm, resampling, sharding, url_filter
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +77,27 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it stays."""
     return line_rules.clean_lines(_table(spark, root, "documents"), with_text=False)
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn by their likeness to those labelled as good."""
+    wanted = F.col("quality") == 1
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "labels"), wanted)
+
+
+def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors with equal labels and a cosine of 0.93 or more."""
+    return lattice.link_vectors(_table(spark, root, "embeddings"), cosine=0.93)
+
+
+URL_RULES = [
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+]
+
+
+def filter_urls(spark: SparkSession, root: str) -> DataFrame:
+    """A verdict on the URL of every page, by ``URL_RULES`` or learned from them."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)

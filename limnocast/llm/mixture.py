@@ -124,13 +124,11 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shards: int = 64, seed:
     turns = ranges.repartition("shard", "i").select("*", F.explode(F.sequence("low", "high")).alias("turn"))
     turns = turns.withColumns({"pass": F.expr("turn div per_pass"), "step": F.expr("turn % per_pass")})
     # The stream's last block may be short; it stays at the end of each pass, so a pass has whole blocks before it.
-    whole = F.expr(f"words div {block_words}")
-    turns = turns.withColumn("whole", whole).withColumn(
-        "block",
-        F.when(F.col("step") >= F.col("whole"), F.col("step")).otherwise(
-            shuffled("step", F.greatest("whole", F.lit(1)), F.xxhash64(F.lit(seed), "source", "pass"))
-        ),
-    )
+    turns = turns.withColumn("whole", F.expr(f"words div {block_words}"))
+    # The function sees all rows, also those whose result isn't used; its index stays inside for them too.
+    inside, size = F.expr("least(step, greatest(whole, 1) - 1)"), F.greatest("whole", F.lit(1))
+    shuffle = shuffled(inside, size, F.xxhash64(F.lit(seed), "source", "pass"))
+    turns = turns.withColumn("block", F.when(F.col("step") >= F.col("whole"), F.col("step")).otherwise(shuffle))
     until = F.least(F.lit(block_words), F.expr(f"taken - pass * words - step * {block_words}"))
     turns = turns.select(F.col("source").alias("from"), "block", "shard", F.col("turn").alias("slot"), until.alias("until"))
 
