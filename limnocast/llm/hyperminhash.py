@@ -28,6 +28,8 @@ BANDS, BAND_REGISTERS = 40, 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: How many standard errors the estimate may fall short of the threshold before a pair is dismissed unseen.
 ESTIMATE_SLACK = 6
+#: With how many centres a document is compared in each round.
+CENTRES = (1, 6)
 
 _EMPTY = np.uint64(2**64 - 1)
 #: For each bucket, the order in which an empty one looks at the others for a value.
@@ -144,8 +146,8 @@ def _promising(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataF
     return joined.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(compare, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
+def _shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id`` and the full set of each document, as sorted hashes."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,10 +159,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                     ["doc_id", "shingles"],
                 )
 
-    pairs = checkpointed(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = checkpointed(texts.mapInArrow(full, "doc_id long, shingles array<long>"))
+    return docs.select("doc_id", "text").mapInArrow(full, "doc_id long, shingles array<long>")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the threshold."""
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s_{x}"))
     both = F.size(F.array_intersect("s_a", "s_b"))
     return (
@@ -181,10 +184,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by links, its
     own included) and ``kept`` (true for that one).
 
-    Equal sets count as one from the start, whatever their number.  In each bucket of
-    a band, every member is first compared with the smallest one only, which joins
-    large groups of near copies in linear work; then those members still in different
-    components are compared with each other, so no link between components is missed.
+    Equal sets count as one from the start, whatever their number.  Then each
+    bucket of a band names centres, and each document is compared with a few of those that
+    are not yet in its component.  This joins large groups of near copies in linear work.
+    At last the members of a bucket that are still in different components are all
+    compared, so no link between components is missed.
     """
     sketched = checkpointed(sketches(docs, shingle_words))
     some = sketched.where("n > 0")
@@ -193,25 +197,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     unlike = some.join(member.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
 
     buckets = unlike.select("doc_id", "n", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("size"), F.min("doc_id").alias("a")).where("size > 1")
-    buckets = checkpointed(buckets.join(shared.drop("size"), "band"))
-    alike = f"100 * least(n, n_other) >= {percent} * greatest(n, n_other)"
+    shared = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
+    buckets = checkpointed(buckets.join(shared, "band"))
+    met = buckets.select("doc_id").distinct()
+    registers = checkpointed(sketched.select("doc_id", "n", "registers").join(met, "doc_id", "left_semi"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi")
+    sets = checkpointed(_shingles(texts, shingle_words))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return checkpointed(_confirmed(_promising(pairs.distinct(), sketched, percent / 100), docs, shingle_words, percent))
+        return checkpointed(_confirmed(_promising(pairs, registers, percent / 100), sets, percent))
 
-    found = links(buckets.where("doc_id <> a").select("a", F.col("doc_id").alias("b")))
-    roots = connected_components(found)
+    alike = f"100 * least(n, n_other) >= {percent} * greatest(n, n_other)"
+    open_, found, turn = buckets.withColumn("component", F.col("doc_id")), None, 0
+    for centres in CENTRES:
+        orders = {f"c{k}": F.xxhash64("doc_id", F.lit(turn + k)) for k in range(centres)}
+        named = [F.min(F.struct(order.alias("order"), "doc_id", "n", "component")).alias(c) for c, order in orders.items()]
+        centre = open_.groupBy("band").agg(*named).select("band", F.posexplode(F.array(*orders)).alias("turn", "c"))
+        other = centre.select("band", "turn", "c.order", *(F.col(f"c.{c}").alias(f"{c}_other") for c in ("doc_id", "n", "component")))
+        tried = open_.join(other, "band").where("component <> component_other").where(alike)
+        tried = tried.groupBy(F.col("doc_id").alias("a"), "turn").agg(F.min(F.struct("order", "doc_id_other")).alias("best"))
+        new = links(tried.select("a", F.col("best.doc_id_other").alias("b")).distinct())
+        found, turn = new if found is None else found.unionAll(new), turn + centres
+        roots = connected_components(found)
+        placed = open_.drop("component").join(roots, F.col("doc_id") == F.col("node"), "left").select(
+            "band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+        )
+        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        open_ = checkpointed(placed.join(split.select("band"), "band", "left_semi"))
 
-    placed = buckets.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = checkpointed(placed.join(split.select("band"), "band", "left_semi"))
     other = open_.select("band", *(F.col(c).alias(f"{c}_other") for c in ("doc_id", "n", "component")))
     rest = open_.join(other, "band").where("component < component_other").where(alike)
-    more = links(rest.select(F.least("doc_id", "doc_id_other").alias("a"), F.greatest("doc_id", "doc_id_other").alias("b")))
-    roots = connected_components(found.unionAll(more))
+    rest = rest.select(F.least("doc_id", "doc_id_other").alias("a"), F.greatest("doc_id", "doc_id_other").alias("b")).distinct()
+    roots = connected_components(found.unionAll(links(rest)))
 
     groups = member.join(roots, F.col("first") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id")
