@@ -30,6 +30,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 ESTIMATE_SLACK = 6
 #: With how many centres a document is compared in each round.
 CENTRES = (1, 6)
+BLOCK_DOCS = 256
 
 _EMPTY = np.uint64(2**64 - 1)
 #: For each bucket, the order in which an empty one looks at the others for a value.
@@ -174,6 +175,46 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _alike_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a ``band`` and reach the threshold, up to
+    chance collisions of shingles cut to 32 bits.
+
+    A bucket is dealt into blocks of about ``BLOCK_DOCS`` documents, and each two blocks
+    are compared by a task of their own, which counts the common shingles of all their
+    pairs at once and returns only those that are alike.  Long texts make smaller blocks.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        doc, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
+        shingles = group["brief"].chunk(0)
+        size = np.diff(shingles.offsets.to_numpy())
+        row = np.repeat(np.arange(len(doc)), size)
+        _, column = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+        order, both = np.argsort(column, kind="stable"), np.zeros((len(doc), len(doc)), dtype=np.float32)
+        row, column = row[order], column[order]
+        for at in range(0, int(column[-1]) + 1, 1 << 14):
+            part = slice(*np.searchsorted(column, (at, at + (1 << 14))))
+            has = np.zeros((len(doc), min(1 << 14, int(column[-1]) + 1 - at)), dtype=np.float32)
+            has[row[part], column[part] - at] = 1
+            both += has @ has.T
+        fits = 100 * (both + 1) >= percent * (size[:, None] + size - both - 1)
+        fits &= (component[:, None] < component) & ((block[:, None] != block) | (block.min() == block.max()))
+        a, b = np.nonzero(fits)
+        return pa.table({"a": doc[a], "b": doc[b]})
+
+    brief = sets.select("doc_id", F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")).alias("brief"))
+    weight = F.ceil(F.greatest(F.sum("n") / (BLOCK_DOCS * 2000), F.count("*") / BLOCK_DOCS)).cast("int")
+    blocks = members.groupBy("band").agg(weight.alias("blocks"))
+    placed = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # Blocks i and j meet in task (i, j); a bucket of one block is task (0, 0).
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.join(brief, "doc_id").select(
+        "band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "doc_id", "component", "brief"
+    )
+    return placed.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets have a Jaccard similarity of ``percent``/100 or more.
 
@@ -185,8 +226,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     own included) and ``kept`` (true for that one).
 
     Equal sets count as one from the start, whatever their number.  Then each
-    bucket of a band names centres, and each document is compared with a few of those that
-    are not yet in its component.  This joins large groups of near copies in linear work.
+    bucket of a band names centres, those that share most bands with others first, and each
+    document is compared with a few of those that are not yet in its component.  This joins large groups of near copies in linear work.
     At last the members of a bucket that are still in different components are all
     compared, so no link between components is missed.
     """
@@ -197,11 +238,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     unlike = some.join(member.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
 
     buckets = unlike.select("doc_id", "n", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
-    buckets = checkpointed(buckets.join(shared, "band"))
-    met = buckets.select("doc_id").distinct()
-    registers = checkpointed(sketched.select("doc_id", "n", "registers").join(met, "doc_id", "left_semi"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi")
+    shared = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = buckets.join(shared, "band")
+    # The original of many edited copies shares more bands than any of them.
+    met = checkpointed(buckets.groupBy("doc_id").agg(F.sum("size").alias("popularity")))
+    buckets = checkpointed(buckets.drop("size").join(met, "doc_id"))
+    registers = checkpointed(sketched.select("doc_id", "n", "registers").join(met.select("doc_id"), "doc_id", "left_semi"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(met.select("doc_id"), "doc_id", "left_semi")
     sets = checkpointed(_shingles(texts, shingle_words))
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -210,7 +253,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     alike = f"100 * least(n, n_other) >= {percent} * greatest(n, n_other)"
     open_, found, turn = buckets.withColumn("component", F.col("doc_id")), None, 0
     for centres in CENTRES:
-        orders = {f"c{k}": F.xxhash64("doc_id", F.lit(turn + k)) for k in range(centres)}
+        chance = lambda k: F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(1000)) / 1000 if k else F.lit(0.0)
+        orders = {f"c{k}": F.negative(F.col("popularity") * (1 + chance(turn + k))) for k in range(centres)}
         named = [F.min(F.struct(order.alias("order"), "doc_id", "n", "component")).alias(c) for c, order in orders.items()]
         centre = open_.groupBy("band").agg(*named).select("band", F.posexplode(F.array(*orders)).alias("turn", "c"))
         other = centre.select("band", "turn", "c.order", *(F.col(f"c.{c}").alias(f"{c}_other") for c in ("doc_id", "n", "component")))
@@ -220,15 +264,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         found, turn = new if found is None else found.unionAll(new), turn + centres
         roots = connected_components(found)
         placed = open_.drop("component").join(roots, F.col("doc_id") == F.col("node"), "left").select(
-            "band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+            "band", "doc_id", "n", "popularity", F.coalesce("component", "doc_id").alias("component")
         )
         split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         open_ = checkpointed(placed.join(split.select("band"), "band", "left_semi"))
 
-    other = open_.select("band", *(F.col(c).alias(f"{c}_other") for c in ("doc_id", "n", "component")))
-    rest = open_.join(other, "band").where("component < component_other").where(alike)
-    rest = rest.select(F.least("doc_id", "doc_id_other").alias("a"), F.greatest("doc_id", "doc_id_other").alias("b")).distinct()
-    roots = connected_components(found.unionAll(links(rest)))
+    rest = links(_alike_in_buckets(open_, sets, percent))
+    roots = connected_components(found.unionAll(rest))
 
     groups = member.join(roots, F.col("first") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id")
