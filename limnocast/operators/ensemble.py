@@ -109,7 +109,7 @@ def member_predictions(
 def ensemble_probability(members: DataFrame) -> DataFrame:
     """Mean of non-NULL member predictions per site, origin and valid date."""
     return members.groupBy("site_id", "reference_datetime", "datetime").agg(
-        F.avg("prediction").alias("prob"),
+        F.round(F.avg("prediction"), 12).alias("prob"),
         F.count(F.lit(1)).alias("members"),
         F.count("prediction").alias("members_used"),
     )

@@ -13,7 +13,6 @@ step and checkpointed every few steps to bound its lineage.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,16 +21,11 @@ from pyspark.sql import functions as F
 from limnocast.config import MODEL_FEATURES, TERM_NAMES
 from limnocast.functions.columns import inverse_logit, keyed_normal
 from limnocast.operators.series import complete_cases
-from limnocast.session import checkpoint_dir
+from limnocast.session import checkpointed
 
 # Groups up to this many are joined to the training rows by broadcast; beyond
 # it the coefficient table is shuffled like any other join side.
 BROADCAST_GROUP_LIMIT = 200_000
-# Newton steps between reliable checkpoints of the coefficient table.
-CHECKPOINT_EVERY = 4
-# Up to this many groups the coefficients travel through the driver between
-# steps (k numbers per group); beyond it they stay in distributed tables.
-DRIVER_GROUP_LIMIT = 20_000
 
 STATUS_OK = "ok"
 STATUS_ONE_CLASS = "one_class"
@@ -89,7 +83,9 @@ def _eta_sql(features: Sequence[str]) -> str:
 # objects costs thousands of gateway round trips per Newton step.
 
 
-def _sums(rows: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], with_resid: bool) -> DataFrame:
+def _sums(
+    rows: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], with_resid: bool, carried: Sequence[str] = ()
+) -> DataFrame:
     """Gradient and Hessian sums per group under its current coefficients ``b_0..b_k``.
 
     The coefficients are constant within a group, so they are grouping keys
@@ -104,12 +100,14 @@ def _sums(rows: DataFrame, keys: Sequence[str], label: str, features: Sequence[s
         aggs.append(f"sum(__w * {xs[i]} * {xs[j]}) AS h_{i}_{j}")
     for i in range(k):
         aggs.append(f"sum(({y} - __p) * {xs[i]}) AS g_{i}")
+    eta = f"({_eta_sql(features)})"
+    aggs.append(f"sum({y} * {eta} - greatest({eta}, 0D) - log1p(exp(-abs({eta})))) AS likelihood")
     if with_resid:
         aggs += [f"stddev_samp({y} - __p) AS sigma", f"avg({y} - __p) AS mean_residual"]
     with_p = rows.selectExpr("*", f"1.0 / (1.0 + exp(-({_eta_sql(features)}))) AS __p").selectExpr(
         "*", "__p * (1.0 - __p) AS __w"
     )
-    return with_p.groupBy(*keys, *[_coef(i) for i in range(k)]).agg(*[F.expr(e) for e in aggs])
+    return with_p.groupBy(*keys, *[_coef(i) for i in range(k)], *carried).agg(*[F.expr(e) for e in aggs])
 
 
 def _solve_columns(df: DataFrame, k: int, eps: float = 1e-10) -> DataFrame:
@@ -160,22 +158,31 @@ def _solve_columns(df: DataFrame, k: int, eps: float = 1e-10) -> DataFrame:
 
 
 def _newton_step(sums: DataFrame, keys: Sequence[str], k: int, tol: float, first: bool) -> DataFrame:
-    """One Newton update per group, with the status of groups that stop here."""
+    """One Newton update per group, with the status of groups that stop here.
+
+    A step that lowered the likelihood is taken back half way to the last accepted
+    coefficients ``at_i`` instead, so the fit can't overshoot a finite maximum.
+    """
     solved = _solve_columns(sums, k)
     new = [f"({_coef(i)} + delta_{i})" for i in range(k)]
     finite = " AND ".join(f"(delta_{i} IS NOT NULL AND NOT isnan(delta_{i}) AND abs(delta_{i}) < double('inf'))" for i in range(k))
     step = "greatest(" + ", ".join(f"abs(delta_{i})" for i in range(k)) + ")"
     size = "greatest(" + ", ".join(f"abs({e})" for e in new) + ")"
     first_sql = "true" if first else "false"
+    lower = "(reached IS NOT NULL AND (isnan(likelihood) OR likelihood < reached - 1e-9 * (1.0 + abs(reached))))"
     status = (
         f"CASE WHEN {first_sql} AND y_min = y_max THEN '{STATUS_ONE_CLASS}' "
         f"WHEN {first_sql} AND singular THEN '{STATUS_SINGULAR}' "
+        f"WHEN {lower} THEN NULL "
         f"WHEN NOT ({finite}) THEN '{STATUS_NOT_CONVERGED}' "
         f"WHEN {step} <= {tol!r} * (1.0 + {size}) THEN '{STATUS_OK}' END AS status"
     )
-    keep_old = f"(({first_sql} AND (y_min = y_max OR singular)) OR NOT ({finite}))"
-    coefs = [f"CASE WHEN {keep_old} THEN {_coef(i)} ELSE {new[i]} END AS {_coef(i)}" for i in range(k)]
-    return solved.selectExpr(*[_q(c) for c in keys], *coefs, status, "n")
+    coefs = [
+        f"CASE WHEN {lower} THEN (at_{i} + {_coef(i)}) / 2 WHEN {finite} THEN {new[i]} ELSE {_coef(i)} END AS {_coef(i)}" for i in range(k)
+    ]
+    accepted = [f"CASE WHEN {lower} THEN at_{i} ELSE {_coef(i)} END AS at_{i}" for i in range(k)]
+    reached = f"CASE WHEN {lower} THEN reached ELSE likelihood END AS reached"
+    return solved.selectExpr(*[_q(c) for c in keys], *coefs, *accepted, reached, status, "n")
 
 
 def _join_coefficients(rows: DataFrame, beta: DataFrame, keys: Sequence[str], n_groups: int) -> DataFrame:
@@ -183,44 +190,12 @@ def _join_coefficients(rows: DataFrame, beta: DataFrame, keys: Sequence[str], n_
     return rows.join(small, list(keys))
 
 
-def _sql_literal(v, dtype: str) -> str:
-    if v is None:
-        return f"CAST(NULL AS {dtype})"
-    if dtype == "string":
-        return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if dtype == "date":
-        return f"DATE '{v.isoformat()}'"
-    if dtype == "timestamp_ntz":
-        return f"TIMESTAMP_NTZ '{v.isoformat(sep=' ')}'"
-    if dtype in ("int", "bigint", "smallint", "tinyint"):
-        return f"CAST({int(v)} AS {dtype})"
-    if dtype == "double":
-        return f"{float(v)!r}D" if math.isfinite(v) else f"CAST('{v}' AS DOUBLE)"
-    if dtype == "array<double>":
-        return "array(" + ", ".join(_sql_literal(x, "double") for x in v) + ")"
-    raise TypeError(f"no literal for {dtype}")
-
-
-def values_frame(spark, columns: Sequence[tuple[str, str]], rows: Sequence[Sequence]) -> DataFrame:
-    """A small table of driver-side values as a SQL ``VALUES`` relation.
-
-    Spark plans it as a local relation: joining it by broadcast needs no job,
-    and a plan built on it never depends on earlier jobs.
-    """
-    if not rows:
-        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns))
-    body = ", ".join("(" + ", ".join(_sql_literal(v, t) for v, (_, t) in zip(r, columns)) + ")" for r in rows)
-    names = ", ".join(f"`{c}`" for c, _ in columns)
-    casts = ", ".join(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in columns)
-    return spark.sql(f"SELECT {casts} FROM VALUES {body} AS t({names})")
-
-
 def fit_logistic(
     training: DataFrame,
     keys: Sequence[str] = ("site_id",),
     label: str = "label",
     features: Sequence[str] = MODEL_FEATURES,
-    max_steps: int = 25,
+    max_steps: int = 40,
     tol: float = 1e-7,
 ) -> DataFrame:
     """Maximum-likelihood logistic regression per group, with a fit status.
@@ -232,139 +207,59 @@ def fit_logistic(
     ``singular``: the design columns are linearly dependent; ``not_converged``:
     no finite maximum was reached within ``max_steps`` Newton steps.
 
-    The training rows are checkpointed once.  With up to
-    ``DRIVER_GROUP_LIMIT`` groups, each Newton step is a single job: the
-    coefficients (k numbers per group) come back with the step's result and
-    go into the next step as a broadcast ``VALUES`` table, as iterative
-    model fitting on Spark usually does, so no step depends on another's
-    lineage.  With more groups the coefficient tables stay distributed.
+    The training rows are checkpointed once.  Each Newton step joins the current
+    coefficients to them and writes one row per group to the checkpoint folder, so a
+    lost executor repeats no earlier step.  Results are rounded to ten digits after the
+    point, which hides the order in which partitions were summed.
     """
     keys = list(keys)
-    spark = training.sparkSession
-    checkpoint_dir(spark)
-    k = len(features) + 1
-    rows = training.select(
-        *keys, F.col(label).cast("double").alias(label), *[F.col(f).cast("double").alias(f) for f in features]
-    ).checkpoint(eager=True)
-    coefs = [_coef(i) for i in range(k)]
-    # Start from the intercept-only solution, logit of the mean label.
-    rate = F.avg(label)
-    start = F.when((rate > 0) & (rate < 1), F.log(rate / (F.lit(1.0) - rate))).otherwise(F.lit(0.0))
-    starts = rows.groupBy(*keys).agg(start.alias(coefs[0])).limit(DRIVER_GROUP_LIMIT + 1).collect()
-    if len(starts) > DRIVER_GROUP_LIMIT:
-        return _fit_distributed(rows, keys, label, features, max_steps, tol)
-    key_types = [(c, rows.schema[c].dataType.simpleString()) for c in keys]
-    coef_cols = [(c, "double") for c in coefs]
-    active = {tuple(r[c] for c in keys): [r[coefs[0]]] + [0.0] * (k - 1) for r in starts}
-    done: dict[tuple, tuple[list[float], str, int]] = {}
-    counts: dict[tuple, int] = {}
-    for it in range(max_steps):
-        if not active:
-            break
-        beta = values_frame(spark, key_types + coef_cols, [(*key, *b) for key, b in active.items()])
-        sums = _sums(rows.join(F.broadcast(beta), keys), keys, label, features, False)
-        stepped = _newton_step(sums, keys, k, tol, it == 0).collect()
-        active = {}
-        for r in stepped:
-            key = tuple(r[c] for c in keys)
-            b = [r[c] for c in coefs]
-            counts[key] = r["n"]
-            if r["status"] is None:
-                active[key] = b
-            else:
-                done[key] = (b, r["status"], r["n"])
-    for key, b in active.items():
-        done[key] = (b, STATUS_NOT_CONVERGED, counts[key])
-    ok = [(*key, *v[0]) for key, v in done.items() if v[1] == STATUS_OK]
-    errors: dict[tuple, tuple] = {}
-    if ok:
-        beta = values_frame(spark, key_types + coef_cols, ok)
-        final = _solve_columns(_sums(rows.join(F.broadcast(beta), keys), keys, label, features, True), k)
-        for r in final.select(*keys, *[f"var_{i}" for i in range(k)], "sigma", "mean_residual").collect():
-            var = [r[f"var_{i}"] for i in range(k)]
-            se = [math.sqrt(v) for v in var] if all(v is not None and v >= 0 for v in var) else None
-            errors[tuple(r[c] for c in keys)] = (se, r["sigma"], r["mean_residual"])
-    out = []
-    for key, (b, status, n) in done.items():
-        se, sigma, mean_residual = errors.get(key, (None, None, None)) if status == STATUS_OK else (None, None, None)
-        keep = status == STATUS_OK
-        out.append((*key, status, n, b if keep else None, se, sigma, mean_residual))
-    columns = key_types + [
-        ("status", "string"),
-        ("n", "bigint"),
-        ("beta", "array<double>"),
-        ("se", "array<double>"),
-        ("sigma", "double"),
-        ("mean_residual", "double"),
-    ]
-    return values_frame(spark, columns, out)
-
-
-def _fit_distributed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    label: str,
-    features: Sequence[str],
-    max_steps: int,
-    tol: float,
-) -> DataFrame:
-    """The fit for very many groups: coefficient tables stay distributed, cached each
-    step and checkpointed every few steps."""
-    keys = list(keys)
     k = len(features) + 1
-    coefs = [_coef(i) for i in range(k)]
+    rows = checkpointed(
+        training.select(*keys, F.col(label).cast("double").alias(label), *[F.col(f).cast("double").alias(f) for f in features])
+    )
+    coefs, at = [_coef(i) for i in range(k)], [f"at_{i}" for i in range(k)]
     # Start from the intercept-only solution, logit of the mean label.
     rate = F.avg(label)
     start = F.when((rate > 0) & (rate < 1), F.log(rate / (F.lit(1.0) - rate))).otherwise(F.lit(0.0))
-    beta = (
+    beta = checkpointed(
         rows.groupBy(*keys)
-        .agg(start.alias(coefs[0]))
-        .select(*keys, coefs[0], *[F.lit(0.0).alias(c) for c in coefs[1:]])
-        .persist()
+        .agg(start.alias(coefs[0]), F.count(F.lit(1)).alias("n"))
+        .select(*keys, coefs[0], *[F.lit(0.0).alias(c) for c in coefs[1:]], *[F.lit(0.0).alias(c) for c in at], F.lit(None).cast("double").alias("reached"), "n")
     )
-    n_groups = beta.count()
-    all_groups = n_groups
-    done = None
+    n_groups = all_groups = beta.count()
+    left, done = beta.withColumn("status", F.lit(None).cast("string")), None
     for it in range(max_steps):
         if n_groups == 0:
             break
-        sums = _sums(_join_coefficients(rows, beta, keys, n_groups), keys, label, features, False)
-        stepped = _newton_step(sums, keys, k, tol, it == 0).persist()
-        if (it + 1) % CHECKPOINT_EVERY == 0:
-            # A reliable checkpoint bounds the lineage an executor loss would replay.
-            stepped = stepped.checkpoint(eager=True)
-        # One job computes the step, fills the cache and counts the groups still running.
-        n_groups = stepped.where(F.col("status").isNull()).count()
+        joined = _join_coefficients(rows, beta.drop("n"), keys, n_groups)
+        stepped = checkpointed(_newton_step(_sums(joined, keys, label, features, False, [*at, "reached"]), keys, k, tol, it == 0))
         finished = stepped.where(F.col("status").isNotNull())
         done = finished if done is None else done.unionByName(finished)
-        beta = stepped.where(F.col("status").isNull()).select(*keys, *coefs)
-    if n_groups:
-        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        left = beta.join(counts, keys).select(*keys, *coefs, F.lit(STATUS_NOT_CONVERGED).alias("status"), "n")
-        done = left if done is None else done.unionByName(left)
+        left = stepped.where(F.col("status").isNull())
+        beta = left.drop("status")
+        n_groups = beta.count()
+    left = left.withColumn("status", F.lit(STATUS_NOT_CONVERGED))
+    done = left if done is None else done.unionByName(left) if n_groups else done
     ok = done.where(F.col("status") == STATUS_OK).select(*keys, *coefs)
     final = _solve_columns(_sums(_join_coefficients(rows, ok, keys, all_groups), keys, label, features, True), k)
+    exact = lambda c: F.round(c, 10)
     errors = final.select(
         *keys,
-        F.array(*[F.sqrt(F.col(f"var_{i}")) for i in range(k)]).alias("se"),
-        "sigma",
-        "mean_residual",
+        F.array(*[exact(F.sqrt(F.col(f"var_{i}"))) for i in range(k)]).alias("se"),
+        exact("sigma").alias("sigma"),
+        exact("mean_residual").alias("mean_residual"),
     )
-    ok_status = F.col("status") == STATUS_OK
-    result = done.join(errors, keys, "left").select(
-        *keys,
-        "status",
-        F.col("n").cast("bigint").alias("n"),
-        F.when(ok_status, F.array(*[F.col(c) for c in coefs])).alias("beta"),
-        F.when(ok_status, F.col("se")).alias("se"),
-        F.when(ok_status, F.col("sigma")).alias("sigma"),
-        F.when(ok_status, F.col("mean_residual")).alias("mean_residual"),
+    return checkpointed(
+        done.join(errors, keys, "left").select(
+            *keys,
+            "status",
+            F.col("n").cast("bigint").alias("n"),
+            F.when(F.col("status") == STATUS_OK, F.array(*[exact(c) for c in coefs])).alias("beta"),
+            "se",
+            "sigma",
+            "mean_residual",
+        )
     )
-    # The lineage behind the result is a few cached steps back to the last
-    # reliable checkpoint, so caching it is enough.
-    result = result.persist()
-    result.count()
-    return result
 
 
 def site_models(fit: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
@@ -447,9 +342,6 @@ def residual_sigma(fit: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFr
     return fit.where(F.col("status") == STATUS_OK).select(*keys, "n", "sigma", "mean_residual")
 
 
-COEFFICIENT_TERMS_SQL = ", ".join(f"'{t}'" for t in TERM_NAMES)
-
-
 def _training_sql() -> str:
     from limnocast.operators.observations import LABEL_SERIES_SQL
     from limnocast.operators.weather import DAILY_WEATHER_FEATURES_SQL

@@ -59,7 +59,7 @@ def clean_targets(targets: DataFrame) -> DataFrame:
             "depth_m",
             "variable",
             single_value(F.col("lo"), F.col("hi")).alias("observation"),
-            (F.col("lo") != F.col("hi")).alias("conflict"),
+            F.coalesce(F.col("lo") != F.col("hi"), F.lit(False)).alias("conflict"),
             "rows",
         )
     )
@@ -91,7 +91,7 @@ def daily_values(
             F.col("day").alias("datetime"),
             "variable",
             single_value(F.col("lo"), F.col("hi")).alias("value"),
-            (F.col("lo") != F.col("hi")).alias("conflict"),
+            F.coalesce(F.col("lo") != F.col("hi"), F.lit(False)).alias("conflict"),
         )
     )
 
@@ -242,7 +242,7 @@ WITH r AS (
 SELECT project_id, site_id, CAST(datetime AS DATE) AS datetime, min(duration) AS duration,
        depth_m, variable,
        CASE WHEN min(obs) = max(obs) THEN min(obs) END AS observation,
-       min(obs) <> max(obs) AS conflict, count(*) AS rows
+       coalesce(min(obs) <> max(obs), false) AS conflict, count(*) AS rows
 FROM r GROUP BY project_id, site_id, CAST(datetime AS DATE), variable, depth_m
 """
 

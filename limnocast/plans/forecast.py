@@ -39,6 +39,7 @@ from limnocast.operators.model import (
 from limnocast.operators.observations import label_series
 from limnocast.operators.series import restrict_to_sites
 from limnocast.operators.weather import daily_weather_features, member_weather_features
+from limnocast.session import checkpointed
 from limnocast.sources.sinks import list_partition_values, write_partitioned, write_single_csv
 
 ORIGIN_KEYS = ("site_id", "reference_datetime")
@@ -153,7 +154,7 @@ def dated_fit(inputs: Inputs, origins: DataFrame, first: dt.date, last: dt.date,
 
 def daily_members(inputs: Inputs, first: dt.date, last: dt.date, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Member predictions of the daily job for every origin in ``[first, last]`` with an issue."""
-    origins = available_origins(inputs.forecast, first, last, cfg).checkpoint(eager=True)
+    origins = checkpointed(available_origins(inputs.forecast, first, last, cfg))
     fit = dated_fit(inputs, origins, first, last, cfg)
     return member_rows(inputs, fit, origins, ORIGIN_KEYS, cfg)
 
@@ -171,8 +172,11 @@ def replay_daily_forecasts(
     return format_submission(prob, cfg.model_id, cfg.project_id).select(*SUBMISSION_COLUMNS)
 
 
-def daily_forecast(inputs: Inputs, forecast_date: dt.date, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The submission table of one forecast date: 30 daily probabilities per ``ok`` site."""
+def daily_forecast(
+    inputs: Inputs, forecast_date: dt.date | None = None, cfg: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The submission table of one forecast date (default: today): 30 daily probabilities per ``ok`` site."""
+    forecast_date = forecast_date or dt.date.today()
     return replay_daily_forecasts(inputs, forecast_date, forecast_date, cfg)
 
 
@@ -185,7 +189,7 @@ def publish_submission(sub: DataFrame, out_dir: str, forecast_date: dt.date, cfg
 
     Re-running for the same date replaces the file.
     """
-    sub = sub.checkpoint(eager=True)
+    sub = checkpointed(sub)
     bad = [(r["rule"], r["violations"]) for r in validate_submission(sub).collect() if r["violations"]]
     if bad:
         raise SubmissionRejected(f"submission violates {bad}")
@@ -207,7 +211,7 @@ def publish_replay(
     if not todo:
         return []
     sub = replay_daily_forecasts(inputs, min(todo), max(todo), cfg).where(F.col("reference_datetime").isin(todo))
-    sub = sub.checkpoint(eager=True)
+    sub = checkpointed(sub)
     bad = [(r["rule"], r["violations"]) for r in validate_submission(sub).collect() if r["violations"]]
     if bad:
         raise SubmissionRejected(f"backfill violates {bad}")

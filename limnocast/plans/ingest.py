@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from limnocast.functions.columns import nan_to_null
 from limnocast.operators.observations import clean_targets
 from limnocast.operators.weather import clean_weather_forecast, clean_weather_history
-from limnocast.session import checkpoint_dir
+from limnocast.session import checkpointed
 from limnocast.sources.sinks import upsert_partitions, write_partitioned
 from limnocast.sources.tables import conform, read_observations_csv
 
@@ -25,8 +25,7 @@ def load_targets(spark: SparkSession, csv_path: str, table_path: str, quarantine
     with disagreeing values also go to the quarantine table.  Returns the
     clean rows.
     """
-    checkpoint_dir(spark)
-    clean = clean_targets(read_observations_csv(spark, csv_path)).checkpoint(eager=True)
+    clean = checkpointed(clean_targets(read_observations_csv(spark, csv_path)))
     write_partitioned(clean, table_path, ["variable"], replace_all=True)
     clean.where(F.col("conflict")).write.mode("overwrite").parquet(quarantine_path)
     return clean

@@ -26,6 +26,7 @@ from limnocast.plans.forecast import (
     member_rows,
     origin_training,
 )
+from limnocast.session import checkpointed
 from limnocast.sources.sinks import list_partition_values, write_partitioned
 
 
@@ -76,7 +77,7 @@ def store_reforecast(inputs: Inputs, path: str, cfg: ForecastConfig = DEFAULT_CO
     if not missing:
         return []
     members, _ = reforecast_members(inputs, cfg, only=missing)
-    rows = reforecast_rows(members).checkpoint(eager=True)
+    rows = checkpointed(reforecast_rows(members))
     written = sorted(r[0] for r in rows.select("reference_datetime").distinct().collect())
     write_partitioned(rows, path, ["reference_datetime"], spread_by=["site_id", "datetime"])
     return written
@@ -84,10 +85,9 @@ def store_reforecast(inputs: Inputs, path: str, cfg: ForecastConfig = DEFAULT_CO
 
 def rolling_refit_reforecast(inputs: Inputs, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Weekly reforecast refitting every site at every origin on the days before it."""
-    origins = (
-        available_origins(inputs.forecast, cfg.origin_start, cfg.origin_end, cfg)
-        .join(weekly_origins(inputs, cfg).select("reference_datetime"), "reference_datetime", "left_semi")
-        .checkpoint(eager=True)
+    weekly = weekly_origins(inputs, cfg).select("reference_datetime")
+    origins = checkpointed(
+        available_origins(inputs.forecast, cfg.origin_start, cfg.origin_end, cfg).join(weekly, "reference_datetime", "left_semi")
     )
     training = origin_training(inputs, origins, None, cfg.origin_end, cfg)
     fit = fit_logistic(training, ORIGIN_KEYS, max_steps=cfg.max_newton_steps, tol=cfg.newton_tolerance)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from limnocast.session import checkpointed
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -126,5 +128,5 @@ def upsert_partitions(
         merged = merge(existing.select(*new_rows.columns), new_rows)
     else:
         merged = merge(None, new_rows)
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     write_partitioned(merged, path, partition_by)

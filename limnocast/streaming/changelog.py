@@ -103,6 +103,6 @@ def current_view(spark: SparkSession, paths: StreamPaths, keys: Sequence[str], v
 
     if not path_exists(spark, paths.changelog):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(paths.changelog)
+    log = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(paths.changelog)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])

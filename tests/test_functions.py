@@ -214,15 +214,22 @@ def test_series_operators(spark):
     assert series.complete_cases(rows.withColumn("x", F.lit(None).cast("double")), ["x"]).count() == 0
 
 
-def test_fit_paths_agree(spark, monkeypatch):
-    """The distributed coefficient path, used for very many groups, gives the same fit."""
-    rows = [("a", 0.0, y) for y in (1.0, 0.0, 0.0, 0.0)] + [("a", 1.0, y) for y in (1.0, 1.0, 1.0, 0.0)]
-    rows += [("b", 0.0, 1.0), ("b", 1.0, 1.0), ("c", 1.0, 1.0), ("c", 1.0, 0.0)]
+def test_fit_with_rare_events_and_extreme_values(spark):
+    """The values are made up for the test."""
+    rows = [("a", x, y) for x, y in RARE_EVENTS]
     df = spark.createDataFrame(rows, "site_id string, x double, label double")
-    small = {r.site_id: r for r in model.fit_logistic(df, ["site_id"], "label", ["x"]).collect()}
-    monkeypatch.setattr(model, "DRIVER_GROUP_LIMIT", 0)
-    large = {r.site_id: r for r in model.fit_logistic(df, ["site_id"], "label", ["x"]).collect()}
-    assert {k: r.status for k, r in small.items()} == {k: r.status for k, r in large.items()}
-    assert large["a"].beta == pytest.approx(small["a"].beta, abs=1e-9)
-    assert large["a"].se == pytest.approx(small["a"].se, abs=1e-9)
-    assert large["a"].sigma == pytest.approx(small["a"].sigma, abs=1e-12)
+    fit = model.fit_logistic(df, ["site_id"], "label", ["x"]).collect()[0]
+    assert fit.status == "ok"
+    b0, b1 = fit.beta
+    residuals = [y - 1 / (1 + math.exp(-(b0 + b1 * x))) for x, y in RARE_EVENTS]
+    assert abs(sum(residuals)) < 1e-5
+    assert abs(sum(r * x for r, (x, _) in zip(residuals, RARE_EVENTS))) < 1e-4
+
+
+RARE_EVENTS = [(0.1 * i, 0.0) for i in range(150)] + [(1.0, 1.0), (3.0, 1.0), (14.0, 1.0), (40.0, 1.0), (60.0, 1.0), (90.0, 0.0), (400.0, 1.0)]
+
+
+def test_checkpoint_folder_is_set_when_needed(spark):
+    from limnocast.session import checkpointed
+
+    assert checkpointed(spark.range(3)).count() == 3
