@@ -30,7 +30,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 ESTIMATE_SLACK = 6
 #: With how many centres a document is compared in each round.
 CENTRES = (1, 6)
-BLOCK_DOCS = 256
+BLOCK_DOCS = 1024
 
 _EMPTY = np.uint64(2**64 - 1)
 #: For each bucket, the order in which an empty one looks at the others for a value.
@@ -189,22 +189,28 @@ def _alike_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> Data
         doc, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
         shingles = group["brief"].chunk(0)
         size = np.diff(shingles.offsets.to_numpy())
-        row = np.repeat(np.arange(len(doc)), size)
-        _, column = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
-        order, both = np.argsort(column, kind="stable"), np.zeros((len(doc), len(doc)), dtype=np.float32)
+        _, column, times = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Only shingles of several documents count, in order of their first column.
+        row, column = np.repeat(np.arange(len(doc)), size)[times[column] > 1], (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+        order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
-        for at in range(0, int(column[-1]) + 1, 1 << 14):
-            part = slice(*np.searchsorted(column, (at, at + (1 << 14))))
-            has = np.zeros((len(doc), min(1 << 14, int(column[-1]) + 1 - at)), dtype=np.float32)
+        # One end of a pair across components is outside the largest one.
+        _, of, members = np.unique(component, return_inverse=True, return_counts=True)
+        outside = np.flatnonzero(of != members.argmax())
+        both, width = np.zeros((len(outside), len(doc)), dtype=np.float32), 1 << 12
+        for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            part = slice(*np.searchsorted(column, (at, at + width)))
+            has = np.zeros((len(doc), width), dtype=np.float32)
             has[row[part], column[part] - at] = 1
-            both += has @ has.T
-        fits = 100 * (both + 1) >= percent * (size[:, None] + size - both - 1)
-        fits &= (component[:, None] < component) & ((block[:, None] != block) | (block.min() == block.max()))
+            both += has[outside] @ has.T
+        fits = 100 * (both + 1) >= percent * (size[outside, None] + size - both - 1)
+        fits &= (component[outside, None] != component) & ((block[outside, None] != block) | (block.min() == block.max()))
         a, b = np.nonzero(fits)
-        return pa.table({"a": doc[a], "b": doc[b]})
+        a, b = doc[outside[a]], doc[b]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     brief = sets.select("doc_id", F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")).alias("brief"))
-    weight = F.ceil(F.greatest(F.sum("n") / (BLOCK_DOCS * 2000), F.count("*") / BLOCK_DOCS)).cast("int")
+    weight = F.ceil(F.greatest(F.sum("n") / (BLOCK_DOCS * 500), F.count("*") / BLOCK_DOCS)).cast("int")
     blocks = members.groupBy("band").agg(weight.alias("blocks"))
     placed = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     # Blocks i and j meet in task (i, j); a bucket of one block is task (0, 0).
