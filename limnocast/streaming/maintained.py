@@ -182,13 +182,18 @@ def running_scores(
             single_value(F.col("lo"), F.col("hi")).alias("observation"),
         )
         scored = scoring.scored_forecasts(archive.merge_forecast_summaries(forecasts), observed, project_id)
-        return scoring.score_by_date(scoring.crps_scores(scored), variable, start, end)
+        scores = scoring.score_by_date(scoring.crps_scores(scored), variable, start, end)
+        keys = ["model_id", "site_id", "datetime"]
+        removed = forecasts.select(*keys, F.lit(None).cast("double").alias("mean_crps"), F.lit(None).cast("bigint").alias("n"))
+        best = F.max(F.struct("n", "mean_crps")).alias("best")
+        return scores.select(*keys, "mean_crps", "n").unionByName(removed).groupBy(*keys).agg(best).select(*keys, "best.mean_crps", "best.n")
 
     run_until_caught_up(state, paths, rescore)
-    return current_view(
+    view = current_view(
         spark,
         paths,
         ["model_id", "site_id", "datetime"],
         ["mean_crps", "n"],
         "model_id string, site_id string, datetime date, mean_crps double, n bigint",
     )
+    return view.where("n is not null")

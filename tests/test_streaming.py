@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from limnocast import jobs, streaming_jobs
+from limnocast.config import DEFAULT_PROJECT, LABEL_VARIABLE
 from limnocast.operators import archive, observations
 from limnocast.streaming import maintained
+from limnocast.sources.tables import ddl, read_table
 from limnocast.streaming.changelog import StreamPaths
 
 
@@ -73,3 +77,36 @@ def test_stream_reads_directory_tables(spark, scratch):
     got = streaming_jobs.stream_summary_upsert(spark, scratch)
     want = archive.merge_forecast_summaries(src)
     assert got.count() == want.count() > 0
+
+
+def test_score_vanishes_when_its_forecast_becomes_ambiguous(spark, scratch):
+    """A late row that contradicts a model's only forecast of a date removes the stored score."""
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+
+    def deliver(name, rows, number):
+        folder = os.path.join(scratch, f"{name}-{number}")
+        spark.createDataFrame(rows, ddl(name)).coalesce(1).write.parquet(folder)
+        (f,) = [p for p in os.listdir(folder) if p.endswith(".parquet")]
+        shutil.copy(os.path.join(folder, f), os.path.join(incoming, f"p{number}-{name}.parquet"))
+
+    day, origin, published = dt.date(2025, 6, 5), dt.date(2025, 6, 4), dt.datetime(2025, 6, 4, 12)
+
+    def forecast(model, mean):
+        values = dict(
+            project_id=DEFAULT_PROJECT, model_id=model, reference_datetime=origin, datetime=day, site_id="fcre",
+            variable=LABEL_VARIABLE, family="normal", mean=mean, sd=0.1, pub_datetime=published, duration="P1D",
+        )
+        return tuple(values[f.name] for f in read_table(spark, data_dir("odd"), "forecast_summaries").schema)
+
+    observed = read_table(spark, data_dir("odd"), "insitu_targets").where(F.col("variable") == LABEL_VARIABLE).limit(1)
+    moment = F.lit(dt.datetime(2025, 6, 5)).cast(observed.schema["datetime"].dataType)
+    observed = observed.withColumns(
+        {"project_id": F.lit(DEFAULT_PROJECT), "site_id": F.lit("fcre"), "datetime": moment, "observation": F.lit(1.0)}
+    )
+    deliver("insitu_targets", [tuple(r) for r in observed.collect()], 0)
+    deliver("forecast_summaries", [forecast("steady", 0.5), forecast("unsure", 0.5)], 0)
+    paths = StreamPaths.under(os.path.join(scratch, "state"))
+    assert {r.model_id for r in maintained.running_scores(spark, incoming, paths).collect()} == {"steady", "unsure"}
+    deliver("forecast_summaries", [forecast("unsure", 0.9)], 1)
+    assert {r.model_id for r in maintained.running_scores(spark, incoming, paths).collect()} == {"steady"}
