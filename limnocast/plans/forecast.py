@@ -40,9 +40,11 @@ from limnocast.operators.observations import label_series
 from limnocast.operators.series import restrict_to_sites
 from limnocast.operators.weather import daily_weather_features, member_weather_features
 from limnocast.session import checkpointed
-from limnocast.sources.sinks import list_partition_values, write_partitioned, write_single_csv
+from limnocast.sources.sinks import path_exists, write_single_csv
 
 ORIGIN_KEYS = ("site_id", "reference_datetime")
+#: Forecast dates that a backfill fits together before it writes their files.
+BACKFILL_DATES = 30
 
 
 @dataclass(frozen=True)
@@ -152,9 +154,14 @@ def dated_fit(inputs: Inputs, origins: DataFrame, first: dt.date, last: dt.date,
     return fit_logistic(training, ORIGIN_KEYS, max_steps=cfg.max_newton_steps, tol=cfg.newton_tolerance)
 
 
-def daily_members(inputs: Inputs, first: dt.date, last: dt.date, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Member predictions of the daily job for every origin in ``[first, last]`` with an issue."""
-    origins = checkpointed(available_origins(inputs.forecast, first, last, cfg))
+def daily_members(
+    inputs: Inputs, first: dt.date, last: dt.date, cfg: ForecastConfig = DEFAULT_CONFIG, only: list[dt.date] | None = None
+) -> DataFrame:
+    """Member predictions of the daily job for every origin in ``[first, last]`` (or of ``only`` these) with an issue."""
+    origins = available_origins(inputs.forecast, first, last, cfg)
+    if only is not None:
+        origins = origins.where(F.col("reference_datetime").isin(only))
+    origins = checkpointed(origins)
     fit = dated_fit(inputs, origins, first, last, cfg)
     return member_rows(inputs, fit, origins, ORIGIN_KEYS, cfg)
 
@@ -165,10 +172,10 @@ def member_predictions_for(inputs: Inputs, forecast_date: dt.date, cfg: Forecast
 
 
 def replay_daily_forecasts(
-    inputs: Inputs, first: dt.date, last: dt.date, cfg: ForecastConfig = DEFAULT_CONFIG
+    inputs: Inputs, first: dt.date, last: dt.date, cfg: ForecastConfig = DEFAULT_CONFIG, only: list[dt.date] | None = None
 ) -> DataFrame:
-    """Submission rows of the daily forecast for every date in ``[first, last]``."""
-    prob = ensemble_probability(daily_members(inputs, first, last, cfg))
+    """Submission rows of the daily forecast for every date in ``[first, last]``, or for ``only`` these."""
+    prob = ensemble_probability(daily_members(inputs, first, last, cfg, only))
     return format_submission(prob, cfg.model_id, cfg.project_id).select(*SUBMISSION_COLUMNS)
 
 
@@ -184,6 +191,10 @@ class SubmissionRejected(ValueError):
     """The submission broke a rule and was not written."""
 
 
+def submission_name(forecast_date: dt.date, cfg: ForecastConfig) -> str:
+    return f"{cfg.theme}-{forecast_date.isoformat()}-{cfg.model_id}.csv"
+
+
 def publish_submission(sub: DataFrame, out_dir: str, forecast_date: dt.date, cfg: ForecastConfig = DEFAULT_CONFIG) -> str:
     """Validate and write ``<theme>-<date>-<model_id>.csv``; nothing is written on a violation.
 
@@ -193,30 +204,28 @@ def publish_submission(sub: DataFrame, out_dir: str, forecast_date: dt.date, cfg
     bad = [(r["rule"], r["violations"]) for r in validate_submission(sub).collect() if r["violations"]]
     if bad:
         raise SubmissionRejected(f"submission violates {bad}")
-    name = f"{cfg.theme}-{forecast_date.isoformat()}-{cfg.model_id}.csv"
-    return write_single_csv(sub.orderBy("site_id", "datetime"), out_dir, name)
+    return write_single_csv(sub.orderBy("site_id", "datetime"), out_dir, submission_name(forecast_date, cfg))
 
 
 def publish_replay(
     inputs: Inputs, first: dt.date, last: dt.date, out_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG
 ) -> list[dt.date]:
-    """Backfill submission files, one folder per forecast date, skipping dates already written.
+    """Backfill submission files, one per forecast date, skipping dates already written.
 
-    Returns the dates written by this run.  A stopped run restarts where it
-    left off: a date folder only exists once its write has committed.
+    Only dates with a weather issue and no file yet are fitted, ``BACKFILL_DATES`` at a
+    time.  Returns the dates written by this run.  A file appears when it is complete, so
+    a stopped run restarts where it left off.
     """
-    done = {dt.date.fromisoformat(v) for v in list_partition_values(inputs.spark, out_dir, "reference_datetime")}
-    todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    todo = [d for d in todo if d not in done]
-    if not todo:
-        return []
-    sub = replay_daily_forecasts(inputs, min(todo), max(todo), cfg).where(F.col("reference_datetime").isin(todo))
-    sub = checkpointed(sub)
-    bad = [(r["rule"], r["violations"]) for r in validate_submission(sub).collect() if r["violations"]]
-    if bad:
-        raise SubmissionRejected(f"backfill violates {bad}")
-    written = sorted(r[0] for r in sub.select("reference_datetime").distinct().collect())
-    write_partitioned(sub, out_dir, ["reference_datetime"], fmt="csv")
+    issued = available_origins(inputs.forecast, first, last, cfg).select("reference_datetime").distinct().collect()
+    folder = out_dir.rstrip("/")
+    todo = sorted(d for (d,) in issued if not path_exists(inputs.spark, f"{folder}/{submission_name(d, cfg)}"))
+    written = []
+    for at in range(0, len(todo), BACKFILL_DATES):
+        group = todo[at : at + BACKFILL_DATES]
+        sub = checkpointed(replay_daily_forecasts(inputs, group[0], group[-1], cfg, group))
+        for (day,) in sorted(sub.select("reference_datetime").distinct().collect()):
+            publish_submission(sub.where(F.col("reference_datetime") == F.lit(day)), out_dir, day, cfg)
+            written.append(day)
     return written
 
 

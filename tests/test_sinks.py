@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from limnocast import jobs
 from limnocast.operators import archive, weather
+from limnocast.operators.ensemble import SUBMISSION_COLUMNS
 from limnocast.plans import forecast as fc
 from limnocast.plans import ingest
 from limnocast.plans import reforecast as refc
@@ -62,8 +63,23 @@ def test_replay_matches_daily_and_restarts(spark, scratch):
     out = os.path.join(scratch, "backfill")
     assert fc.publish_replay(inputs, dt.date(2025, 6, 1), dt.date(2025, 6, 7), out) == [day]
     assert fc.publish_replay(inputs, dt.date(2025, 6, 1), dt.date(2025, 6, 7), out) == []
-    files = os.listdir(os.path.join(out, "reference_datetime=2025-06-04"))
-    assert any(f.endswith(".csv") for f in files)
+    assert [f for f in os.listdir(out) if f.endswith(".csv")] == ["biological-2025-06-04-LogReg_Bloom.csv"]
+
+
+def test_stopped_backfill_computes_only_missing_dates(spark, scratch, monkeypatch):
+    inputs = jobs._inputs(spark, data_dir("sf0.1"))
+    issued = inputs.forecast.select(F.date_add("reference_datetime", 1)).distinct().collect()
+    first, second, third = sorted(d for (d,) in issued)[:3]
+    assert fc.publish_replay(inputs, second, second, scratch) == [second]
+    fitted = []
+    replay = fc.replay_daily_forecasts
+    monkeypatch.setattr(fc, "replay_daily_forecasts", lambda *args: fitted.extend(args[-1]) or replay(*args))
+    assert fc.publish_replay(inputs, first, third, scratch) == [first, third] == fitted
+    files = sorted(f for f in os.listdir(scratch) if f.endswith(".csv"))
+    assert files == [f"biological-{d}-LogReg_Bloom.csv" for d in (first, second, third)]
+    for name in files:
+        back = spark.read.csv(os.path.join(scratch, name), header=True)
+        assert back.columns == list(SUBMISSION_COLUMNS) and back.count() > 0
 
 
 def test_reforecast_archive_restart(spark, scratch):
