@@ -29,6 +29,9 @@ from limnocast.plans.forecast import (
 from limnocast.session import checkpointed
 from limnocast.sources.sinks import list_partition_values, write_partitioned
 
+#: Origins that one write of the member archive holds.
+STORED_ORIGINS = 8
+
 
 def cutoff_fit(inputs: Inputs, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """One fit per site on all labelled days before the cutoff."""
@@ -67,8 +70,9 @@ def reforecast(inputs: Inputs, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFram
 def store_reforecast(inputs: Inputs, path: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> list[dt.date]:
     """Write the member archive partitioned by origin, computing only origins not yet stored.
 
-    A stopped run restarts from the committed origin folders; the same seed
-    rewrites identical rows.  Returns the origins written by this run.
+    Sites are fitted once, and ``STORED_ORIGINS`` origins are written at a time.  A
+    stopped run restarts from the committed origin folders; the same seed rewrites
+    identical rows.  Returns the origins written by this run.
     """
     spark = inputs.spark
     stored = {dt.date.fromisoformat(v) for v in list_partition_values(spark, path, "reference_datetime")}
@@ -76,11 +80,13 @@ def store_reforecast(inputs: Inputs, path: str, cfg: ForecastConfig = DEFAULT_CO
     missing = [d for d in calendar if d not in stored]
     if not missing:
         return []
-    members, _ = reforecast_members(inputs, cfg, only=missing)
-    rows = checkpointed(reforecast_rows(members))
-    written = sorted(r[0] for r in rows.select("reference_datetime").distinct().collect())
-    write_partitioned(rows, path, ["reference_datetime"], spread_by=["site_id", "datetime"])
-    return written
+    fit = cutoff_fit(inputs, cfg)
+    for at in range(0, len(missing), STORED_ORIGINS):
+        origins = weekly_origins(inputs, cfg, missing[at : at + STORED_ORIGINS])
+        rows = reforecast_rows(member_rows(inputs, fit, origins, ("site_id",), cfg))
+        write_partitioned(rows, path, ["reference_datetime"], spread_by=["site_id", "datetime"])
+    now = {dt.date.fromisoformat(v) for v in list_partition_values(spark, path, "reference_datetime")}
+    return sorted(now - stored)
 
 
 def rolling_refit_reforecast(inputs: Inputs, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
