@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = stars.unionAll(stars.select("low", "node"))
         lowest = both.groupBy("node").agg(F.least(F.min("low"), F.first("node")).alias("root"))
         above = both.join(lowest, "node").where("low > node").select(F.col("low").alias("node"), F.col("root").alias("low"))
-        above = above.where("node <> low").distinct()
+        above = above.where("node <> low")
         lowest = above.groupBy("node").agg(F.min("low").alias("root"))
         below = above.join(lowest, "node")
         stars = checkpointed(
