@@ -97,13 +97,20 @@ def score_by_horizon(
 
 
 def model_leaderboard(scores: DataFrame) -> DataFrame:
-    """Models ranked per variable by mean CRPS; equal means share a rank."""
+    """Models ranked per variable by mean CRPS; equal means share a rank.
+
+    Sites and origins are counted over one row per forecast run, since two distinct
+    counts make Spark copy each row they read.
+    """
     rows = scores.where(F.col("crps").isNotNull() & (F.col("horizon") >= 0))
-    board = rows.groupBy("variable", "model_id").agg(
-        F.count(F.lit(1)).alias("n"),
+    runs = rows.groupBy("variable", "model_id", "site_id", "reference_datetime").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("crps").alias("crps")
+    )
+    board = runs.groupBy("variable", "model_id").agg(
+        F.sum("n").alias("n"),
         F.count_distinct("site_id").alias("sites"),
         F.count_distinct("reference_datetime").alias("origins"),
-        F.avg("crps").alias("mean_crps"),
+        (F.sum("crps") / F.sum("n")).alias("mean_crps"),
     )
     return board.withColumn("rank", F.rank().over(Window.partitionBy("variable").orderBy("mean_crps")).cast("int"))
 
