@@ -58,7 +58,7 @@ class ForecastConfig:
     seed: str = "42"
     max_newton_steps: int = 25
     newton_tolerance: float = 1e-7
-    model_id: str = "LogReg_Bloom"
+    model_id: str = "limnocast_logistic"
     project_id: str = DEFAULT_PROJECT
     theme: str = "biological"
     daily_training_start: dt.date = dt.date(2022, 7, 6)

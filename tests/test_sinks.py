@@ -30,7 +30,7 @@ def test_submission_file_round_trip(spark, scratch):
     day = dt.date(2025, 6, 4)
     sub = fc.daily_forecast(inputs, day)
     path = fc.publish_submission(sub, scratch, day)
-    assert os.path.basename(path) == "biological-2025-06-04-LogReg_Bloom.csv"
+    assert os.path.basename(path) == "biological-2025-06-04-limnocast_logistic.csv"
     back = spark.read.csv(path, header=True, nullValue="NA", inferSchema=True)
     assert back.columns == list(sub.columns)
     assert back.count() == sub.count()
@@ -63,7 +63,7 @@ def test_replay_matches_daily_and_restarts(spark, scratch):
     out = os.path.join(scratch, "backfill")
     assert fc.publish_replay(inputs, dt.date(2025, 6, 1), dt.date(2025, 6, 7), out) == [day]
     assert fc.publish_replay(inputs, dt.date(2025, 6, 1), dt.date(2025, 6, 7), out) == []
-    assert [f for f in os.listdir(out) if f.endswith(".csv")] == ["biological-2025-06-04-LogReg_Bloom.csv"]
+    assert [f for f in os.listdir(out) if f.endswith(".csv")] == ["biological-2025-06-04-limnocast_logistic.csv"]
 
 
 def test_stopped_backfill_computes_only_missing_dates(spark, scratch, monkeypatch):
@@ -76,7 +76,7 @@ def test_stopped_backfill_computes_only_missing_dates(spark, scratch, monkeypatc
     monkeypatch.setattr(fc, "replay_daily_forecasts", lambda *args: fitted.extend(args[-1]) or replay(*args))
     assert fc.publish_replay(inputs, first, third, scratch) == [first, third] == fitted
     files = sorted(f for f in os.listdir(scratch) if f.endswith(".csv"))
-    assert files == [f"biological-{d}-LogReg_Bloom.csv" for d in (first, second, third)]
+    assert files == [f"biological-{d}-limnocast_logistic.csv" for d in (first, second, third)]
     for name in files:
         back = spark.read.csv(os.path.join(scratch, name), header=True)
         assert back.columns == list(SUBMISSION_COLUMNS) and back.count() > 0
