@@ -168,8 +168,8 @@ def weather_member_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_grid_drivers(spark: SparkSession, root: str) -> DataFrame:
-    feats = weather.member_weather_features(_t(spark, root, "weather_forecast"), CFG.high_rad_threshold)
     origins = _origins(spark).select("reference_datetime", "issue")
+    feats = forecast.issue_features(_t(spark, root, "weather_forecast"), origins, CFG)
     grid = ensemble.forecast_grid(feats, origins, CFG.horizon, CFG.n_members, CFG.n_weather_members)
     return grid.select(
         "reference_datetime", "site_id", "datetime", "member", "weather_member", "cumul_wind", "longwave", "high_rad"

@@ -22,6 +22,8 @@ from limnocast.operators.series import future_only, unpivot_parameters
 # Tables with at most this many rows are broadcast to the member rows; larger
 # ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
+#: Decimal digits of published probabilities.
+PREDICTION_DIGITS = 9
 
 
 def bounded_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -157,7 +159,11 @@ SUBMISSION_COLUMNS = (
 
 
 def format_submission(prob: DataFrame, model_id: str, project_id: str, depths=SITE_DEPTHS) -> DataFrame:
-    """Future valid dates of an ensemble probability table in the submission layout."""
+    """Future valid dates of an ensemble probability table in the submission layout.
+
+    Sums over members differ in their last bits with the partitioning; predictions are
+    rounded well above that, so that reruns publish equal rows.
+    """
     long = unpivot_parameters(
         future_only(prob).select("site_id", "reference_datetime", "datetime", "prob"),
         ["site_id", "reference_datetime", "datetime"],
@@ -172,7 +178,7 @@ def format_submission(prob: DataFrame, model_id: str, project_id: str, depths=SI
         lookup("site_id", depths, "double").alias("depth_m"),
         "parameter",
         F.lit(LABEL_VARIABLE).alias("variable"),
-        "prediction",
+        F.round("prediction", PREDICTION_DIGITS).alias("prediction"),
         F.lit(model_id).alias("model_id"),
         F.lit(project_id).alias("project_id"),
     )

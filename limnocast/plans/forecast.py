@@ -124,6 +124,17 @@ def origin_training(
     )
 
 
+def issue_features(forecast: DataFrame, origins: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Daily member features of the issues that ``origins`` use, and of no others.
+
+    The issue dates are taken from the origin calendar (one per origin, bounded
+    by the date range), so the weather scan gets a literal ``IN`` filter that
+    Parquet can use to skip row groups.
+    """
+    issues = [r[0] for r in origins.select("issue").distinct().collect()]
+    return member_weather_features(forecast.where(F.col("reference_datetime").isin(issues)), cfg.high_rad_threshold)
+
+
 def member_rows(
     inputs: Inputs,
     fit: DataFrame,
@@ -132,16 +143,8 @@ def member_rows(
     cfg: ForecastConfig,
     keep_drivers: bool = False,
 ) -> DataFrame:
-    """Member predictions for the given origins from their fits.
-
-    The issue dates are taken from the origin calendar (one per origin, bounded
-    by the date range), so the weather scan gets a literal ``IN`` filter that
-    Parquet can use to skip row groups.
-    """
-    issues = [r[0] for r in origins.select("issue").distinct().collect()]
-    weather = member_weather_features(
-        inputs.forecast.where(F.col("reference_datetime").isin(issues)), cfg.high_rad_threshold
-    )
+    """Member predictions for the given origins from their fits."""
+    weather = issue_features(inputs.forecast, origins, cfg)
     grid = forecast_grid(weather, origins, cfg.horizon, cfg.n_members, cfg.n_weather_members)
     n_ok = fit.where(F.col("status") == STATUS_OK).count()
     draws = coefficient_draws(fit, draw_keys, cfg.n_members, cfg.seed, cfg.coefficient_digits)

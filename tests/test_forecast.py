@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from limnocast import jobs
+from limnocast.config import DEFAULT_CONFIG
 from limnocast.operators import calendar, observations
+from limnocast.operators.ensemble import forecast_grid
+from limnocast.operators.weather import member_weather_features
 from limnocast.plans import forecast as fc
 from limnocast.plans import reforecast as refc
+from limnocast.sources.tables import read_weather_forecast
 
 ROOT = "sf0.01"
 
@@ -60,7 +64,22 @@ def test_daily_forecast_shape_and_determinism(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     got = {(r.site_id, r.datetime): r.prediction for r in b}
     for r in rows:
-        assert got[(r.site_id, r.datetime)] == pytest.approx(r.prediction, abs=1e-12)
+        assert got[(r.site_id, r.datetime)] == r.prediction
+
+
+def test_grid_reads_only_the_issues_of_its_origins(spark):
+    """Over several issues: the same drivers as from all issues, one origin per issue."""
+    root = data_dir("sf0.1")
+    grid = jobs.forecast_grid_drivers(spark, root)
+    every = member_weather_features(read_weather_forecast(spark, root), DEFAULT_CONFIG.high_rad_threshold)
+    origins = jobs.origin_calendar(spark, root).select("reference_datetime", "issue").distinct()
+    row = "xxhash64(reference_datetime, site_id, datetime, member, weather_member, high_rad)"
+    digest = [F.count("*"), F.count_distinct("reference_datetime"), F.expr(f"bit_xor({row})")]
+    cfg = DEFAULT_CONFIG
+    unpruned = forecast_grid(every, origins, cfg.horizon, cfg.n_members, cfg.n_weather_members)
+    got = grid.agg(*digest).first()
+    assert got == unpruned.agg(*digest).first()
+    assert got[1] > 1
 
 
 def test_member_predictions_rules(spark):
