@@ -3,76 +3,117 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnocast.llm.totals import running_total
 from limnocast.session import checkpointed
 
+#: Groups of more than one in so many parts of a shard are placed one by one, and so are the last, so many per shard.
+PACKED = 64
+
 
 def _pick(values: list, index: Column, kind: str) -> Column:
     """The entry of a short list at a 0-based index column."""
     return F.element_at(F.array(*(F.lit(v).cast(kind) for v in values)), index.cast("int") + 1)
 
 
-def balanced_shards(docs: DataFrame, link: str, shards: int = 40, rounds: int = 4) -> DataFrame:
+def pack(groups: list[tuple], room: list[int]) -> list[tuple]:
+    """Places ``(link, members)`` groups, the largest first, and takes their places off ``room``.
+
+    A group goes whole to the fullest shard that still has room for it.  One that fits
+    nowhere fills the emptiest shards one after the other.  Returns ``(link, start, shard)``:
+    from its member ``start`` on, a group is in ``shard``.
+    """
+    spans = []
+    for link, members in sorted(groups, key=lambda g: (-g[1], g[0])):
+        start = 0
+        while start < members:
+            fitting = [s for s, free in enumerate(room) if free >= members - start]
+            shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+            n = min(members - start, room[shard])
+            spans.append((link, start, shard))
+            room[shard] -= n
+            start += n
+    return spans
+
+
+def _propagated(groups: DataFrame, room: list[int]) -> tuple[list[DataFrame], list[tuple]]:
+    """Lets groups (``link``, ``members``, ``labels``) adopt shards, until few enough are left to ``pack``.
+
+    Returns the adopted shards, as ``link`` and ``shard``, and the groups that are left.
+    Takes the places off ``room``.
+    """
+    homes, turn = [], 0
+    while (left := groups.count()) > PACKED * len(room):
+        free = F.array(*(F.lit(n).cast("long") for n in room))
+        held = F.filter("labels", lambda s: F.element_at(free, s + 1) >= F.col("members"))
+        # Without a neighbour where there is room, a shard is drawn in proportion to its free places.
+        lot = F.floor(F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30) * sum(room))
+        ends = F.array(*(F.lit(n).cast("long") for n in accumulate(room)))
+        aim = F.coalesce(F.get(held, F.lit(0)), F.size(F.filter(ends, lambda e: e <= lot)))
+        aimed = running_total(groups.withColumn("aim", aim), F.col("aim"), F.col("members"), "before", order="link")
+        aimed = checkpointed(aimed.withColumn("fits", F.col("before") + F.col("members") <= F.element_at(free, F.col("aim") + 1)))
+        for row in aimed.where("fits").groupBy("aim").agg(F.sum("members").alias("n")).collect():
+            room[row["aim"]] -= row["n"]
+        homes.append(aimed.where("fits").select("link", F.col("aim").alias("shard")))
+        groups, turn = aimed.where("not fits").select("link", "members", "labels"), turn + 1
+    return homes, [tuple(r) for r in groups.select("link", "members").collect()] if left else []
+
+
+def balanced_shards(docs: DataFrame, link: str, shards: int = 40) -> DataFrame:
     """Deals documents into shards whose row counts differ by one at most.
 
     ``docs`` has a unique ``doc_id`` and the column ``link``; documents with an equal,
     non-NULL link are neighbours of each other.  Returns ``doc_id``, ``shard`` (0 to
     ``shards`` - 1) and ``slot``, which numbers a shard's documents from 0 without gaps.
 
-    Linked documents start in shards drawn by hash.  In each round they want to move to
-    the shard that holds most of their neighbours; a group too large for one shard wants
-    as many shards as it fills.  A shard with less room than there are candidates lets a
-    share of them in, chosen by hash.  At the end, a shard's surplus and all documents
-    without neighbours fill up the free places exactly.  Groups are only counted, never
-    gathered; the driver sees one row per shard and round.
+    Linked documents start with shards drawn by hash as labels, which take up no room.
+    Groups that are large for a shard are placed first.  Then, round by round, the members
+    of each other group adopt the label most common among them whose shard has room for
+    all, or else a shard with free places; a shard takes whole groups while they fit.  This
+    ends when few groups are left, which are placed one by one.  So a group is split only if
+    no shard has room for all of it when its turn comes, and then over as few as possible.
+    Documents without neighbours fill up the free places exactly.  Groups are only counted,
+    never gathered; the driver sees at most some ``PACKED`` groups per shard at a time.
     """
     rows = checkpointed(docs.select("doc_id", F.col(link).alias("link")))
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
-    linked = checkpointed(
-        rows.join(groups, "link").select(
-            "doc_id", "link", "members", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
-        )
+    room = list(quota)
+    label = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+    held = rows.where("link is not null").groupBy("link", label.alias("label")).agg(F.count("*").alias("n"))
+    order = F.sort_array(F.collect_list(F.struct(-F.col("n"), F.xxhash64("link", "label"), "label")))
+    groups = held.groupBy("link").agg(F.sum("n").alias("members"), order["label"].alias("labels")).where("members > 1")
+    groups = checkpointed(groups)
+
+    large = F.col("members") * PACKED > total // shards
+    spans = pack([tuple(r) for r in groups.where(large).select("link", "members").collect()], room)
+    homes, left = _propagated(groups.where(~large), room)
+    spans += pack(left, room)
+
+    kind = rows.schema["link"].dataType.simpleString()
+    parts = {}
+    for of, start, shard in spans:
+        parts.setdefault(of, []).append((start, shard))
+    packed = F.broadcast(
+        docs.sparkSession.createDataFrame(list(parts.items()), f"link {kind}, parts array<struct<start: long, shard: int>>")
     )
-    room_for_all = max(1, total // shards)
-    for turn in range(rounds):
-        held = linked.groupBy("link", "members", "shard").agg(F.count("*").alias("neighbours"))
-        favour = Window.partitionBy("link").orderBy(F.desc("neighbours"), F.xxhash64("link", "shard"))
-        aims = (
-            held.withColumn("place", F.row_number().over(favour))
-            .where(F.col("place") <= F.ceil(F.col("members") / room_for_all))
-            .groupBy("link")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "shard")))["shard"].alias("aims"))
-        )
-        # A large group's documents fill its first shard before they spread to the next.
-        which = F.floor(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) * F.col("members") / room_for_all)
-        aim = F.element_at("aims", (F.least(which, F.size("aims") - 1) + 1).cast("int"))
-        wishes = checkpointed(linked.join(aims, "link").select("doc_id", "link", "members", "shard", aim.alias("aim")))
-        load, wanted = [0] * shards, [0] * shards
-        for row in wishes.groupBy("shard", "aim").count().collect():
-            load[row["shard"]] += row["count"]
-            if row["aim"] != row["shard"]:
-                wanted[row["aim"]] += row["count"]
-        if not any(wanted):
-            break
-        share = [min(1.0, max(0, quota[s] - load[s]) / wanted[s]) if wanted[s] else 1.0 for s in range(shards)]
-        lot = F.pmod(F.xxhash64("doc_id", F.lit(-1 - turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        moved = F.when(lot < _pick(share, F.col("aim"), "double"), F.col("aim")).otherwise(F.col("shard"))
-        linked = wishes.select("doc_id", "link", "members", moved.alias("shard"))
-
-    numbered = checkpointed(running_total(linked.select("doc_id", "shard"), F.col("shard"), F.lit(1), "slot"))
-    fits = F.col("slot") < _pick(quota, F.col("shard"), "long")
-    settled = numbered.where(fits)
-    taken = [0] * shards
-    for row in settled.groupBy("shard").count().collect():
-        taken[row["shard"]] = row["count"]
-    starts = [0, *accumulate(q - t for q, t in zip(quota, taken, strict=True))][:shards]
+    there = rows.join(packed, "link")
+    whole = there.where(F.size("parts") == 1).select("doc_id", F.col("parts")[0]["shard"].alias("shard"))
+    split = running_total(there.where(F.size("parts") > 1), F.col("link"), F.lit(1), "member")
+    part = F.element_at(F.filter("parts", lambda p: p["start"] <= F.col("member")), -1)
+    linked = whole.unionAll(split.select("doc_id", part["shard"].alias("shard")))
+    if homes:
+        others = rows.join(packed, "link", "left_anti")
+        linked = linked.unionAll(others.join(reduce(DataFrame.unionAll, homes), "link").select("doc_id", "shard"))
+
+    settled = checkpointed(running_total(linked, F.col("shard"), F.lit(1), "slot"))
+    taken = [q - free for q, free in zip(quota, room, strict=True)]
+    starts = [0, *accumulate(room)][:shards]
     others = running_total(rows.select("doc_id").join(settled, "doc_id", "left_anti"), F.lit(0), F.lit(1), "place")
     # The last shard whose free places start at or before this document's number.
     shard = F.size(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("place"))) - 1

@@ -141,10 +141,18 @@ def test_shards_are_even_and_hold_groups(spark):
     assert {len(s) for s in shards.values()} == {29}
     where = {r.doc_id: r.shard for r in found}
     together = sum(len({where[90 + 3 * g + k] for k in range(3)}) == 1 for g in range(20))
-    assert together >= 12
+    assert together == 20
     assert sharding.balanced_shards(docs.where("false"), "link").count() == 0
 
 
+def test_shards_unite_pairs_without_spare_room(spark):
+    links = [f"p{i // 2}" for i in range(1200)]
+    found = sharding.balanced_shards(table(spark, links, link=links), "link", shards=3).collect()
+    where = {r.doc_id: r.shard for r in found}
+    assert sorted(where.values()) == [0] * 400 + [1] * 400 + [2] * 400
+    assert all(where[i] == where[i + 1] for i in range(0, 1200, 2))
+
+
 def test_mix_takes_targets_to_the_word(spark):
     rng = random.Random(5)
     texts = [prose(rng, rng.randint(1, 400)) for _ in range(60)] + ["", None]
