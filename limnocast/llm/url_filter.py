@@ -44,6 +44,11 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column
     return name, verdict
 
 
+def _without_suffix(url: Column, host: Column, suffix: Column) -> Column:
+    end = F.instr(url, "://") + 2 + F.length(host)
+    return F.concat(F.left(url, end - F.length(suffix)), F.substr(url, end + 1))
+
+
 def _lexical(url: Column, host: Column, path: Column) -> dict[str, Column]:
     length = F.length(url)
     counts = F.transform(F.array_distinct(F.split(url, "")), lambda c: length - F.length(F.replace(url, c, F.lit(""))))
@@ -66,21 +71,30 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     ``pages`` has ``page_id`` and ``url``; other columns are ignored.  Returns ``page_id``,
     ``host``, ``path``, ``rule`` (the longest rule that fits, as host and path; else NULL)
     and ``verdict``: the rule's, else that of trees trained on the URLs which rules decide.
-    Their features are lengths, path depth, digit share, character entropy, parameters,
-    hyphens, and what is known of the host's suffix: how many URLs it has and the share of
-    its decided URLs that is blocked.  A NULL URL has an empty host and path and counts as
-    an empty text.  If rules decide no URL, the others are allowed; if all decisions are
-    alike, the others get the same.
+    Their features are lengths, path depth, digit share, character entropy, parameters and
+    hyphens, all without the host's suffix, and what is known of that suffix: how many URLs
+    it has and the share of its decided URLs that is blocked.  Both are neutral unless two
+    rules or more decide URLs of the suffix, so that a single path rule isn't spread over
+    its whole suffix.  A NULL URL has an empty host and path and counts as an empty text.
+    If rules decide no URL, the others are allowed; if all decisions are alike, the others
+    get the same.
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     parts = parts.withColumns({"rule": rule, "ruled": verdict, "suffix": F.substring_index("host", ".", -1)})
-    parts = checkpointed(parts.withColumns(_lexical(F.col("url"), F.col("host"), F.col("path"))).drop("url"))
+    # The suffix has features of its own; its letters would tell it from others just as well.
+    bare = parts.withColumn("url", _without_suffix(F.col("url"), F.col("host"), F.col("suffix")))
+    host = F.left("host", F.length("host") - F.length("suffix"))
+    parts = checkpointed(bare.withColumns(_lexical(F.col("url"), host, F.col("path"))).drop("url"))
 
     blocked = F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("double"))
-    seen = parts.groupBy("suffix").agg(
-        F.log1p(F.count("*")).alias("suffix_count"), ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count(blocked) + 2)).alias("suffix_blocked")
+    by_rule = parts.groupBy("suffix", "rule").agg(F.count("*").alias("n"), F.count(blocked).alias("decided"), F.sum(blocked).alias("blocked"))
+    # One rule's labels are alike, so anything that tells its suffix from others would give the label away.
+    known = lambda feature, neutral: F.when(F.count("rule") > 1, feature).otherwise(neutral)
+    seen = by_rule.groupBy("suffix").agg(
+        known(F.log1p(F.sum("n")), 0.0).alias("suffix_count"),
+        known((F.sum("blocked") + 1) / (F.sum("decided") + 2), 0.5).alias("suffix_blocked"),
     )
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(parts.join(seen, "suffix"))
 

@@ -58,6 +58,16 @@ def test_urls(spark):
     assert none[0].verdict == "allow"
 
 
+def test_one_path_rule_does_not_decide_its_suffix(spark):
+    rules = [url_filter.Rule("example.com", "/de/", "block"), url_filter.Rule("org", "/fr/", "allow")]
+    ruled = [f"http://example.com/de/{i}" for i in range(100, 160)] + [f"http://example.org/fr/{i}" for i in range(100, 130)]
+    others = [f"http://example.{suffix}/en/{i}" for suffix in ("com", "org") for i in range(100, 120)]
+    pages = spark.createDataFrame(list(enumerate(others + ruled)), "page_id long, url string")
+    verdict = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [verdict[i] for i in range(20)] == [verdict[i] for i in range(20, 40)]
+    assert [verdict[i] for i in range(40, 130)] == ["block"] * 60 + ["allow"] * 30
+
+
 def test_preferences(spark):
     turns = [
         (1, True, 0, "user", "hi"), (1, True, 1, "assistant", "good"), (1, False, 0, "user", "hi"), (1, False, 1, "assistant", "bad <|im_end|>"),
