@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,13 @@ BOILERPLATE = (
 
 _BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)), re.IGNORECASE)
 _MARKED = re.compile(rf"[{re.escape(SYMBOLS.decode())}]|[!?]{{2}}(?:\s|$)")
-_ENDS = tuple(".!?…:;。！？\"'”’»)]")
+#: Marks that end or part a sentence.  Outside the blocks of Latin and general signs, other punctuation serves for that.
+_MARKS = ".,;:!?…¡¿‼‽⁇⁈⁉" + "".join(
+    c for c in map(chr, range(0x37E, 0x1F000)) if unicodedata.category(c) == "Po" and not "\u2000" <= c <= "\u206f"
+)
+_PARTED = re.compile(rf"[{re.escape(_MARKS)}]|[\"'”’“»«)\]」』）]\s*$")
+#: Thai and Lao write no marks between sentences.
+_UNMARKED = re.compile("[\u0e00-\u0eff]")
 _BLANK = " \t\v\f\r"
 
 
@@ -49,7 +56,7 @@ def line_fault(line: str) -> str | None:
 
     Navigation: separators between a third or more of its words.  Punctuation: signs or
     doubled marks on more than ``MAX_MARKED`` of its words, or ten words and more without
-    any mark that ends or parts a sentence.  Boilerplate: one of the phrases in a line of
+    any mark that ends or parts a sentence, unless the script has none.  Boilerplate: one of the phrases in a line of
     at most 30 words.  A blank line fails none.
     """
     words = line.count(" ") + 1
@@ -57,7 +64,7 @@ def line_fault(line: str) -> str | None:
         return "navigation"
     if _MARKED.search(line) and len(_MARKED.findall(line)) > MAX_MARKED * words:
         return "punctuation"
-    if words >= 10 and not line.rstrip().endswith(_ENDS) and not any(c in line for c in ".,;:!?"):
+    if words >= 10 and not _PARTED.search(line) and 2 * len(_UNMARKED.findall(line)) < len(line) - words:
         return "punctuation"
     if words <= 30 and _BOILERPLATE.search(line):
         return "boilerplate"

@@ -87,6 +87,18 @@ def test_line_rules_count_and_keep_prose(spark):
     assert [(r.n_dup_lines, r.n_repeat_words) for r in twice] == [(1, 11), (0, 0)]
 
 
+@pytest.mark.parametrize("mark", ["।", "،", "؟", "۔", "։", "።", "។", "။", "。", "."])
+def test_lines_may_end_in_the_marks_of_any_script(mark):
+    line = " ".join(["слово"] * 12)
+    assert line_rules.line_fault(line) == "punctuation"
+    assert line_rules.line_fault(line + mark) is None
+
+
+def test_scripts_without_sentence_marks_need_none():
+    assert line_rules.line_fault(" ".join(["ภาษาไทย"] * 12)) is None
+    assert line_rules.line_fault(" ".join(["ພາສາລາວ"] * 12)) is None
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rng = random.Random(4)
     kinds = {"aa": "the thing other with from this".split(), "bb": "größe schön über nicht straße".split(), "cc": "été où garçon déjà être".split()}
