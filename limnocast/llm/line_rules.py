@@ -19,6 +19,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_LOST = 0.5
 #: Share of a line's words that may carry signs or doubled marks.
 MAX_MARKED = 0.3
+#: A line is boilerplate if its phrases make up at least this share of its words.
+MIN_BOILERPLATE = 1 / 3
 
 SYMBOLS = b"#*$%&|<>"
 #: Signs between the entries of menus, breadcrumbs and tag lists.
@@ -39,7 +41,7 @@ BOILERPLATE = (
     "lorem ipsum",
 )
 
-_BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)), re.IGNORECASE)
+_BOILERPLATE = re.compile(rf"\b(?:{'|'.join(map(re.escape, BOILERPLATE))})\b", re.IGNORECASE)
 _MARKED = re.compile(rf"[{re.escape(SYMBOLS.decode())}]|[!?]{{2}}(?:\s|$)")
 #: Marks that end or part a sentence.  Outside the blocks of Latin and general signs, other punctuation serves for that.
 _MARKS = ".,;:!?…¡¿‼‽⁇⁈⁉" + "".join(
@@ -56,17 +58,17 @@ def line_fault(line: str) -> str | None:
 
     Navigation: separators between a third or more of its words.  Punctuation: signs or
     doubled marks on more than ``MAX_MARKED`` of its words, or ten words and more without
-    any mark that ends or parts a sentence, unless the script has none.  Boilerplate: one of the phrases in a line of
-    at most 30 words.  A blank line fails none.
+    any mark that ends or parts a sentence, unless the script has none.  Boilerplate: phrases
+    that make up ``MIN_BOILERPLATE`` of a line of at most 30 words.  A blank line fails none.
     """
     words = line.count(" ") + 1
     if sum(map(line.count, SEPARATORS)) * 3 >= words > 2:
         return "navigation"
-    if _MARKED.search(line) and len(_MARKED.findall(line)) > MAX_MARKED * words:
+    if _MARKED.search(line) and sum(map(bool, map(_MARKED.search, line.split()))) > MAX_MARKED * words:
         return "punctuation"
     if words >= 10 and not _PARTED.search(line) and 2 * len(_UNMARKED.findall(line)) < len(line) - words:
         return "punctuation"
-    if words <= 30 and _BOILERPLATE.search(line):
+    if words <= 30 and sum(p.count(" ") + 1 for p in _BOILERPLATE.findall(line)) >= max(1, MIN_BOILERPLATE * words):
         return "boilerplate"
     return None
 

@@ -94,6 +94,13 @@ def test_lines_may_end_in_the_marks_of_any_script(mark):
     assert line_rules.line_fault(line + mark) is None
 
 
+def test_prose_is_no_boilerplate_and_may_stress_a_word():
+    prose = ["She showed a new design in Paris.", "We print the catalog in May.", "Guests have to sign in at the desk by noon.", "This is a very **bold** claim indeed."]
+    assert [line_rules.line_fault(line) for line in prose] == [None] * 4
+    assert [line_rules.line_fault(line) for line in ("Sign in", "© Example. All rights reserved.")] == ["boilerplate"] * 2
+    assert line_rules.line_fault("**This** is **very** **bold** indeed.") == "punctuation"
+
+
 def test_scripts_without_sentence_marks_need_none():
     assert line_rules.line_fault(" ".join(["ภาษาไทย"] * 12)) is None
     assert line_rules.line_fault(" ".join(["ພາສາລາວ"] * 12)) is None
