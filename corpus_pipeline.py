@@ -17,11 +17,28 @@ from limnocast.llm import bpe, hyperminhash, line_rules, mixture, ppm
 from limnocast.session import checkpoint_dir
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that is unique and not NULL.
+
+    If ids are missing or repeated, all are replaced by hashes of id and text, and the given
+    ones move to ``given_id``; rows that agree in both become one.
+    """
+    if len(set(docs.agg(F.count("*"), F.count("doc_id"), F.count_distinct("doc_id")).first())) == 1:
+        return docs
+    own = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+    return own.dropDuplicates(["doc_id"])
+
+
+def with_given_ids(docs: DataFrame) -> DataFrame:
+    """Undoes the renaming of ``with_own_ids``."""
+    return docs.withColumn("doc_id", F.col("given_id")) if "given_id" in docs.columns else docs
+
+
 def clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the lines that fail a quality rule, and documents that lose too much or fail as a whole."""
-    judged = line_rules.clean_lines(docs).where("kept").select(F.col("doc_id").alias("_id"), "cleaned")
-    replaced = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast(docs.schema["n_chars"].dataType)}
-    return docs.drop("text").join(judged, F.col("doc_id") == F.col("_id")).withColumns(replaced).select(*docs.columns)
+    judged = line_rules.clean_lines(docs, carried=[c for c in docs.columns if c != "text"]).where("kept")
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return judged.select("row.*", F.col("cleaned").alias("text")).withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,13 +50,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group that shares four fifths of its five-word shingles."""
-    kept = hyperminhash.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    own = with_own_ids(docs)
+    kept = hyperminhash.near_duplicates(own).where("kept").select("doc_id")
+    return with_given_ids(own.join(kept, "doc_id", "left_semi")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mixes the sources to their target weights; a row is a document's part of a block."""
-    return mixture.mixed_texts(docs, mixture.mix_sources(docs, block_words=1024))
+    own = with_own_ids(docs)
+    return with_given_ids(mixture.mixed_texts(own, mixture.mix_sources(own, block_words=1024))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from limnocast.llm.words import shingle_hashes, split_words, text_slices
 
@@ -87,11 +88,12 @@ def _repeated_words(hashes: np.ndarray) -> int:
     return int(repeated.sum())
 
 
-def clean_lines(docs: DataFrame, with_text: bool = True) -> DataFrame:
+def clean_lines(docs: DataFrame, with_text: bool = True, carried: Sequence[str] = ()) -> DataFrame:
     """Removes the lines that fail a rule and judges each document by the rest.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns per
-    document ``doc_id``, counts over the whole text (``n_words``; ``word_chars``, the
+    ``docs`` has ``doc_id`` and ``text``; of its columns, those named in ``carried`` are
+    returned unchanged in the struct ``row``, so a missing or repeated ``doc_id`` does no
+    harm.  Returns per document ``doc_id``, counts over the whole text (``n_words``; ``word_chars``, the
     characters in words; ``n_symbols``; ``n_dup_lines``, lines with a word that equal an
     earlier line; ``n_repeat_words``, words in 3-word windows that occur twice or more),
     ``base_failed`` (under ``MIN_WORDS`` words, or over ``MAX_REPEATED_PERCENT`` percent
@@ -130,12 +132,15 @@ def clean_lines(docs: DataFrame, with_text: bool = True) -> DataFrame:
                     if with_text:
                         cleaned.append(None if text is None else "\n".join(rest))
                 columns = [batch.column(0).slice(at, n), *(pa.array(out[c]) for c in counts)]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, *([pa.array(cleaned, pa.string())] * with_text)], ["doc_id", *counts, *["cleaned"] * with_text]
-                )
-
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in counts) + ", cleaned string" * with_text
-    judged = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, schema)
+                columns += [pa.array(cleaned, pa.string())] * with_text + [c.slice(at, n) for c in batch.columns[2:]]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    row = [F.struct(*carried).alias("row")] if carried else []
+    source = docs.select(F.col("doc_id").cast("long"), "text", *row)
+    schema = StructType.fromDDL("doc_id long, " + ", ".join(f"{c} long" for c in counts) + ", cleaned string" * with_text)
+    schema = StructType(schema.fields + source.schema.fields[2:])
+    names = schema.names
+    judged = source.mapInArrow(judge, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("lost_words") <= MAX_LOST * F.col("n_words"))
