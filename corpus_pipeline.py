@@ -42,8 +42,15 @@ def clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without a recognisable language; ``lang`` becomes the recognised one."""
-    found = ppm.identify_languages(docs)
+    """Drops documents without a recognisable language; ``lang`` becomes the recognised one.
+
+    If no labelled text is there to learn languages from, all documents with a letter stay
+    and ``lang`` is left as it was.
+    """
+    samples = ppm.training_texts(docs, F.lit(True))
+    if not samples:
+        return docs.where(F.col("text").rlike(ppm.LETTER))
+    found = ppm.predict_languages(docs, samples)
     known = found.where((F.col("lang_pred") != ppm.UNKNOWN) & (F.col("score") >= 0.5))
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

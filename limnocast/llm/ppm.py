@@ -143,7 +143,11 @@ def identify_languages(docs: DataFrame, usable: Column | None = None) -> DataFra
     letter is ``und`` with score 0, and so is every text if there is nothing to learn from.
     Columns of ``docs`` named ``lang_pred`` or ``score`` are replaced.
     """
-    samples = training_texts(docs, F.lit(True) if usable is None else usable)
+    return predict_languages(docs, training_texts(docs, F.lit(True) if usable is None else usable))
+
+
+def predict_languages(docs: DataFrame, samples: dict[str, pa.Array]) -> DataFrame:
+    """Adds ``lang_pred`` and ``score`` as ``identify_languages`` does, learned from texts by language."""
     if not samples:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     model = train(samples)

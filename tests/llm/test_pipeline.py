@@ -22,3 +22,10 @@ def test_missing_ids_and_repeated_rows_stay(spark):
     assert sorted((r.doc_id or 0, r.text) for r in unlike.collect()) == sorted({(r[0] or 0, r[1]) for r in rows})
     mixed = corpus_pipeline.mix(spark, unlike, "")
     assert mixed.columns == unlike.columns and {r.doc_id for r in mixed.collect()} == {None, 7}
+
+
+def test_documents_stay_if_no_language_can_be_learned(spark):
+    long = prose(4, 4000)
+    rows = [(1, prose(1), None, "a", 0), (2, "12 34", None, "a", 0), (3, None, None, "a", 0), (4, long, "xx", "a", 0)]
+    found = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in found) == [(1, rows[0][1], None), (4, long, "xx")]
