@@ -22,6 +22,7 @@ from limnocast.llm.words import mix
 from limnocast.session import checkpointed
 
 #: With these, a pair at cosine 0.93 meets in at least one table with probability above 0.999.
+#: ``SCALE`` is for 64 dimensions; projected distances shrink with the root of their number.
 TABLES, PROBES, SCALE = 16, 4, 6.0
 
 #: The 240 shortest vectors of E8: the steps from a lattice point to its neighbours.
@@ -75,7 +76,7 @@ def _hashed(vectors: DataFrame) -> DataFrame:
                 signs = (x @ rng.normal(size=(x.shape[1], 64)) > 0).astype(np.uint64) @ (np.uint64(1) << np.arange(64, dtype=np.uint64))
                 home, near = [], []
                 for table in range(TABLES):
-                    turned = x @ np.linalg.qr(rng.normal(size=(x.shape[1], 8)))[0] * SCALE
+                    turned = x @ np.linalg.qr(rng.normal(size=(x.shape[1], 8)))[0] * SCALE * np.sqrt(x.shape[1] / 64)
                     point = nearest_lattice_point(turned)
                     closest = np.argsort((point - turned) @ NEIGHBOURS.T, axis=1)[:, :PROBES]
                     salt = mix(rows.column(1).to_numpy().astype(np.uint64) * np.uint64(TABLES) + np.uint64(table)) + np.uint64(size)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from limnocast.llm import lattice, preference, url_filter
 from limnocast.llm.components import connected_components
@@ -34,6 +35,18 @@ def test_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in found if i >= 1000)
 
 
+@pytest.mark.parametrize("size", [8, 256])
+def test_links_are_found_at_any_length(spark, size):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(2, 300, size))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y = 0.935 * x + np.sqrt(1 - 0.935**2) * y / np.linalg.norm(y, axis=1)[:, None]
+    rows = [(2 * i + k, v[i].tolist(), i) for i in range(300) for k, v in enumerate((x, y))]
+    found = lattice.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links = 1").count() >= 596
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(50, 40), (40, 60), (60, 50), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
