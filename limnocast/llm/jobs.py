@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnocast.llm import bpe, hyperminhash, lattice, line_rules, mixture, ppm, resampling, sharding, url_filter
+from limnocast.llm import (
+    alignment,
+    bpe,
+    divergence,
+    hyperminhash,
+    lattice,
+    line_rules,
+    mixture,
+    ppm,
+    repeats,
+    resampling,
+    sharding,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,3 +114,26 @@ URL_RULES = [
 def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     """A verdict on the URL of every page, by ``URL_RULES`` or learned from them."""
     return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's words differ from those of the other sources of its language."""
+    return divergence.compare_sources(_table(spark, root, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document loses because 20 words in a row stood earlier in the
+    corpus, with a digest of the rest."""
+    cleaned = repeats.drop_repeats(_table(spark, root, "documents"), window_words=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of each document correspond under the byte-level and the piece vocabulary
+    in ``TOKENIZER_DIR``; the token groups are given as a digest."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), *files)
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"), *files[1:])
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
