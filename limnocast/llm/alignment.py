@@ -8,7 +8,6 @@ token-group matrices in turn links all tokens that share a group.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from limnocast.llm.bpe import byte_alphabet
+from limnocast.llm.bpe import Tokens
 from limnocast.llm.words import text_slices
 from limnocast.session import checkpointed
 
@@ -65,9 +64,8 @@ class Tokenizers:
     """A byte-level BPE vocabulary (A, JSON text) and a sentencepiece model (B)."""
 
     def __init__(self, byte_level: str, piece_model: bytes) -> None:
-        spec, alphabet = json.loads(byte_level), byte_alphabet()
-        special = {t["id"] for t in spec.get("added_tokens", [])}
-        ranks = {bytes(alphabet[c] for c in t): i for t, i in spec["model"]["vocab"].items() if i not in special}
+        own = Tokens(byte_level)
+        ranks = {t: i for t, i in own.ids.items() if i not in own.special.values()}
         self._a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = SentencePieceProcessor(model_proto=piece_model)
         bytes_of = {i: t for t, i in ranks.items()}

@@ -29,3 +29,39 @@ def test_documents_stay_if_no_language_can_be_learned(spark):
     rows = [(1, prose(1), None, "a", 0), (2, "12 34", None, "a", 0), (3, None, None, "a", 0), (4, long, "xx", "a", 0)]
     found = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
     assert sorted((r.doc_id, r.text, r.lang) for r in found) == [(1, rows[0][1], None), (4, long, "xx")]
+
+
+def test_a_column_named_like_a_helper_changes_no_id(spark):
+    docs = spark.createDataFrame([(i, prose(i), None, "a", 0, 99) for i in range(3)] + [(2, prose(9), None, "a", 0, 99)], COLUMNS + ", given_id long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix):
+        found = stage(spark, docs, "").select("doc_id", "given_id").distinct().collect()
+        assert sorted(tuple(r) for r in found) == [(0, 99), (1, 99), (2, 99)]
+
+
+def test_a_stopped_run_goes_on_and_odd_inputs_pass_all_stages(spark, scratch, monkeypatch):
+    words = {"aa": "the thing other with from this", "bb": "über nicht straße größe schön"}
+    def text(i, lang, n=90):
+        rng = random.Random(i)
+        return " ".join(rng.choice(words[lang].split()) + "".join(rng.choices("abcdefg", k=3)) for _ in range(n)) + "."
+
+    rows = [(i, text(i, lang := ("aa", "bb")[i % 2]), lang, "s", 0) for i in range(40)]
+    rows += [(90, None, None, None, None), (91, "", "aa", "s", 0), (92, text(92, "aa", 60_000), "aa", "t", 0)]
+    spark.createDataFrame(rows, COLUMNS).write.parquet(f"{scratch}/documents.parquet")
+    stages, calls = corpus_pipeline.STAGES, []
+
+    def broken(*_):
+        raise RuntimeError("stopped")
+
+    counted = [(name, lambda *a, f=f, name=name: calls.append(name) or f(*a)) for name, f in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*counted[:3], ("source mix", broken), counted[4]])
+    try:
+        corpus_pipeline.run(spark, scratch, f"{scratch}/run")
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(corpus_pipeline, "STAGES", counted)
+    found = corpus_pipeline.run(spark, scratch, f"{scratch}/run")
+    assert calls == [name for name, _ in stages]
+    assert {r.doc_id for r in found.where("size(token_ids) > 0").collect()} == {*range(40), 92}
+
+    spark.createDataFrame([], COLUMNS).write.parquet(f"{scratch}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
