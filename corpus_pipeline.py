@@ -15,23 +15,27 @@ from pyspark.sql import functions as F
 
 from limnocast.llm import bpe, hyperminhash, line_rules, mixture, ppm
 from limnocast.session import checkpoint_dir
+from limnocast.sources.sinks import path_exists
 
 
-def with_own_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``doc_id`` that is unique and not NULL.
+def with_own_ids(docs: DataFrame) -> tuple[DataFrame, str | None]:
+    """``docs`` with a ``doc_id`` that is unique and not NULL, and where the given ids went.
 
     If ids are missing or repeated, all are replaced by hashes of id and text, and the given
-    ones move to ``given_id``; rows that agree in both become one.
+    ones move to a column of a new name; rows that agree in both become one.
     """
     if len(set(docs.agg(F.count("*"), F.count("doc_id"), F.count_distinct("doc_id")).first())) == 1:
-        return docs
-    own = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
-    return own.dropDuplicates(["doc_id"])
+        return docs, None
+    given = "given_id"
+    while given in docs.columns:
+        given += "_"
+    own = docs.withColumns({given: F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+    return own.dropDuplicates(["doc_id"]), given
 
 
-def with_given_ids(docs: DataFrame) -> DataFrame:
+def with_given_ids(docs: DataFrame, given: str | None) -> DataFrame:
     """Undoes the renaming of ``with_own_ids``."""
-    return docs.withColumn("doc_id", F.col("given_id")) if "given_id" in docs.columns else docs
+    return docs.withColumn("doc_id", F.col(given)) if given else docs
 
 
 def clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -57,15 +61,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group that shares four fifths of its five-word shingles."""
-    own = with_own_ids(docs)
+    own, given = with_own_ids(docs)
     kept = hyperminhash.near_duplicates(own).where("kept").select("doc_id")
-    return with_given_ids(own.join(kept, "doc_id", "left_semi")).select(*docs.columns)
+    return with_given_ids(own.join(kept, "doc_id", "left_semi"), given).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mixes the sources to their target weights; a row is a document's part of a block."""
-    own = with_own_ids(docs)
-    return with_given_ids(mixture.mixed_texts(own, mixture.mix_sources(own, block_words=1024))).select(*docs.columns)
+    own, given = with_own_ids(docs)
+    return with_given_ids(mixture.mixed_texts(own, mixture.mix_sources(own, block_words=1024)), given).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -82,12 +86,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Applies all stages to the ``documents`` in ``root``; results between stages go to a
-    new folder in the shared checkpoint folder."""
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Applies all stages to the ``documents`` in ``root``.
+
+    Results between stages go to ``folder``, by default a new one in the shared checkpoint
+    folder.  A run that was stopped goes on from its last finished stage if it is given the
+    same folder again; the caller deletes the folder once the result has been used.
+    """
     docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
-    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
+        if not path_exists(spark, f"{folder}/{number}/_SUCCESS"):
+            stage(spark, docs, root).write.mode("overwrite").parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
