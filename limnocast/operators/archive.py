@@ -1,23 +1,29 @@
 """The forecast archive: upserts of submitted summaries, snapshots and audits.
 
 A forecast is identified by project, model, origin, valid date, site and
-variable.  Its versions are folded in one aggregation per key: the set of
-distinct ``(pub_datetime, family, mean, sd, duration)`` tuples.  The set is
-bounded by the number of resubmissions of one forecast, combines map-side and
-needs a single shuffle; the latest version is then picked with array
-functions, with no join back to the raw rows.
+variable.  Its publications are compared in two aggregations on one shuffle of
+that key; nothing is joined back to the raw rows.
+
+The stored archive is a folder of three tables, each partitioned by
+``ARCHIVE_PARTITIONS``: ``published`` holds every distinct submitted row,
+``current`` the latest publication of each forecast, and ``ambiguous`` the
+forecasts whose latest publications disagree.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from limnocast.config import CLIMATOLOGY, DEFAULT_PROJECT, LABEL_VARIABLE, PERSISTENCE
+from limnocast.session import checkpointed
+from limnocast.sources.sinks import path_exists, replace_partitions, write_partitioned
+from limnocast.sources.tables import conform, ddl, read_tree
 
 FORECAST_KEY = ("project_id", "model_id", "reference_datetime", "datetime", "site_id", "variable")
 ARCHIVE_COLUMNS = (
@@ -35,60 +41,6 @@ ARCHIVE_COLUMNS = (
 )
 
 
-def fold_versions(summaries: DataFrame) -> DataFrame:
-    """One row per forecast key with ``history``: the set of its distinct versions."""
-    version = F.struct("pub_datetime", "family", "mean", "sd", "duration")
-    return summaries.groupBy(*FORECAST_KEY).agg(F.collect_set(version).alias("history"))
-
-
-def refold(*folded: DataFrame) -> DataFrame:
-    """Union folded tables and merge the version sets of equal keys."""
-    rows = folded[0].select(*FORECAST_KEY, "history")
-    for f in folded[1:]:
-        rows = rows.unionByName(f.select(*FORECAST_KEY, "history"))
-    return rows.groupBy(*FORECAST_KEY).agg(
-        F.array_distinct(F.flatten(F.collect_list("history"))).alias("history")
-    )
-
-
-def current_versions(folded: DataFrame) -> DataFrame:
-    """Latest version of every folded key, its version count and ambiguity flag."""
-    latest = F.array_max(F.transform("history", lambda x: x["pub_datetime"]))
-    top = F.filter("history", lambda x: x["pub_datetime"] == F.col("__latest"))
-    payloads = F.array_distinct(F.transform("__top", lambda x: F.struct(x["family"], x["mean"], x["sd"])))
-    return (
-        folded.withColumn("__latest", latest)
-        .withColumn("__top", F.array_sort(top))
-        .select(
-            *FORECAST_KEY,
-            "history",
-            F.col("__top")[0].alias("row"),
-            (F.size(payloads) > 1).alias("ambiguous"),
-            F.size(F.array_distinct(F.transform("history", lambda x: x["pub_datetime"])))
-            .cast("bigint")
-            .alias("versions"),
-        )
-    )
-
-
-def archive_rows(current: DataFrame) -> DataFrame:
-    """Non-ambiguous current versions in the archive layout, with ``versions``."""
-    return current.where(~F.col("ambiguous")).select(
-        "model_id",
-        "reference_datetime",
-        "datetime",
-        "site_id",
-        "variable",
-        F.col("row.family").alias("family"),
-        F.col("row.mean").alias("mean"),
-        F.col("row.sd").alias("sd"),
-        F.col("row.pub_datetime").alias("pub_datetime"),
-        "project_id",
-        F.col("row.duration").alias("duration"),
-        "versions",
-    )
-
-
 def latest_versions(summaries: DataFrame) -> DataFrame:
     """Per forecast key: the latest publication's smallest and largest payload, and the version count.
 
@@ -124,9 +76,18 @@ def merge_forecast_summaries(summaries: DataFrame) -> DataFrame:
     family, mean or sd is ambiguous and left out (see ``ambiguous_forecasts``).
     Equal rows that differ only in ``duration`` keep the smallest.
     """
+    return _agreed(latest_versions(summaries))
+
+
+def _agree() -> Column:
+    """Whether the latest publications of a forecast say the same."""
     lo, hi = F.col("latest.lo"), F.col("latest.hi")
-    same = F.struct(lo["family"], lo["mean"], lo["sd"]).eqNullSafe(F.struct(hi["family"], hi["mean"], hi["sd"]))
-    return latest_versions(summaries).where(same).select(
+    return F.struct(lo["family"], lo["mean"], lo["sd"]).eqNullSafe(F.struct(hi["family"], hi["mean"], hi["sd"]))
+
+
+def _agreed(latest: DataFrame) -> DataFrame:
+    lo = F.col("latest.lo")
+    return latest.where(_agree()).select(
         "model_id",
         "reference_datetime",
         "datetime",
@@ -142,11 +103,14 @@ def merge_forecast_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def ambiguous_forecasts(current: DataFrame) -> DataFrame:
+def _disagreeing(latest: DataFrame) -> DataFrame:
+    pub = F.col("latest.pub_datetime").alias("pub_datetime")
+    return latest.where(~_agree()).select(*FORECAST_KEY, F.col("latest.lo.duration").alias("duration"), pub, "versions")
+
+
+def ambiguous_forecasts(summaries: DataFrame) -> DataFrame:
     """Forecast keys whose latest publications disagree: the side table of the merge."""
-    return current.where(F.col("ambiguous")).select(
-        *FORECAST_KEY, F.col("row.pub_datetime").alias("pub_datetime"), "versions"
-    )
+    return _disagreeing(latest_versions(summaries))
 
 
 def archive_as_of(summaries: DataFrame, moment: dt.datetime) -> DataFrame:
@@ -154,28 +118,38 @@ def archive_as_of(summaries: DataFrame, moment: dt.datetime) -> DataFrame:
     return merge_forecast_summaries(summaries.where(F.col("pub_datetime") <= F.lit(moment).cast("timestamp_ntz")))
 
 
-ARCHIVE_PARTITIONS = ("project_id", "variable", "model_id")
+ARCHIVE_PARTITIONS = ("project_id", "duration", "variable", "model_id")
 
 
-def store_archive(spark, deliveries: DataFrame, path: str) -> None:
+def store_archive(spark: SparkSession, deliveries: DataFrame, path: str) -> None:
     """Upsert a delivery of summaries into the stored archive at ``path``.
 
-    The stored table keeps each forecast's version set, partitioned by
-    project, variable and model; only partitions the delivery touches are
-    rewritten, and applying the same delivery again changes nothing.  The
-    current archive is ``archive_rows(current_versions(spark.read.parquet(path)))``.
+    Only the stored rows of the delivered projects, variables and models are read, by
+    literal partition filters, and only their partitions are rewritten.  Applying a
+    delivery again changes nothing, so a stopped upsert is repeated.  ``current_archive``
+    and ``read_baselines`` read the result.
     """
-    from limnocast.session import checkpoint_dir
-    from limnocast.sources.sinks import upsert_partitions
-
-    checkpoint_dir(spark)
-    folded = fold_versions(deliveries)
-
-    def merge(existing, new):
-        merged = refold(new) if existing is None else refold(existing, new)
-        return current_versions(merged).select(*FORECAST_KEY, "history", "ambiguous", "versions")
-
-    upsert_partitions(folded, path, ARCHIVE_PARTITIONS, merge)
+    deliveries = checkpointed(conform(deliveries, "forecast_summaries").dropDuplicates())
+    touched = [c for c in ARCHIVE_PARTITIONS if c != "duration"]
+    values = deliveries.agg(*[F.collect_set(c).alias(c) for c in touched]).first()
+    within = reduce(Column.__and__, [F.col(c).isin(values[c]) for c in touched])
+
+    rows = deliveries
+    if path_exists(spark, f"{path}/published"):
+        stored = read_tree(spark, f"{path}/published", "forecast_summaries").where(within)
+        rows = checkpointed(stored.unionByName(deliveries).dropDuplicates())
+    write_partitioned(rows, f"{path}/published", ARCHIVE_PARTITIONS)
+    latest = checkpointed(latest_versions(rows))
+    replace_partitions(_agreed(latest), f"{path}/current", ARCHIVE_PARTITIONS, within)
+    replace_partitions(_disagreeing(latest), f"{path}/ambiguous", ARCHIVE_PARTITIONS, within)
+
+
+def current_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The latest publication of every forecast in the stored archive at ``path``."""
+    schema = f"{ddl('forecast_summaries')}, versions bigint"
+    if not path_exists(spark, f"{path}/current"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/current").select(*ARCHIVE_COLUMNS, "versions")
 
 
 def baseline_window(

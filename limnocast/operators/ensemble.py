@@ -4,24 +4,28 @@ The grid of origin x site x valid date x member is never built and then
 joined.  Each weather-member feature row of an issue already names its
 origin, site, valid day and weather member; the forecast members that the
 rotation ``(1 + n*h + m) mod W`` assigns to it are the arithmetic progression
-``m0, m0 + W, ...`` and are generated in place.  Only rows whose weather
-exists are produced, with no shuffle of the member rows.
+``m0, m0 + W, ...`` and are generated in place.  A site's coefficient draws
+join these rows as one array, before the members expand, so members are never
+shuffled on their way to a summary.  Only rows whose weather exists are
+produced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnocast.config import LABEL_VARIABLE, MODEL_FEATURES, SITE_DEPTHS
 from limnocast.functions.columns import clamp01, inverse_logit, keyed_normal, lookup
 from limnocast.operators.series import future_only, unpivot_parameters
 
-# Tables with at most this many rows are broadcast to the member rows; larger
+# Tables with at most this many rows are broadcast to the weather rows; larger
 # ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
+#: Bytes of coefficient draws up to which they are broadcast.
+BROADCAST_DRAW_BYTES = 128 << 20
 #: Decimal digits of published probabilities.
 PREDICTION_DIGITS = 9
 
@@ -31,19 +35,20 @@ def bounded_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIM
     return F.broadcast(df) if n_rows <= limit else df
 
 
-def forecast_grid(
+def forecast_cells(
     member_features: DataFrame,
     origins: DataFrame,
     horizon: int = 30,
     n_members: int = 300,
     n_weather: int = 31,
 ) -> DataFrame:
-    """Grid cells (origin, site, valid date, member) that have weather, with their drivers.
+    """Weather rows (origin, site, valid date, weather member) with the first forecast member each drives.
 
     ``member_features`` is keyed by ``reference_datetime`` (the issue), site,
     valid day and ``parameter``; ``origins`` has ``reference_datetime`` and
     ``issue`` (one row per origin, or per site and origin when it also has
-    ``site_id``).
+    ``site_id``).  Every ``n_weather``-th member after ``first_member`` has the
+    same weather.
     """
     on = ["issue", "site_id"] if "site_id" in origins.columns else ["issue"]
     o = origins.select(*on, F.col("reference_datetime").alias("origin"))
@@ -54,57 +59,82 @@ def forecast_grid(
     first = F.pmod(F.col("parameter") - F.lit(1) - F.lit(n_members) * F.col("horizon"), F.lit(n_weather))
     first = F.when(first == 0, F.lit(n_weather)).otherwise(first)
     # One row per origin (or site and origin): counted, then broadcast when it fits.
-    cells = (
+    return (
         w.join(bounded_broadcast(o, o.count()), on)
         .withColumn("horizon", h)
         .where(F.col("horizon").between(0, horizon))
-        .withColumn("m0", first)
-        .where(F.col("m0") <= n_members)
+        .withColumn("first_member", first)
+        .where(F.col("first_member") <= n_members)
         .select(
             F.col("origin").alias("reference_datetime"),
             "site_id",
             "datetime",
-            F.explode(F.sequence(F.col("m0"), F.lit(n_members), F.lit(n_weather))).alias("member"),
-            F.col("parameter").alias("weather_member"),
+            "first_member",
+            F.col("parameter").cast("int").alias("weather_member"),
             *[c for c in ("horizon", "air_temperature", "cumul_wind", "longwave", "high_rad")],
         )
     )
-    return cells.withColumn("member", F.col("member").cast("int")).withColumn(
-        "weather_member", F.col("weather_member").cast("int")
-    )
+
+
+def _driven_members(n_members: int, n_weather: int) -> Column:
+    """The members that a weather row drives, as an array."""
+    return F.sequence(F.col("first_member").cast("int"), F.lit(n_members), F.lit(n_weather))
+
+
+def forecast_grid(
+    member_features: DataFrame,
+    origins: DataFrame,
+    horizon: int = 30,
+    n_members: int = 300,
+    n_weather: int = 31,
+) -> DataFrame:
+    """Grid cells (origin, site, valid date, member) that have weather, with their drivers.
+
+    The inputs are those of ``forecast_cells``.
+    """
+    cells = forecast_cells(member_features, origins, horizon, n_members, n_weather)
+    columns = [c for c in cells.columns if c != "first_member"]
+    return cells.select(*columns[:3], F.explode(_driven_members(n_members, n_weather)).alias("member"), *columns[3:])
 
 
 def member_predictions(
-    grid: DataFrame,
+    cells: DataFrame,
     draws: DataFrame,
     draw_keys: Sequence[str] = ("site_id",),
-    n_draw_rows: int | None = None,
+    n_groups: int | None = None,
+    n_members: int = 300,
+    n_weather: int = 31,
     seed: str = "42",
     features: Sequence[str] = MODEL_FEATURES,
     keep_drivers: bool = False,
 ) -> DataFrame:
-    """Each grid cell's probability under its member's drawn coefficients, plus process noise.
+    """Each member's probability under its drawn coefficients, plus process noise.
 
-    ``draws`` holds ``draw_keys, member, beta1..beta4, sigma``.  Noise is a
-    keyed normal of ``(seed, 'noise', site, origin, valid date, member)``
+    ``cells`` are weather rows with their first member; ``draws`` holds
+    ``draw_keys, member, beta1..beta4, sigma`` for every member of ``n_groups``
+    groups.  A group's draws become one array, which its weather rows get by a
+    join; then each row expands to its members, who pick their entries.  Noise is
+    a keyed normal of ``(seed, 'noise', site, origin, valid date, member)``
     scaled by the group's ``sigma``; the clamp to [0, 1] keeps NULL as NULL.
     """
-    join_keys = [*draw_keys, "member"]
-    d = bounded_broadcast(draws, n_draw_rows) if n_draw_rows is not None else draws
+    terms = [f"beta{i}" for i in range(1, len(features) + 2)]
+    held = F.array_sort(F.collect_list(F.struct("member", *terms, "sigma"))).alias("draws")
+    by_group = draws.groupBy(*draw_keys).agg(held)
+    if n_groups is not None and n_groups * n_members * 8 * (len(terms) + 2) <= BROADCAST_DRAW_BYTES:
+        by_group = F.broadcast(by_group)
+    own = F.transform(_driven_members(n_members, n_weather), lambda m: F.element_at("draws", m))
+    kept = [c for c in cells.columns if c != "first_member"]
+    rows = cells.join(by_group, list(draw_keys)).select(*kept, F.inline(own))
     eta = F.col("beta1")
     for i, f in enumerate(features, start=2):
         eta = eta + F.col(f"beta{i}") * F.col(f)
     noise = keyed_normal(
         F.lit(seed), F.lit("noise"), F.col("site_id"), F.col("reference_datetime"), F.col("datetime"), F.col("member")
     ) * F.col("sigma")
-    out = (
-        grid.join(d, join_keys)
-        .withColumn("probability", inverse_logit(eta))
-        .withColumn("prediction", clamp01(F.col("probability") + noise))
-    )
+    out = rows.withColumn("probability", inverse_logit(eta)).withColumn("prediction", clamp01(F.col("probability") + noise))
     cols = ["site_id", "reference_datetime", "datetime", "member", "weather_member", "probability", "prediction"]
     if keep_drivers:
-        cols += [*features, "beta1", "beta2", "beta3", "beta4", "sigma"]
+        cols += [*features, *terms, "sigma"]
     return out.select(*cols)
 
 

@@ -4,10 +4,9 @@ MLlib fits one model per call, which would mean a driver loop over sites.
 Here every group (a site, or a site and origin) is fitted at once: each Newton
 step is one join of the current coefficients to the training rows and one
 grouped aggregation of the gradient and Hessian sums (combined map-side, so a
-group of any size costs one partial row per task).  The k x k systems, one per
-group, are solved by a Cholesky factorisation written as column arithmetic,
-so the whole fit runs inside the JVM.  The coefficient table is cached each
-step and checkpointed every few steps to bound its lineage.
+group of any size costs one partial row per task).  The small systems, one per
+group, are solved by Gauss-Jordan elimination over arrays, so the whole fit
+runs inside the JVM.  Each step's coefficients go to the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -185,9 +184,13 @@ def _newton_step(sums: DataFrame, keys: Sequence[str], k: int, tol: float, first
     return solved.selectExpr(*[_q(c) for c in keys], *coefs, *accepted, reached, status, "n")
 
 
-def _join_coefficients(rows: DataFrame, beta: DataFrame, keys: Sequence[str], n_groups: int) -> DataFrame:
-    small = F.broadcast(beta) if n_groups <= BROADCAST_GROUP_LIMIT else beta
-    return rows.join(small, list(keys))
+def _join_groups(
+    rows: DataFrame, groups: DataFrame, own: Sequence[str], n_groups: int, trains: Column | None = None
+) -> DataFrame:
+    """Training rows beside each group they train; ``own`` are the keys that the rows have."""
+    small = F.broadcast(groups) if n_groups <= BROADCAST_GROUP_LIMIT else groups
+    joined = rows.join(small, list(own))
+    return joined if trains is None else joined.where(trains)
 
 
 def fit_logistic(
@@ -197,9 +200,16 @@ def fit_logistic(
     features: Sequence[str] = MODEL_FEATURES,
     max_steps: int = 40,
     tol: float = 1e-7,
+    groups: DataFrame | None = None,
+    trains: Column | None = None,
 ) -> DataFrame:
     """Maximum-likelihood logistic regression per group, with a fit status.
 
+    By default a row trains the group whose ``keys`` it has.  If models share rows,
+    ``groups`` lists the groups, and a row trains all those that agree with it in the
+    keys it has and for which the condition ``trains`` holds, which may use any of its
+    columns.  Such rows are stored once and meet their groups anew in each step.
+
     Returns one row per group: ``keys, status, n, beta, se, sigma,
     mean_residual`` where ``beta`` and ``se`` are arrays (intercept first),
     ``sigma`` is the sample sd of the response residuals.  Numbers are NULL
@@ -214,15 +224,20 @@ def fit_logistic(
     """
     keys = list(keys)
     k = len(features) + 1
-    rows = checkpointed(
-        training.select(*keys, F.col(label).cast("double").alias(label), *[F.col(f).cast("double").alias(f) for f in features])
-    )
+    own = [c for c in keys if c in training.columns]
+    numbers = [label, *features]
+    carried = [c for c in training.columns if c not in (*own, *numbers)] if trains is not None else []
+    rows = checkpointed(training.select(*own, *carried, *[F.col(c).cast("double").alias(c) for c in numbers]))
+    trained = rows
+    if groups is not None:
+        groups = groups.select(*keys).distinct()
+        trained = _join_groups(rows, groups, own, groups.count(), trains)
     coefs, at = [_coef(i) for i in range(k)], [f"at_{i}" for i in range(k)]
     # Start from the intercept-only solution, logit of the mean label.
     rate = F.avg(label)
     start = F.when((rate > 0) & (rate < 1), F.log(rate / (F.lit(1.0) - rate))).otherwise(F.lit(0.0))
     beta = checkpointed(
-        rows.groupBy(*keys)
+        trained.groupBy(*keys)
         .agg(start.alias(coefs[0]), F.count(F.lit(1)).alias("n"))
         .select(*keys, coefs[0], *[F.lit(0.0).alias(c) for c in coefs[1:]], *[F.lit(0.0).alias(c) for c in at], F.lit(None).cast("double").alias("reached"), "n")
     )
@@ -231,7 +246,7 @@ def fit_logistic(
     for it in range(max_steps):
         if n_groups == 0:
             break
-        joined = _join_coefficients(rows, beta.drop("n"), keys, n_groups)
+        joined = _join_groups(rows, beta.drop("n"), own, n_groups, trains)
         stepped = checkpointed(_newton_step(_sums(joined, keys, label, features, False, [*at, "reached"]), keys, k, tol, it == 0))
         finished = stepped.where(F.col("status").isNotNull())
         done = finished if done is None else done.unionByName(finished)
@@ -241,7 +256,7 @@ def fit_logistic(
     left = left.withColumn("status", F.lit(STATUS_NOT_CONVERGED))
     done = left if done is None else done.unionByName(left) if n_groups else done
     ok = done.where(F.col("status") == STATUS_OK).select(*keys, *coefs)
-    final = _solve_columns(_sums(_join_coefficients(rows, ok, keys, all_groups), keys, label, features, True), k)
+    final = _solve_columns(_sums(_join_groups(rows, ok, own, all_groups, trains), keys, label, features, True), k)
     exact = lambda c: F.round(c, 10)
     errors = final.select(
         *keys,

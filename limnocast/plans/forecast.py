@@ -24,7 +24,7 @@ from limnocast.operators.ensemble import (
     SUBMISSION_COLUMNS,
     bounded_broadcast,
     ensemble_probability,
-    forecast_grid,
+    forecast_cells,
     format_submission,
     member_predictions,
     validate_submission,
@@ -95,32 +95,27 @@ def available_origins(forecast: DataFrame, first: dt.date, last: dt.date, cfg: F
     )
 
 
-def origin_training(
+def fit_origins(
     inputs: Inputs,
     origins: DataFrame,
     start: dt.date | None,
     last_origin: dt.date,
     cfg: ForecastConfig,
 ) -> DataFrame:
-    """Training rows replicated to every (site, origin) they may train: days in ``[start, origin)``.
+    """Fits of every (site, origin) in ``origins``, each on the site's days in ``[start, origin)``.
 
-    Each row is expanded by ``explode(filter(origin dates, o -> o > day))``,
-    a generator over the sorted origin dates of its site, with no range join.
+    A training row is stored once, however many origins it trains.
     """
     labels = label_series(inputs.targets, cfg.project_id)
     feats = features_between(inputs.history, start, last_origin, cfg, observed=origins)
     rows = training_table(labels, feats, start, last_origin)
-    per_site = origins.groupBy("site_id").agg(F.array_sort(F.collect_set("reference_datetime")).alias("__origins"))
-    # One row per site holding at most the origin calendar; broadcast once counted,
-    # so a site with many training rows never lands in a single join task.
-    per_site = bounded_broadcast(per_site, per_site.count())
-    return (
-        rows.join(per_site, "site_id")
-        .select(
-            "*",
-            F.explode(F.filter("__origins", lambda o: o > F.col("datetime"))).alias("reference_datetime"),
-        )
-        .drop("__origins")
+    return fit_logistic(
+        rows,
+        ORIGIN_KEYS,
+        max_steps=cfg.max_newton_steps,
+        tol=cfg.newton_tolerance,
+        groups=origins,
+        trains=F.col("datetime") < F.col("reference_datetime"),
     )
 
 
@@ -145,16 +140,17 @@ def member_rows(
 ) -> DataFrame:
     """Member predictions for the given origins from their fits."""
     weather = issue_features(inputs.forecast, origins, cfg)
-    grid = forecast_grid(weather, origins, cfg.horizon, cfg.n_members, cfg.n_weather_members)
+    cells = forecast_cells(weather, origins, cfg.horizon, cfg.n_members, cfg.n_weather_members)
     n_ok = fit.where(F.col("status") == STATUS_OK).count()
     draws = coefficient_draws(fit, draw_keys, cfg.n_members, cfg.seed, cfg.coefficient_digits)
-    return member_predictions(grid, draws, draw_keys, n_ok * cfg.n_members, cfg.seed, keep_drivers=keep_drivers)
+    return member_predictions(
+        cells, draws, draw_keys, n_ok, cfg.n_members, cfg.n_weather_members, cfg.seed, keep_drivers=keep_drivers
+    )
 
 
 def dated_fit(inputs: Inputs, origins: DataFrame, first: dt.date, last: dt.date, cfg: ForecastConfig) -> DataFrame:
     """Daily-job fits keyed by site and origin, trained from the daily start up to the origin."""
-    training = origin_training(inputs, origins, cfg.daily_training_start, last, cfg)
-    return fit_logistic(training, ORIGIN_KEYS, max_steps=cfg.max_newton_steps, tol=cfg.newton_tolerance)
+    return fit_origins(inputs, origins, cfg.daily_training_start, last, cfg)
 
 
 def daily_members(

@@ -23,8 +23,8 @@ from limnocast.plans.forecast import (
     Inputs,
     available_origins,
     features_between,
+    fit_origins,
     member_rows,
-    origin_training,
 )
 from limnocast.session import checkpointed
 from limnocast.sources.sinks import list_partition_values, write_partitioned
@@ -95,6 +95,5 @@ def rolling_refit_reforecast(inputs: Inputs, cfg: ForecastConfig = DEFAULT_CONFI
     origins = checkpointed(
         available_origins(inputs.forecast, cfg.origin_start, cfg.origin_end, cfg).join(weekly, "reference_datetime", "left_semi")
     )
-    training = origin_training(inputs, origins, None, cfg.origin_end, cfg)
-    fit = fit_logistic(training, ORIGIN_KEYS, max_steps=cfg.max_newton_steps, tol=cfg.newton_tolerance)
+    fit = fit_origins(inputs, origins, None, cfg.origin_end, cfg)
     return reforecast_rows(member_rows(inputs, fit, origins, ORIGIN_KEYS, cfg))

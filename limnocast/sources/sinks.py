@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnocast.session import checkpointed
 
@@ -103,6 +104,23 @@ def write_partitioned(
         writer.format(fmt).save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], within: Column) -> None:
+    """Make ``df`` the rows of a partitioned Parquet table for which ``within`` holds.
+
+    ``within`` is a condition on partition columns.  Partitions that ``df`` no longer has
+    become empty; all others stay as they are.
+    """
+    write_partitioned(df, path, partition_by)
+    now = df.select(*partition_by).distinct()
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).where(within)
+    stale = stored.withColumn("_file", F.col("_metadata.file_path")).join(now, list(partition_by), "left_anti")
+    emptied = df.drop(*partition_by).limit(0)
+    # File paths come URL-encoded, but a plus sign stands for itself.
+    folder_of = "url_decode(replace(regexp_replace(_file, '/[^/]*$', ''), '+', '%2B'))"
+    for (folder,) in stale.select(F.expr(folder_of)).distinct().collect():
+        emptied.write.mode("overwrite").parquet(folder)
+
+
 def write_archive_csv(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """CSV archive with a header and ``NA`` for NULL, partitioned by columns."""
     write_partitioned(df, path, partition_by, fmt="csv")

@@ -101,16 +101,19 @@ def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_tree(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` stored as a ``key=value`` folder tree under ``root``.
+
+    The declared types hold for folder names too, so a model called ``007`` keeps its
+    name, and filters on partition columns prune folders before any file is opened.
+    """
+    return conform(spark.read.schema(ddl(name)).parquet(root), name)
+
+
 def read_baselines(
     spark: SparkSession,
     root: str,
     models: list[str] | tuple[str, ...] = ("climatology", "persistenceRW"),
 ) -> DataFrame:
-    """Other models' summaries stored as a ``key=value`` folder tree under ``root``.
-
-    The tree is read from its root, so partition columns such as ``model_id``
-    stay columns, and the model filter prunes whole folders before any file is
-    opened.
-    """
-    df = spark.read.option("basePath", root).parquet(root)
-    return conform(df.where(F.col("model_id").isin(list(models))), "forecast_summaries")
+    """Some models' summaries from a folder tree under ``root``, as ``store_archive`` writes it to ``current``."""
+    return read_tree(spark, root, "forecast_summaries").where(F.col("model_id").isin(list(models)))

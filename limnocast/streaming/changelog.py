@@ -25,15 +25,16 @@ BATCH = "batch_id"
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job keeps its progress and its changelog."""
+    """Where a streaming job keeps its progress, and its changelog or stored table."""
 
     checkpoint: str
     changelog: str
+    store: str
 
     @classmethod
     def under(cls, folder: str) -> "StreamPaths":
         folder = folder.rstrip("/")
-        return cls(f"{folder}/checkpoint", f"{folder}/changelog")
+        return cls(f"{folder}/checkpoint", f"{folder}/changelog", f"{folder}/store")
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "StreamPaths":
@@ -81,15 +82,17 @@ def run_until_caught_up(
     paths: StreamPaths,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "update",
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """Process everything available now, checkpointing progress, then stop.
 
-    Calling it again with the same ``paths`` resumes from the last committed
-    batch and processes only new input.
+    Batches go to the changelog unless ``sink`` takes them; it may get a batch again
+    after a stop.  Calling this again with the same ``paths`` resumes from the last
+    committed batch and processes only new input.
     """
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(changelog_sink(paths.changelog, transform))
+        .foreachBatch(sink or changelog_sink(paths.changelog, transform))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()

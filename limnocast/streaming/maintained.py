@@ -66,27 +66,21 @@ def daily_weather(
     return view.select("site_id", "datetime", *cols).select("site_id", "datetime", *FEATURE_COLUMNS)
 
 
-_HISTORY_SCHEMA = (
-    "array<struct<pub_datetime: timestamp_ntz, family: string, mean: double, sd: double, duration: string>>"
-)
-
-
 def summary_archive(spark: SparkSession, folder: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """The forecast archive, maintained by upserting a stream of submitted summaries.
 
-    The state of a forecast is its set of distinct versions, so an older
-    publication arriving late can never replace a newer one.
+    Each micro-batch is merged into the stored archive, which keeps all publications, so
+    an older one arriving late can never replace a newer one, and a repeated batch
+    changes nothing.
     """
     rows = table_stream(spark, folder, "forecast_summaries", max_files)
-    state = archive.fold_versions(rows)
-    run_until_caught_up(state, paths)
-    keys = list(archive.FORECAST_KEY)
-    schema = (
-        "project_id string, model_id string, reference_datetime date, datetime date, site_id string, "
-        f"variable string, history {_HISTORY_SCHEMA}"
-    )
-    folded = current_view(spark, paths, keys, ["history"], schema)
-    return archive.archive_rows(archive.current_versions(folded))
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        if not batch.isEmpty():
+            archive.store_archive(batch.sparkSession, batch, paths.store)
+
+    run_until_caught_up(rows, paths, output_mode="append", sink=upsert)
+    return archive.current_archive(spark, paths.store)
 
 
 def issue_completeness(

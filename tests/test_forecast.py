@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from limnocast import jobs
 from limnocast.config import DEFAULT_CONFIG
-from limnocast.operators import calendar, observations
+from limnocast.operators import calendar, ensemble, observations
 from limnocast.operators.ensemble import forecast_grid
 from limnocast.operators.weather import member_weather_features
 from limnocast.plans import forecast as fc
@@ -205,3 +205,45 @@ def test_member_means_match_monte_carlo(spark):
             p = 1 / (1 + np.exp(-(beta @ x)))
             values.append(np.clip(p + f.sigma * rng.standard_normal(sims), 0, 1).mean())
         assert abs(mean - float(np.mean(values))) < 0.1
+
+
+def test_members_are_not_shuffled_before_their_summary(spark, monkeypatch):
+    """With nothing small enough to broadcast, weather rows meet their site's draws by shuffle; members don't."""
+    monkeypatch.setattr(ensemble, "BROADCAST_DRAW_BYTES", 0)
+    monkeypatch.setattr(ensemble, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(fc, "bounded_broadcast", lambda df, n: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        root = data_dir(ROOT)
+        summary = ensemble.ensemble_moments(jobs.member_predictions(spark, root))
+        rows = sorted(tuple(r) for r in summary.collect())
+        lines = summary._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    expand = next(i for i, line in enumerate(lines) if "Generate inline" in line)
+    assert not any("Exchange" in line for line in lines[:expand])
+    assert any("SortMergeJoin" in line for line in lines[expand:])
+    monkeypatch.undo()
+    usual = sorted(tuple(r) for r in ensemble.ensemble_moments(jobs.member_predictions(spark, root)).collect())
+    assert [r[:4] for r in rows] == [r[:4] for r in usual]
+    assert all(a == pytest.approx(b, abs=1e-9) for r, u in zip(rows, usual, strict=True) for a, b in zip(r[4:], u[4:], strict=True))
+
+
+def test_baselines_score_by_date_as_in_the_archive(spark):
+    """The baseline rows of the comparison are the archive's own scores of these models."""
+    root = data_dir(ROOT)
+    names = {"Climatology": "climatology", "Persistence": "persistenceRW"}
+    compared = {(names[r.series], r.site_id, r.datetime): r for r in jobs.evaluate_by_date(spark, root).collect() if r.series in names}
+    known = {(r.model_id, r.site_id, r.datetime): r for r in jobs.score_by_date(spark, root).collect()}
+    assert compared
+    for key, row in compared.items():
+        assert row.mean_crps == (None if known[key].mean_crps is None else pytest.approx(known[key].mean_crps, abs=1e-12))
+
+
+def test_residual_sigma_is_the_spread_of_the_residuals(spark):
+    root = data_dir(ROOT)
+    residuals = jobs.fitted_probabilities(spark, root).toPandas().groupby("site_id").residual
+    found = {r.site_id: r for r in jobs.residual_sigma(spark, root).collect()}
+    assert set(found) == set(residuals.groups)
+    for site, values in residuals:
+        assert (found[site].n, found[site].sigma) == (len(values), pytest.approx(values.std(ddof=1), abs=1e-9))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -233,3 +234,26 @@ def test_checkpoint_folder_is_set_when_needed(spark):
     from limnocast.session import checkpointed
 
     assert checkpointed(spark.range(3)).count() == 3
+
+
+def test_steps_that_overshoot_are_halved(spark):
+    """Full Newton steps diverge on this rare event, whose maximum is finite."""
+    low = [-29, -16, -14, -6, -5, -4, -3, -3, -3, 0, 0, 0, 2, 2, 4, 6, 9, 17, 62]
+    rows = [("s", 47.0, 1.0), *(("s", float(x), 0.0) for x in low)]
+    fit = model.fit_logistic(spark.createDataFrame(rows, "site_id string, x double, label double"), ["site_id"], "label", ["x"]).first()
+    assert fit.status == "ok" and fit.beta == pytest.approx([-4.6117, 0.0771], abs=1e-4)
+
+
+def test_rows_shared_by_groups_are_stored_once(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(s, d, float(rng.random() < 1 / (1 + 2.7 ** -x)), x) for s in "ab" for d in range(60) for x in [rng.gauss(0, 1)]]
+    rows = spark.createDataFrame(rows, "site_id string, day int, label double, x double")
+    groups = spark.createDataFrame([(s, o) for s in "ab" for o in (0, 30, 45, 60)], "site_id string, origin int")
+    stored, keep = [], model.checkpointed
+    monkeypatch.setattr(model, "checkpointed", lambda df: stored.append(keep(df)) or stored[-1])
+    before = F.col("day") < F.col("origin")
+    shared = model.fit_logistic(rows, ["site_id", "origin"], "label", ["x"], groups=groups, trains=before).collect()
+    assert max(df.count() for df in stored) == 120
+    copied = rows.join(groups, "site_id").where(before)
+    want = {(r.site_id, r.origin): r for r in model.fit_logistic(copied, ["site_id", "origin"], "label", ["x"]).collect()}
+    assert {(r.site_id, r.origin): r for r in shared} == want and len(want) == 6

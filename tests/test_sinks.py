@@ -101,7 +101,7 @@ def test_archive_upsert_is_idempotent(spark, scratch):
     archive.store_archive(spark, late, path)
     archive.store_archive(spark, early, path)
     archive.store_archive(spark, early, path)
-    stored = archive.archive_rows(archive.current_versions(spark.read.parquet(path)))
+    stored = archive.current_archive(spark, path)
     want = archive.merge_forecast_summaries(summaries)
     cols = want.columns
     assert _sorted(stored.select(*cols)) == _sorted(want)
