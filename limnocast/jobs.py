@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from limnocast.config import DEFAULT_CONFIG, LABEL_VARIABLE
 from limnocast.operators import archive, baselines, calendar, ensemble, model, observations, quality, scoring, weather
-from limnocast.plans import evaluation, forecast, reforecast as refc
+from limnocast.plans import evaluation, forecast, reforecast as refc, selection
 from limnocast.sources import tables
 from limnocast.sources.tables import read_table
 
@@ -136,6 +136,12 @@ def weather_forecast_bias(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_forecast_bias(_t(spark, root, "weather_forecast"), _t(spark, root, "weather_history"))
 
 
+def bias_corrected_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return weather.bias_corrected_drivers(
+        _t(spark, root, "weather_forecast"), _t(spark, root, "weather_history"), CFG.high_rad_threshold
+    )
+
+
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     return weather.feature_drift(daily_weather_features(spark, root), CFG.cutoff)
 
@@ -204,6 +210,19 @@ def coefficient_draws(spark: SparkSession, root: str) -> DataFrame:
     return draws.drop("sigma")
 
 
+def _later_training(spark, root):
+    feats = forecast.features_between(_t(spark, root, "weather_history"), CFG.cutoff, None, CFG)
+    return model.training_table(_labels(spark, root), feats, CFG.cutoff, None)
+
+
+def predictor_selection(spark: SparkSession, root: str) -> DataFrame:
+    return selection.predictor_selection(_cutoff_training(spark, root), _later_training(spark, root), cfg=CFG)
+
+
+def shared_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return selection.shared_model_comparison(_cutoff_training(spark, root), _later_training(spark, root), CFG)
+
+
 # Ensembles and forecasts ---------------------------------------------------
 
 
@@ -240,6 +259,13 @@ def ensemble_moments(spark: SparkSession, root: str) -> DataFrame:
     return ensemble.ensemble_moments(members)
 
 
+def member_forecast_calibration(spark: SparkSession, root: str) -> DataFrame:
+    inputs = _inputs(spark, root)
+    members, _ = refc.reforecast_members(inputs, CFG)
+    outcomes = observations.holdout_outcomes(inputs.targets, CFG.cutoff, CFG.project_id)
+    return scoring.rank_histogram(members, outcomes.withColumnRenamed(LABEL_VARIABLE, "observation"))
+
+
 def uncertainty_partition(spark: SparkSession, root: str) -> DataFrame:
     members, fit = refc.reforecast_members(_inputs(spark, root), CFG, keep_drivers=True)
     return forecast.uncertainty_partition(members, fit, CFG.seed)
@@ -308,6 +334,15 @@ def paired_skill_vs_climatology(spark: SparkSession, root: str) -> DataFrame:
     return scoring.paired_skill_vs_climatology(_crps(spark, root))
 
 
+def multi_model_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    observed = scoring.outcomes(_t(spark, root, "insitu_targets"), CFG.project_id)
+    return scoring.multi_model_ensemble(_archive(spark, root), observed, CFG.project_id)
+
+
+def bloom_onset_warnings(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.bloom_onset_warnings(_archive(spark, root), _labels(spark, root), project_id=CFG.project_id)
+
+
 def brier_scores(spark: SparkSession, root: str) -> DataFrame:
     return scoring.brier_scores(_scored(spark, root))
 

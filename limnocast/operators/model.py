@@ -83,20 +83,31 @@ def _eta_sql(features: Sequence[str]) -> str:
 
 
 def _sums(
-    rows: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], with_resid: bool, carried: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    label: str,
+    features: Sequence[str],
+    with_resid: bool,
+    carried: Sequence[str] = (),
+    used: Sequence[str] = (),
 ) -> DataFrame:
     """Gradient and Hessian sums per group under its current coefficients ``b_0..b_k``.
 
     The coefficients are constant within a group, so they are grouping keys
     rather than carried aggregates; the aggregation stays a code-generated
     hash aggregation with a map-side partial step.
+
+    ``used`` names a key column per feature, 1 if the group's model has the feature and 0
+    if not.  Then the feature counts as zero, and a one on the diagonal keeps its
+    coefficient at zero without making the system singular.
     """
     k = len(features) + 1
-    xs = ["1.0"] + [_q(f) for f in features]
+    xs = ["1.0"] + ([f"({_q(f)} * {_q(u)})" for f, u in zip(features, used, strict=True)] if used else [_q(f) for f in features])
     y = _q(label)
     aggs = ["count(1) AS n", f"min({y}) AS y_min", f"max({y}) AS y_max"]
     for i, j in _pairs(k):
-        aggs.append(f"sum(__w * {xs[i]} * {xs[j]}) AS h_{i}_{j}")
+        unused = f" + (1.0 - {_q(used[i - 1])})" if used and i == j and i else ""
+        aggs.append(f"sum(__w * {xs[i]} * {xs[j]}){unused} AS h_{i}_{j}")
     for i in range(k):
         aggs.append(f"sum(({y} - __p) * {xs[i]}) AS g_{i}")
     eta = f"({_eta_sql(features)})"
@@ -202,6 +213,7 @@ def fit_logistic(
     tol: float = 1e-7,
     groups: DataFrame | None = None,
     trains: Column | None = None,
+    used: Sequence[str] = (),
 ) -> DataFrame:
     """Maximum-likelihood logistic regression per group, with a fit status.
 
@@ -210,8 +222,11 @@ def fit_logistic(
     keys it has and for which the condition ``trains`` holds, which may use any of its
     columns.  Such rows are stored once and meet their groups anew in each step.
 
+    ``used`` names a key column per feature, 1 in groups whose model has the feature and 0 in
+    the others, whose coefficient for it is 0.  So models of unlike features share all passes.
+
     Returns one row per group: ``keys, status, n, beta, se, sigma,
-    mean_residual`` where ``beta`` and ``se`` are arrays (intercept first),
+    mean_residual, log_likelihood`` where ``beta`` and ``se`` are arrays (intercept first),
     ``sigma`` is the sample sd of the response residuals.  Numbers are NULL
     unless ``status`` is ``ok``.  Status ``one_class``: all labels equal;
     ``singular``: the design columns are linearly dependent; ``not_converged``:
@@ -247,7 +262,7 @@ def fit_logistic(
         if n_groups == 0:
             break
         joined = _join_groups(rows, beta.drop("n"), own, n_groups, trains)
-        stepped = checkpointed(_newton_step(_sums(joined, keys, label, features, False, [*at, "reached"]), keys, k, tol, it == 0))
+        stepped = checkpointed(_newton_step(_sums(joined, keys, label, features, False, [*at, "reached"], used), keys, k, tol, it == 0))
         finished = stepped.where(F.col("status").isNotNull())
         done = finished if done is None else done.unionByName(finished)
         left = stepped.where(F.col("status").isNull())
@@ -256,13 +271,14 @@ def fit_logistic(
     left = left.withColumn("status", F.lit(STATUS_NOT_CONVERGED))
     done = left if done is None else done.unionByName(left) if n_groups else done
     ok = done.where(F.col("status") == STATUS_OK).select(*keys, *coefs)
-    final = _solve_columns(_sums(_join_groups(rows, ok, own, all_groups, trains), keys, label, features, True), k)
+    final = _solve_columns(_sums(_join_groups(rows, ok, own, all_groups, trains), keys, label, features, True, used=used), k)
     exact = lambda c: F.round(c, 10)
     errors = final.select(
         *keys,
         F.array(*[exact(F.sqrt(F.col(f"var_{i}"))) for i in range(k)]).alias("se"),
         exact("sigma").alias("sigma"),
         exact("mean_residual").alias("mean_residual"),
+        exact("likelihood").alias("log_likelihood"),
     )
     return checkpointed(
         done.join(errors, keys, "left").select(
@@ -273,6 +289,7 @@ def fit_logistic(
             "se",
             "sigma",
             "mean_residual",
+            "log_likelihood",
         )
     )
 

@@ -10,12 +10,15 @@ it once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from limnocast.config import CLIMATOLOGY, DEFAULT_PROJECT, LABEL_VARIABLE
+from limnocast.config import CLIMATOLOGY, DEFAULT_PROJECT, LABEL_VARIABLE, PERSISTENCE
+from limnocast.operators.archive import MERGE_FORECAST_SUMMARIES_SQL
+from limnocast.operators.observations import LABEL_SERIES_SQL
 from limnocast.operators.series import select_series, time_window, with_horizon
 from limnocast.functions.columns import (
     clamp01,
@@ -55,6 +58,92 @@ def scored_forecasts(archive: DataFrame, observed: DataFrame, project_id: str =
     )
 
 
+def multi_model_ensemble(
+    archive: DataFrame, observed: DataFrame, project_id: str = DEFAULT_PROJECT, left_out: Sequence[str] = (CLIMATOLOGY, PERSISTENCE)
+) -> DataFrame:
+    """All models' current forecasts as one mixture per site, variable, origin and valid date, scored.
+
+    Models count equally.  The mixture's variance is the mean of the models' variances plus the
+    variance of their means.  Forecasts without a valid mean and spread, those of the past and
+    those of the models ``left_out`` don't take part.
+    """
+    mean, sd = nan_to_null("mean"), nan_to_null("sd")
+    spread = F.when((F.col("family") == "normal") & (sd >= 0), sd * sd).when(
+        (F.col("family") == "bernoulli") & mean.between(0, 1), mean * (1 - mean)
+    )
+    keys = ["reference_datetime", "datetime", "site_id", "variable"]
+    members = archive.where(
+        (F.col("project_id") == project_id)
+        & ~F.col("model_id").isin(list(left_out))
+        & (F.col("datetime") >= F.col("reference_datetime"))
+    ).select(*keys, mean.alias("mean"), spread.alias("spread"))
+    mixed = members.where("mean is not null and spread is not null").groupBy(*keys).agg(
+        F.count("*").alias("models"),
+        F.avg("mean").alias("mean"),
+        F.sqrt(F.avg("spread") + F.var_pop("mean")).alias("sd"),
+    )
+    scored = mixed.join(observed, ["site_id", "datetime", "variable"], "left")
+    crps = crps_normal(F.col("observation"), F.col("mean"), F.col("sd")).alias("crps")
+    return scored.select(*keys, "models", "mean", "sd", "observation", crps)
+
+
+def bloom_onset_warnings(
+    archive: DataFrame, labels: DataFrame, warning: float = 0.5, project_id: str = DEFAULT_PROJECT
+) -> DataFrame:
+    """How often each model, by lead time, warned of blooms that started and of ones that didn't.
+
+    Only days count whose site had no bloom on its last labelled day before.  A forecast warns
+    from a mean of ``warning`` on.
+    """
+    last = F.lag("label").over(Window.partitionBy("site_id").orderBy("datetime"))
+    days = labels.where(F.col("label").isNotNull()).withColumn("last", last).where("last = 0").select("site_id", "datetime", "label")
+    forecasts = archive.where(
+        (F.col("project_id") == project_id)
+        & (F.col("variable") == LABEL_VARIABLE)
+        & nan_to_null("mean").isNotNull()
+        & (F.col("datetime") > F.col("reference_datetime"))
+    )
+    onset, warns = F.col("label") == 1, F.col("mean") >= warning
+    counts = (
+        forecasts.join(days, ["site_id", "datetime"])
+        .transform(with_horizon)
+        .groupBy("model_id", "horizon")
+        .agg(
+            F.count_if(onset).alias("onsets"),
+            F.count_if(onset & warns).alias("hits"),
+            F.count_if(~onset).alias("quiet"),
+            F.count_if(~onset & warns).alias("false_alarms"),
+        )
+    )
+    return counts.withColumns(
+        {"hit_rate": F.expr("try_divide(hits, onsets)"), "false_alarm_rate": F.expr("try_divide(false_alarms, quiet)")}
+    )
+
+
+def rank_histogram(members: DataFrame, outcomes: DataFrame, bins: int = 10) -> DataFrame:
+    """Where outcomes fall among the ensemble members, by site and lead time.
+
+    ``members`` has a ``prediction`` per origin, site, valid date and member, ``outcomes`` an
+    ``observation`` per site and date; NULLs don't count.  Of n members, b lie below the outcome and
+    e equal it: the forecast's weight is spread evenly from b / (n + 1) to (b + e + 1) / (n + 1).
+    An ensemble of the right spread gives all ``bins`` the same ``frequency``.
+    """
+    key = ["site_id", "reference_datetime", "datetime"]
+    y, x = F.col("observation"), F.col("prediction")
+    rows = members.where(x.isNotNull()).join(outcomes.where(y.isNotNull()), ["site_id", "datetime"])
+    ranks = rows.groupBy(*key).agg(F.count("*").alias("n"), F.count_if(x < y).alias("b"), F.count_if(x == y).alias("e"))
+    low, high = F.col("b") / (F.col("n") + 1), (F.col("b") + F.col("e") + 1) / (F.col("n") + 1)
+    share = [
+        F.greatest(F.least(high, F.lit((k + 1) / bins)) - F.greatest(low, F.lit(k / bins)), F.lit(0.0)) / (high - low)
+        for k in range(bins)
+    ]
+    by_lead = ranks.transform(with_horizon).groupBy("site_id", "horizon")
+    found = by_lead.agg(F.count("*").alias("forecasts"), F.array(*map(F.avg, share)).alias("shares"))
+    return found.select("site_id", "horizon", "forecasts", F.posexplode("shares").alias("at", "frequency")).select(
+        "site_id", "horizon", (F.col("at") + 1).alias("bin"), "forecasts", "frequency"
+    )
+
+
 def crps_scores(scored: DataFrame) -> DataFrame:
     """The published score table."""
     return scored.select(
@@ -184,8 +273,6 @@ def approx_crps_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def _scores_sql() -> str:
-    from limnocast.operators.archive import MERGE_FORECAST_SUMMARIES_SQL
-
     crps = crps_normal_sql("observation", "mean", "sd")
     return f"""
 WITH a AS ({MERGE_FORECAST_SUMMARIES_SQL}),
@@ -268,3 +355,42 @@ WHERE variable = 'Bloom_binary_mean' AND mean IS NOT NULL AND observation IS NOT
   AND mean BETWEEN 0 AND 1
 GROUP BY ALL
 """
+
+MULTI_MODEL_ENSEMBLE_SQL = f"""
+WITH a AS (
+  SELECT reference_datetime, datetime, site_id, variable, family,
+    CASE WHEN NOT isnan(mean) THEN mean END AS m, CASE WHEN NOT isnan(sd) THEN sd END AS s
+  FROM ({MERGE_FORECAST_SUMMARIES_SQL})
+  WHERE project_id = 'fwcast' AND model_id NOT IN ('climatology', 'persistenceRW') AND datetime >= reference_datetime
+), v AS (
+  SELECT *, CASE family WHEN 'normal' THEN CASE WHEN s >= 0 THEN s * s END
+    WHEN 'bernoulli' THEN CASE WHEN m BETWEEN 0 AND 1 THEN m - m * m END END AS var FROM a
+), g AS (
+  SELECT reference_datetime, datetime, site_id, variable, count(*) AS models, avg(m) AS mean,
+    sqrt(avg(var) + var_pop(m)) AS sd
+  FROM v WHERE m IS NOT NULL AND var IS NOT NULL GROUP BY ALL
+), o AS (
+  SELECT site_id, CAST(datetime AS DATE) AS datetime, variable,
+    CASE WHEN min(observation) = max(observation) THEN min(observation) END AS observation
+  FROM insitu_targets WHERE project_id = 'fwcast' AND NOT isnan(observation) GROUP BY ALL
+)
+SELECT g.*, o.observation, {crps_normal_sql("o.observation", "g.mean", "g.sd")} AS crps
+FROM g LEFT JOIN o ON g.site_id = o.site_id AND g.datetime = o.datetime AND g.variable = o.variable
+"""
+
+BLOOM_ONSET_WARNINGS_SQL = f"""
+WITH l AS (
+  SELECT site_id, datetime, label, lag(label) OVER (PARTITION BY site_id ORDER BY datetime) AS before
+  FROM ({LABEL_SERIES_SQL}) WHERE label IS NOT NULL
+), f AS (
+  SELECT a.model_id, CAST(a.datetime - a.reference_datetime AS INTEGER) AS horizon, l.label, a.mean >= 0.5 AS warns
+  FROM ({MERGE_FORECAST_SUMMARIES_SQL}) a JOIN l ON a.site_id = l.site_id AND a.datetime = l.datetime
+  WHERE l.before = 0 AND a.project_id = 'fwcast' AND a.variable = 'Bloom_binary_mean'
+    AND a.mean IS NOT NULL AND NOT isnan(a.mean) AND a.datetime > a.reference_datetime
+), c AS (
+  SELECT model_id, horizon, count(*) FILTER (label = 1) AS onsets, count(*) FILTER (label = 1 AND warns) AS hits,
+    count(*) FILTER (label = 0) AS quiet, count(*) FILTER (label = 0 AND warns) AS false_alarms
+  FROM f GROUP BY ALL
+)
+SELECT *, hits / nullif(onsets, 0) AS hit_rate, false_alarms / nullif(quiet, 0) AS false_alarm_rate FROM c
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnocast.config import KELVIN_OFFSET, WEATHER_FEATURES
@@ -127,9 +127,12 @@ def clean_weather_history(history: DataFrame) -> DataFrame:
     ).select("site_id", "datetime", "variable", "prediction", "parameter", "rows")
 
 
-def clean_weather_forecast(forecast: DataFrame) -> DataFrame:
-    """Ensemble issues keyed by issue, site, valid time, member and variable."""
-    key = ["reference_datetime", "site_id", "datetime", "parameter", "variable"]
+def clean_weather_forecast(forecast: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Ensemble issues keyed by issue, site, valid time, member and variable.
+
+    Columns ``kept`` must not vary within a key; they come last.
+    """
+    key = ["reference_datetime", "site_id", "datetime", "parameter", "variable", *kept]
     rows = prepared(forecast, None).drop("day")
     return (
         rows.repartition(*key)
@@ -229,8 +232,8 @@ def weather_ensemble_spread(forecast: DataFrame) -> DataFrame:
     )
 
 
-def weather_forecast_bias(forecast: DataFrame, history: DataFrame) -> DataFrame:
-    """Bias and mean absolute error of ensemble-mean daily forecasts by lead day."""
+def forecast_errors(forecast: DataFrame, history: DataFrame) -> DataFrame:
+    """Ensemble-mean daily forecasts ``f`` beside the past weather ``o`` of their valid day, by lead day."""
     fkeys = ["reference_datetime", "site_id", "day", "variable"]
     f = (
         distinct_rows(prepared(forecast, None), fkeys)
@@ -245,14 +248,56 @@ def weather_forecast_bias(forecast: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.avg("prediction").alias("o"))
         .where(F.col("o").isNotNull())
     )
-    pairs = f.join(o, hkeys).withColumn("lead", F.datediff("day", "reference_datetime"))
-    return pairs.groupBy("site_id", "variable", "lead").agg(
+    return f.join(o, hkeys).withColumn("lead", F.datediff("day", "reference_datetime"))
+
+
+def weather_forecast_bias(forecast: DataFrame, history: DataFrame) -> DataFrame:
+    """Bias and mean absolute error of ensemble-mean daily forecasts by lead day."""
+    return forecast_errors(forecast, history).groupBy("site_id", "variable", "lead").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("f") - F.col("o")).alias("bias"),
         F.avg(F.abs(F.col("f") - F.col("o"))).alias("mae"),
     )
 
 
+def bias_corrected_drivers(forecast: DataFrame, history: DataFrame, threshold: float = 150.0) -> DataFrame:
+    """Daily member features less the bias that was known when their issue was made.
+
+    The bias of a site, variable and lead day is the mean error of earlier forecasts with that
+    lead whose valid day lies before the issue date, or 0 without any, so later weather never
+    changes an issue.  ``corrected`` counts the variables with at least one such error.  Wind
+    and radiation features follow from the corrected means.
+
+    Errors and issues of one site, variable and lead are sorted by day together, so that each
+    issue takes a running mean; such a group has one row per issue, whatever the ensemble's size.
+    """
+    keys = ["reference_datetime", "site_id", "datetime"]
+    features = member_weather_features(forecast, threshold)
+    past = forecast_errors(forecast.where(F.col("variable").isin(list(MODEL_VARIABLES))), history)
+    past = past.select("site_id", "variable", "lead", "day", (F.col("f") - F.col("o")).alias("error"))
+    days = forecast.where(F.col("variable").isin(list(MODEL_VARIABLES)))
+    days = days.select("reference_datetime", "site_id", F.to_date("datetime").alias("datetime")).distinct()
+    asked = days.select(*keys, F.explode(F.array(*map(F.lit, MODEL_VARIABLES))).alias("variable"))
+    asked = asked.withColumns({"lead": F.datediff("datetime", "reference_datetime"), "day": F.col("reference_datetime")})
+    before = Window.partitionBy("site_id", "variable", "lead").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    known = (
+        asked.unionByName(past, allowMissingColumns=True)
+        .withColumn("bias", F.avg("error").over(before))
+        .where(F.col("reference_datetime").isNotNull())
+    )
+    bias = known.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("variable") == v, F.col("bias"))).alias(f"bias_{c}") for v, c in WEATHER_FEATURES.items()],
+        F.count("bias").cast("int").alias("corrected"),
+    )
+    less = {c: F.col(c) - F.coalesce(f"bias_{c}", F.lit(0.0)) for c in WEATHER_FEATURES.values()}
+    corrected = features.join(bias, keys).withColumns(less)
+    derived = {
+        "cumul_wind": wind_magnitude(F.col("northward_wind"), F.col("eastward_wind")),
+        "high_rad": high_rad_flag(F.col("shortwave"), threshold),
+    }
+    return corrected.withColumns(derived).select(*keys, "parameter", *FEATURE_COLUMNS, "corrected")
+
+
 def feature_drift(features: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Feature means in the training and holdout periods per site and month."""
     period = F.when(F.col("datetime") < F.lit(cutoff), F.lit("train")).otherwise(F.lit("holdout"))
@@ -433,3 +478,54 @@ SELECT site_id, CASE WHEN datetime < DATE '2025-01-01' THEN 'train' ELSE 'holdou
   avg(longwave) AS longwave, avg(high_rad) AS high_rad
 FROM d GROUP BY ALL
 """
+
+_CORRECTED = {
+    "air_temperature": "air_temperature",
+    "northward_wind": "northward_wind",
+    "eastward_wind": "eastward_wind",
+    "shortwave": "surface_downwelling_shortwave_flux_in_air",
+    "longwave": "surface_downwelling_longwave_flux_in_air",
+}
+
+BIAS_CORRECTED_DRIVERS_SQL = f"""
+WITH fr AS (
+  SELECT DISTINCT reference_datetime, site_id, datetime, parameter, variable, {_NAN} AS x FROM weather_forecast
+), f AS (
+  SELECT reference_datetime, site_id, CAST(datetime AS DATE) AS day, variable, avg(x) AS f FROM fr GROUP BY ALL
+), hr AS (
+  SELECT DISTINCT site_id, datetime, parameter, variable, {_NAN} AS x FROM weather_history
+), o AS (
+  SELECT site_id, CAST(datetime AS DATE) AS day, variable, avg(x) AS o FROM hr GROUP BY ALL
+), e AS (
+  SELECT f.site_id, f.variable, f.day, f.day - f.reference_datetime AS lead, f.f - o.o AS error
+  FROM f JOIN o ON f.site_id = o.site_id AND f.day = o.day AND f.variable = o.variable WHERE f.f - o.o IS NOT NULL
+), b AS (
+  SELECT i.reference_datetime, i.site_id, i.day, e.variable, avg(e.error) AS bias
+  FROM (SELECT DISTINCT reference_datetime, site_id, day FROM f) i
+  JOIN e ON e.site_id = i.site_id AND e.lead = i.day - i.reference_datetime AND e.day < i.reference_datetime
+  GROUP BY ALL
+), w AS (
+  SELECT reference_datetime, site_id, day, count(*) FILTER (variable IN ({_MODEL_VARS_SQL})) AS corrected,
+    {", ".join(f"max(bias) FILTER (variable = '{v}') AS b_{c}" for c, v in _CORRECTED.items())}
+  FROM b GROUP BY ALL
+), c AS (
+  SELECT m.reference_datetime, m.site_id, m.datetime, m.parameter,
+    {", ".join(f"m.{c} - coalesce(w.b_{c}, 0) AS {c}" for c in _CORRECTED)}, coalesce(w.corrected, 0)::INTEGER AS corrected
+  FROM ({MEMBER_WEATHER_FEATURES_SQL}) m LEFT JOIN w
+    ON m.reference_datetime = w.reference_datetime AND m.site_id = w.site_id AND m.datetime = w.day
+)
+SELECT reference_datetime, site_id, datetime, parameter, {", ".join(_CORRECTED)},
+  abs(northward_wind) + abs(eastward_wind) AS cumul_wind,
+  CASE WHEN shortwave < 150 THEN 0.0 WHEN shortwave >= 150 THEN 1.0 END AS high_rad, corrected
+FROM c
+"""
+
+LATEST_WEATHER_DELIVERIES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT * REPLACE ({_NAN} AS prediction) FROM weather_deliveries
+  QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY reference_datetime, site_id)
+)
+SELECT reference_datetime, site_id, datetime, parameter, variable, avg(prediction) AS prediction,
+  date_diff('hour', CAST(reference_datetime AS TIMESTAMP), datetime)::INTEGER AS horizon_hours, delivered_at
+FROM d GROUP BY ALL
+"""

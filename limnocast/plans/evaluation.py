@@ -3,13 +3,12 @@
 The reforecast members are summarised per origin, site and valid date (mean
 and sample sd), the baselines' current forecasts are read from the archive,
 and all three series are scored against the holdout outcomes with the
-Gaussian CRPS.  The scored table is persisted once and feeds both the
+Gaussian CRPS.  The scored table is checkpointed once and feeds both the
 by-date and the by-horizon summaries.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from limnocast.config import LABEL_VARIABLE, SERIES_NAMES, SERIES_OWN, SITE_LABE
 from limnocast.functions.columns import crps_normal, lookup, mean_if_complete
 from limnocast.operators.ensemble import ensemble_moments
 from limnocast.operators.series import append_forecasts
+from limnocast.session import checkpointed
 
 
 def scored_series(members: DataFrame, baselines: DataFrame, holdout: DataFrame) -> DataFrame:
@@ -91,6 +91,6 @@ def by_horizon(scored: DataFrame) -> DataFrame:
 
 
 def evaluate(members: DataFrame, baselines: DataFrame, holdout: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both comparison tables from one persisted scored table."""
-    scored = scored_series(members, baselines, holdout).persist(StorageLevel.MEMORY_AND_DISK)
+    """Both comparison tables from one stored table of scores."""
+    scored = checkpointed(scored_series(members, baselines, holdout))
     return by_date(scored), by_horizon(scored)

@@ -35,6 +35,15 @@ SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
         ("variable", "string"),
         ("prediction", "double"),
     ),
+    "weather_deliveries": (
+        ("delivered_at", "timestamp_ntz"),
+        ("reference_datetime", "date"),
+        ("site_id", "string"),
+        ("datetime", "timestamp_ntz"),
+        ("parameter", "int"),
+        ("variable", "string"),
+        ("prediction", "double"),
+    ),
     "forecast_summaries": (
         ("model_id", "string"),
         ("reference_datetime", "date"),

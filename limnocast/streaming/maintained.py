@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnocast.config import DEFAULT_PROJECT, LABEL_VARIABLE
 from limnocast.functions.columns import nan_to_null, single_value
 from limnocast.operators import archive, scoring
-from limnocast.operators.weather import FEATURE_COLUMNS, MODEL_VARIABLES, features_from_means
+from limnocast.operators.weather import FEATURE_COLUMNS, MODEL_VARIABLES, clean_weather_forecast, features_from_means
+from limnocast.session import checkpointed
+from limnocast.sources.sinks import path_exists, write_partitioned
+from limnocast.sources.tables import ddl
 from limnocast.streaming.changelog import StreamPaths, current_view, run_until_caught_up, table_stream
 
 
@@ -83,6 +86,36 @@ def summary_archive(spark: SparkSession, folder: str, paths: StreamPaths, max_fi
     return archive.current_archive(spark, paths.store)
 
 
+def weather_issues(spark: SparkSession, folder: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
+    """The newest delivery of every weather issue and site, maintained from a stream of deliveries.
+
+    The store is partitioned by issue date.  A batch reads and rewrites only the issues that
+    it touches, and of each site keeps just the rows of the latest delivery, whole or in part:
+    its other rows may come with later batches.  A repeated batch changes nothing.
+    """
+    schema = ddl("weather_deliveries")
+    rows = table_stream(spark, folder, "weather_deliveries", max_files)
+
+    def replace(batch: DataFrame, _: int) -> None:
+        new = checkpointed(batch.withColumn("prediction", nan_to_null("prediction")))
+        issues = [d for (d,) in new.select("reference_datetime").distinct().collect()]
+        if issues:
+            if path_exists(spark, paths.store):
+                stored = batch.sparkSession.read.schema(schema).parquet(paths.store)
+                new = new.unionByName(stored.where(F.col("reference_datetime").isin(issues)))
+            newest = F.max("delivered_at").over(Window.partitionBy("reference_datetime", "site_id"))
+            kept = new.distinct().withColumn("newest", newest).where("delivered_at = newest").drop("newest")
+            write_partitioned(checkpointed(kept), paths.store, ["reference_datetime"], spread_by=["site_id"])
+
+    run_until_caught_up(rows, paths, output_mode="append", sink=replace)
+    if not path_exists(spark, paths.store):
+        stored = spark.createDataFrame([], schema)
+    else:
+        stored = spark.read.schema(schema).parquet(paths.store)
+    found = clean_weather_forecast(stored, ["delivered_at"])
+    return found.select(*[c for c in found.columns if c != "delivered_at"], "delivered_at")
+
+
 def issue_completeness(
     spark: SparkSession, folder: str, paths: StreamPaths, n_members: int = 31, issue_days: int = 35, max_files: int | None = None
 ) -> DataFrame:

@@ -32,3 +32,7 @@ def stream_issue_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_running_scores(spark: SparkSession, root: str) -> DataFrame:
     return maintained.running_scores(spark, root, StreamPaths.fresh(spark, "running_scores"))
+
+
+def stream_weather_issue_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return maintained.weather_issues(spark, root, StreamPaths.fresh(spark, "weather_issues"))

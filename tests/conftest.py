@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("insitu_targets", "weather_history", "weather_forecast", "forecast_summaries")
+TABLES = ("insitu_targets", "weather_history", "weather_forecast", "weather_deliveries", "forecast_summaries")
 
 
 def data_dir(name: str) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import data_dir
-from limnocast import jobs
+from limnocast import jobs, streaming_jobs
 from limnocast.operators import (
     archive,
     baselines,
@@ -34,6 +34,10 @@ CASES = {
     "issue_completeness": (jobs.issue_completeness, weather.ISSUE_COMPLETENESS_SQL),
     "weather_ensemble_spread": (jobs.weather_ensemble_spread, weather.WEATHER_ENSEMBLE_SPREAD_SQL),
     "weather_forecast_bias": (jobs.weather_forecast_bias, weather.WEATHER_FORECAST_BIAS_SQL),
+    "bias_corrected_drivers": (jobs.bias_corrected_drivers, weather.BIAS_CORRECTED_DRIVERS_SQL),
+    "multi_model_ensemble": (jobs.multi_model_ensemble, scoring.MULTI_MODEL_ENSEMBLE_SQL),
+    "bloom_onset_warnings": (jobs.bloom_onset_warnings, scoring.BLOOM_ONSET_WARNINGS_SQL),
+    "stream_weather_issue_ingest": (streaming_jobs.stream_weather_issue_ingest, weather.LATEST_WEATHER_DELIVERIES_SQL),
     "feature_drift": (jobs.feature_drift, weather.FEATURE_DRIFT_SQL),
     "origin_calendar": (jobs.origin_calendar, calendar.ORIGIN_CALENDAR_SQL),
     "horizon_calendar": (jobs.horizon_calendar, calendar.HORIZON_CALENDAR_SQL),
