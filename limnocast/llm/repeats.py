@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from limnocast.llm.words import mix, split_words, text_slices
 
 #: Text bytes whose windows share a bucket; a bucket is compared by one task.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 #: Words that are hashed at a time; of their equal windows only the first goes on.
 BLOCK_WORDS = 1 << 20
 
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-_BLOB = "bucket int, ids binary, keys binary, firsts binary, counts binary, low binary, high binary, hashes binary"
+_PACKED = "bucket int, ids binary, keys binary, counts binary, gaps binary, hashes binary"
 _LAST = np.iinfo(np.int64).max
 
 
@@ -36,6 +36,16 @@ def window_hashes(words: np.ndarray, size: int, base: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * inverses[: len(sums) - size])
 
 
+def _planes(values: np.ndarray, kind: str) -> bytes:
+    """Whole numbers as bytes, all lowest bytes first: small numbers leave runs of zeros, which compress well."""
+    return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: str) -> np.ndarray:
+    """Undoes ``_planes``."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _later(hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows have an equal one at a lower place, and which at the same or a lower one
     further up in the arrays."""
@@ -54,87 +64,71 @@ def _later(hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return later, spare
 
 
-def _blobs(ids: np.ndarray, keys: np.ndarray, texts: list[np.ndarray], size: int, buckets: int) -> pa.RecordBatch:
-    """The windows of some texts, given as hashes of at least ``size`` words, packed by bucket.
+def _packed(ids: np.ndarray, keys: np.ndarray, texts: list[np.ndarray], size: int, buckets: int) -> pa.RecordBatch:
+    """The windows of some texts, given as hashes of at least ``size`` words, in a row per bucket.
 
-    A row lists its windows' hashes and positions, the latter as gaps (low byte and rest
-    apart, which compresses well).  Windows known to be repeats go without hashes.
+    A row lists its windows' hashes, which text has how many of them, and the gaps between their
+    positions in it.  Windows known to be repeats go without hashes.
     """
-    words = np.concatenate(texts)
     lengths = np.array([len(t) for t in texts])
-    first = np.cumsum(lengths) - lengths
-    windows = lengths - size + 1
+    first, windows = np.cumsum(lengths) - lengths, lengths - size + 1
     doc = np.repeat(np.arange(len(texts)), windows)
-    at = np.arange(len(doc)) + (first - np.cumsum(windows) + windows)[doc]
-    hashes, other = (window_hashes(words, size, base)[at] for base in _BASES)
-    rank = np.empty(len(ids), np.int64)
-    _, rank[:] = np.unique(np.array(list(zip(ids.tolist(), keys.tolist(), strict=True)), dtype="i8,i8"), return_inverse=True)
-    later, spare = _later(hashes, (rank[doc] << 32) | (at - first[doc]))
+    start = np.arange(len(doc)) - (np.cumsum(windows) - windows)[doc]
+    words = np.concatenate(texts)
+    hashes, other = (window_hashes(words, size, base)[first[doc] + start] for base in _BASES)
+    _, rank = np.unique(np.rec.fromarrays([ids, keys]), return_inverse=True)
+    later, spare = _later(hashes, (rank[doc] << 32) | start)
     bucket = ((other >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
     rows = []
 
     def pack(where: int, chosen: np.ndarray, with_hashes: bool) -> None:
-        d, a = doc[chosen], at[chosen]
-        new = np.flatnonzero(np.concatenate(([True], d[1:] != d[:-1])))
-        gaps = np.diff(a, prepend=0)
+        d, s = doc[chosen], start[chosen]
+        new = np.flatnonzero(np.diff(d, prepend=-1))
+        gaps = np.diff(s, prepend=0)
+        gaps[new] = s[new]
         held = d[new]
         rows.append(
             (
                 where,
-                ids[held].tobytes(),
+                _planes(np.diff(ids[held], prepend=0), "<i8"),
                 keys[held].tobytes(),
-                first[held].astype(np.int32).tobytes(),
-                np.diff(new, append=len(d)).astype(np.int32).tobytes(),
-                gaps.astype(np.uint8).tobytes(),
-                (gaps >> 8).astype(np.int32).tobytes(),
+                _planes(np.diff(new, append=len(d)), "<i4"),
+                _planes(gaps, "<i4"),
                 hashes[chosen].tobytes() if with_hashes else b"",
             )
         )
 
     sent = np.flatnonzero(~spare)
     sent = sent[np.argsort(bucket[sent], kind="stable")]
-    edges = np.flatnonzero(np.diff(bucket[sent], prepend=-1).astype(bool)) if len(sent) else []
-    for chosen in np.split(sent, edges[1:]) if len(sent) else []:
+    for chosen in np.split(sent, np.flatnonzero(np.diff(bucket[sent])) + 1):
         pack(int(bucket[chosen[0]]), chosen, True)
     if later.any():
         pack(int(keys[0]) % buckets, np.flatnonzero(later), False)
-    types = [pa.int32(), *[pa.binary()] * 7]
-    names = [c.split()[0] for c in _BLOB.split(", ")]
+    types = [pa.int32(), *[pa.binary()] * 5]
+    names = [c.split()[0] for c in _PACKED.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
 
 def _repeats(group: pa.Table) -> pa.Table:
-    """The repeats among the windows of one bucket: ``key`` of the text, and their ``starts``."""
-    group = group.combine_chunks()
-
-    def flat(name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-        """All values of a packed column, and how many each row has."""
-        column = pa.concat_arrays(group[name].chunks)
-        _, offsets, data = column.buffers()
-        offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
-        # The values of a row need not start at a multiple of their size.
-        part = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].tobytes() if data is not None else b""
-        return np.frombuffer(part, kind), np.diff(offsets) // np.dtype(kind).itemsize
-
-    (ids, _), (keys, _), (first, _), (counts, segments) = flat("ids", np.int64), flat("keys", np.int64), flat("firsts", np.int32), flat("counts", np.int32)
-    (low, n), (high, _), (hashes, hashed) = flat("low", np.uint8), flat("high", np.int32), flat("hashes", np.uint64)
-    gaps = low + (high.astype(np.int64) << 8)
-    # Positions start anew in each row.
-    ends = np.cumsum(gaps)
-    begin = np.cumsum(n) - n
-    at = ends - np.repeat(ends[begin] - gaps[begin], n)
-    segment = np.repeat(np.arange(len(counts)), counts)
-    start = at - first[segment]
-    docs, text = np.unique(np.rec.fromarrays([ids, keys]), return_inverse=True)
-    text = text[segment]
-    repeated = np.repeat(hashed == 0, n)
-    repeated[~repeated] = _later(hashes, ((text << 32) | start)[~repeated])[0]
+    """The repeats among the windows of one bucket, as ``key`` of the text and ``start``."""
+    ids, keys, counts, starts, hashes, known = [], [], [], [], [], []
+    for row in group.drop(["bucket"]).to_batches():
+        for i, k, c, g, h in zip(*row.columns, strict=True):
+            ids.append(np.cumsum(_numbers(i.as_py(), "<i8")))
+            keys.append(np.frombuffer(k.as_py(), np.int64))
+            counts.append(n := _numbers(c.as_py(), "<i4"))
+            gaps = _numbers(g.as_py(), "<i4")
+            begin, at = np.cumsum(n) - n, np.cumsum(gaps)
+            starts.append(at - np.repeat(at[begin] - gaps[begin], n))
+            hashes.append(np.frombuffer(h.as_py(), np.uint64))
+            known.append(np.full(len(gaps), not len(hashes[-1])))
+    texts, text = np.unique(np.rec.fromarrays([np.concatenate(ids), np.concatenate(keys)]), return_inverse=True)
+    text, start, repeated = np.repeat(text, np.concatenate(counts)), np.concatenate(starts), np.concatenate(known)
+    repeated[~repeated] = _later(np.concatenate(hashes), ((text << 32) | start)[~repeated])[0]
     text, start = text[repeated], start[repeated]
+    # Rows of one text together compress well.
     order = np.argsort(text, kind="stable")
-    text, start = text[order], start[order]
-    new = np.flatnonzero(np.diff(text, prepend=-1))
-    starts = pa.ListArray.from_arrays(pa.array(np.append(new, len(text)), pa.int32()), pa.array(start, pa.int32()))
-    return pa.table({"key": pa.array(docs["f1"][text[new]], pa.int64()), "starts": starts})
+    return pa.table({"key": pa.array(texts["f1"][text[order]], pa.int64()), "start": pa.array(start[order], pa.int32())})
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -143,8 +137,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, window_words: int = 20) -> DataFrame:
-    """The windows of ``docs`` (``doc_id``, ``text``, ``_key``) that occurred before: ``key`` and
-    ``starts``, positions counted in words, in one or more rows per text."""
+    """The windows of ``docs`` (``doc_id``, ``text``, ``_key``) that occurred before, as ``key`` and
+    ``start``, the window's position counted in words."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
@@ -159,13 +153,13 @@ def repeated_windows(docs: DataFrame, window_words: int = 20) -> DataFrame:
                     held.append((ids[at + i], keys[at + i], found.hash[found.first[i] : found.first[i + 1]]))
                 words += len(found.hash)
                 if words >= BLOCK_WORDS and held:
-                    yield _blobs(*_columns(held), window_words, buckets)
+                    yield _packed(*_columns(held), window_words, buckets)
                     held, words = [], 0
         if held:
-            yield _blobs(*_columns(held), window_words, buckets)
+            yield _packed(*_columns(held), window_words, buckets)
 
-    packed = docs.select(F.col("doc_id").cast("long"), "_key", "text").mapInArrow(windows, _BLOB)
-    return packed.groupBy("bucket").applyInArrow(_repeats, "key long, starts array<int>")
+    packed = docs.select(F.col("doc_id").cast("long"), "_key", "text").mapInArrow(windows, _PACKED)
+    return packed.groupBy("bucket").applyInArrow(_repeats, "key long, start int")
 
 
 def _columns(held: list[tuple]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -192,7 +186,7 @@ def drop_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     keyed = _keyed(docs)
-    starts = repeated_windows(keyed, window_words).groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("_starts"))
+    starts = repeated_windows(keyed, window_words).groupBy("key").agg(F.collect_list("start").alias("_starts"))
     joined = keyed.join(starts, F.col("_key") == F.col("key"), "left").select("text", "_starts", *others)
     schema = docs.select("text", *others).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
