@@ -145,7 +145,8 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shards: int = 64, seed:
         F.expr(f"least(at + size, (part + 1) * {block_words}) - part * {block_words}").alias("ends"),
     )
     same = F.col("source").eqNullSafe(F.col("from")) & (F.col("part") == F.col("block"))
-    spans = pieces.join(turns, same).where("begins < until")
+    # There is a turn for every block of the corpus, more than the ranges' size lets Spark expect.
+    spans = pieces.join(turns.hint("merge"), same).where("begins < until")
     return Mix(
         sizes,
         sources,
