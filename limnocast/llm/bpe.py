@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,8 +29,8 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-#: Encodings kept by a Python worker; beyond that it starts afresh.
-CACHED_PIECES = 600_000
+#: Encodings, and pairs of tokens known to fit, that a task keeps; beyond that it starts afresh.
+CACHED_PIECES, CACHED_PAIRS = 100_000, 300_000
 _NEVER = 1 << 60
 
 
@@ -43,18 +42,26 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Vocabulary:
-    """Tokens, merges and special tokens of a byte-level BPE file (JSON text)."""
+class Tokens:
+    """Tokens and special tokens of a byte-level BPE file (JSON text)."""
 
     def __init__(self, source: str) -> None:
-        spec = json.loads(source)
-        model, alphabet = spec["model"], byte_alphabet()
-        if model["type"] != "BPE" or spec.get("normalizer") or spec["pre_tokenizer"]["type"] != "ByteLevel":
+        spec, alphabet = json.loads(source), byte_alphabet()
+        if spec["model"]["type"] != "BPE" or spec.get("normalizer") or spec["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("not a byte-level BPE vocabulary without normalizer")
         to_bytes = lambda token: bytes(alphabet[c] for c in token)
-        self.ids = {to_bytes(t): i for t, i in model["vocab"].items()}
+        self.ids = {to_bytes(t): i for t, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.tokens = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        self.merges = ((self.ids[to_bytes(left)], self.ids[to_bytes(right)]) for left, right in pairs)
+
+
+class Vocabulary(Tokens):
+    """Encodes texts by the merges of a byte-level BPE file (JSON text)."""
+
+    def __init__(self, source: str) -> None:
+        super().__init__(source)
         #: Encodings of the text pieces met so far, as int32 bytes.
         self.pieces: dict[str, bytes] = {}
 
@@ -64,8 +71,7 @@ class Vocabulary:
         self._heads = {i: ((i, _NEVER),) for i in self.ids.values()}
         self._tails = dict(self._heads)
         made: dict[int, int] = {}
-        for rank, pair in enumerate(model["merges"]):
-            left, right = (self.ids[to_bytes(t)] for t in (pair.split(" ") if isinstance(pair, str) else pair))
+        for rank, (left, right) in enumerate(self.merges):
             both = self.ids[self.tokens[left] + self.tokens[right]]
             if both in made or max(made.get(left, -1), made.get(right, -1)) >= rank:
                 raise ValueError("a token has two merges, or one before its parts")
@@ -139,6 +145,8 @@ class Vocabulary:
         special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         if len(self.pieces) > CACHED_PIECES:
             self.pieces.clear()
+        if len(self._fits) > CACHED_PAIRS:
+            self._fits.clear()
         known, split = self.pieces, []
         for text in texts:
             if special.search(text):
@@ -167,12 +175,6 @@ def _words(piece: str) -> list[bytes]:
     return [w.encode() for w in _WORD.findall(piece)]
 
 
-@lru_cache(maxsize=1)
-def _vocabulary(source: str) -> Vocabulary:
-    """Kept while a Python worker lives, so its tasks share what they have encoded."""
-    return Vocabulary(source)
-
-
 def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` (array of int) of every text of ``docs``.
 
@@ -184,7 +186,8 @@ def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         source = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(source)
+        # Goes with the task: workers live on, and later stages need their memory.
+        vocabulary = Vocabulary(source)
         for batch in batches:
             for at, _, offsets in text_slices(batch.column(1)):
                 ids = vocabulary.encode([t or "" for t in batch.column(1).slice(at, len(offsets) - 1).to_pylist()])
@@ -205,7 +208,7 @@ def decode_texts(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     column = encoded.drop("text").columns.index("token_ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _vocabulary(source).tokens
+        tokens = Tokens(source).tokens
         table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         for batch in batches:
             texts = [

@@ -30,17 +30,18 @@ _inverses = np.ones(1, dtype=np.uint64)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n-1 of an odd base modulo 2**64, and their inverses."""
+    """Powers 0 to n-1 of an odd base modulo 2**64, and their inverses; kept for slices of usual size."""
     global _powers, _inverses
-    if len(_powers) < n:
-        size = max(n, SLICE_BYTES + 1)
 
-        def powers(base: int) -> np.ndarray:
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            return np.cumprod(steps, dtype=np.uint64)
+    def powers(base: int, size: int) -> np.ndarray:
+        steps = np.full(size, base, dtype=np.uint64)
+        steps[0] = 1
+        return np.cumprod(steps, dtype=np.uint64)
 
-        _powers, _inverses = powers(_BASE), powers(pow(_BASE, -1, 2**64))
+    if n > SLICE_BYTES + 1:
+        return powers(_BASE, n), powers(pow(_BASE, -1, 2**64), n)
+    if len(_powers) < n:
+        _powers, _inverses = powers(_BASE, SLICE_BYTES + 1), powers(pow(_BASE, -1, 2**64), SLICE_BYTES + 1)
     return _powers[:n], _inverses[:n]
 
 
