@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from limnocast.llm.totals import running_total
 from limnocast.session import checkpointed
 
-#: Groups of more than one in so many parts of a shard are placed one by one, and so are the last, so many per shard.
-PACKED = 64
+#: Groups of more than one in so many parts of a shard are placed one by one, before the others.
+LARGE = 8
 
 
 def _pick(values: list, index: Column, kind: str) -> Column:
@@ -42,26 +42,31 @@ def pack(groups: list[tuple], room: list[int]) -> list[tuple]:
 
 
 def _propagated(groups: DataFrame, room: list[int]) -> tuple[list[DataFrame], list[tuple]]:
-    """Lets groups (``link``, ``members``, ``labels``) adopt shards, until few enough are left to ``pack``.
+    """Lets groups (``link``, ``members``, ``labels``) adopt shards until none is left that fits anywhere.
 
-    Returns the adopted shards, as ``link`` and ``shard``, and the groups that are left.
+    Returns the adopted shards, as ``link`` and ``shard``, and the groups that are left.  These are
+    fewer than the shards: each is larger than any shard's room, and together they still have room.
     Takes the places off ``room``.
     """
     homes, turn = [], 0
-    while (left := groups.count()) > PACKED * len(room):
+    while True:
         free = F.array(*(F.lit(n).cast("long") for n in room))
-        held = F.filter("labels", lambda s: F.element_at(free, s + 1) >= F.col("members"))
-        # Without a neighbour where there is room, a shard is drawn in proportion to its free places.
-        lot = F.floor(F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30) * sum(room))
-        ends = F.array(*(F.lit(n).cast("long") for n in accumulate(room)))
-        aim = F.coalesce(F.get(held, F.lit(0)), F.size(F.filter(ends, lambda e: e <= lot)))
-        aimed = running_total(groups.withColumn("aim", aim), F.col("aim"), F.col("members"), "before", order="link")
-        aimed = checkpointed(aimed.withColumn("fits", F.col("before") + F.col("members") <= F.element_at(free, F.col("aim") + 1)))
-        for row in aimed.where("fits").groupBy("aim").agg(F.sum("members").alias("n")).collect():
+        fits = lambda s: F.element_at(free, s + 1) >= F.col("members")
+        # The labels of full shards lose their hold; without another, any shard with room may take the group.
+        held = F.filter("labels", fits)
+        others = F.filter(F.sequence(F.lit(0), F.lit(len(room) - 1)), fits)
+        other = F.get(others, F.pmod(F.xxhash64("link", F.lit(turn)), F.greatest(F.size(others), F.lit(1))).cast("int"))
+        aimed = checkpointed(groups.withColumn("aim", F.coalesce(F.get(held, F.lit(0)), other)))
+        stuck = aimed.where("aim is null").select("link", "members")
+        placed = running_total(aimed.where("aim is not null"), F.col("aim"), F.col("members"), "before", order="link")
+        placed = checkpointed(placed.withColumn("fits", F.col("before") + F.col("members") <= F.element_at(free, F.col("aim") + 1)))
+        moved = placed.where("fits").groupBy("aim").agg(F.sum("members").alias("n")).collect()
+        if not moved:
+            return homes, [tuple(r) for r in stuck.collect()]
+        for row in moved:
             room[row["aim"]] -= row["n"]
-        homes.append(aimed.where("fits").select("link", F.col("aim").alias("shard")))
-        groups, turn = aimed.where("not fits").select("link", "members", "labels"), turn + 1
-    return homes, [tuple(r) for r in groups.select("link", "members").collect()] if left else []
+        homes.append(placed.where("fits").select("link", F.col("aim").alias("shard")))
+        groups, turn = aimed.drop("aim").join(homes[-1], "link", "left_anti"), turn + 1
 
 
 def balanced_shards(docs: DataFrame, link: str, shards: int = 40) -> DataFrame:
@@ -72,13 +77,12 @@ def balanced_shards(docs: DataFrame, link: str, shards: int = 40) -> DataFrame:
     ``shards`` - 1) and ``slot``, which numbers a shard's documents from 0 without gaps.
 
     Linked documents start with shards drawn by hash as labels, which take up no room.
-    Groups that are large for a shard are placed first.  Then, round by round, the members
-    of each other group adopt the label most common among them whose shard has room for
-    all, or else a shard with free places; a shard takes whole groups while they fit.  This
-    ends when few groups are left, which are placed one by one.  So a group is split only if
-    no shard has room for all of it when its turn comes, and then over as few as possible.
-    Documents without neighbours fill up the free places exactly.  Groups are only counted,
-    never gathered; the driver sees at most some ``PACKED`` groups per shard at a time.
+    Groups that are large for a shard, at most ``LARGE`` per shard, are placed first.  Then,
+    round by round, the members of each other group adopt the label most common among them
+    whose shard has room for all, or else any such shard; a shard takes whole groups while they
+    fit.  So a group is split only if no shard has room for all of it when its turn comes, and
+    then over as few as possible.  Documents without neighbours fill up the free places exactly.
+    Groups are only counted, never gathered.
     """
     rows = checkpointed(docs.select("doc_id", F.col(link).alias("link")))
     total = rows.count()
@@ -90,7 +94,7 @@ def balanced_shards(docs: DataFrame, link: str, shards: int = 40) -> DataFrame:
     groups = held.groupBy("link").agg(F.sum("n").alias("members"), order["label"].alias("labels")).where("members > 1")
     groups = checkpointed(groups)
 
-    large = F.col("members") * PACKED > total // shards
+    large = F.col("members") * LARGE > total // shards
     spans = pack([tuple(r) for r in groups.where(large).select("link", "members").collect()], room)
     homes, left = _propagated(groups.where(~large), room)
     spans += pack(left, room)

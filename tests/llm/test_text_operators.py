@@ -172,6 +172,25 @@ def test_shards_unite_pairs_without_spare_room(spark):
     assert all(where[i] == where[i + 1] for i in range(0, 1200, 2))
 
 
+def test_propagation_places_groups_round_by_round(spark, monkeypatch):
+    """Each round leaves fewer links cut, and the last few groups are not left to the driver."""
+    links = [f"g{i // 4}" for i in range(1600)] + [None] * 37
+    docs = table(spark, links, link=links)
+    rounds, total = [], sharding.running_total
+
+    def watched(df, group, amount, out, order="doc_id"):
+        if out == "before":
+            rounds.append(df.count())
+        return total(df, group, amount, out, order)
+
+    monkeypatch.setattr(sharding, "running_total", watched)
+    packed, pack = [], sharding.pack
+    monkeypatch.setattr(sharding, "pack", lambda groups, room: packed.extend(groups) or pack(groups, room))
+    placed = sharding.balanced_shards(docs, "link", shards=5).join(docs, "doc_id")
+    assert rounds[0] == 400 and all(a > b for a, b in zip(rounds, rounds[1:])) and len(packed) < 5
+    assert sharding.cut_share(placed, "link") < 0.01
+
+
 def test_mix_takes_targets_to_the_word(spark):
     rng = random.Random(5)
     texts = [prose(rng, rng.randint(1, 400)) for _ in range(60)] + ["", None]
