@@ -26,6 +26,8 @@ from limnocast.llm.words import text_slices
 ORDER = 3
 #: Training takes at most so many documents of a language, each of at most so many bytes.
 DOCS_PER_LANGUAGE, DOC_BYTES = 600, 20_000
+#: Training documents of a language are first chosen within so many parts of it.
+CELLS = 16
 UNKNOWN = "und"
 LETTER = r"\p{L}"
 
@@ -127,8 +129,11 @@ def training_texts(docs: DataFrame, usable: Column) -> dict[str, pa.Array]:
     """A bounded sample of labelled texts by ``lang``: for each language, the
     ``DOCS_PER_LANGUAGE`` documents first in hash order among the ``usable`` ones."""
     fit = docs.where(usable & F.col("lang").isNotNull() & (F.octet_length("text") <= DOC_BYTES) & F.col("text").rlike(LETTER))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = fit.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= DOCS_PER_LANGUAGE)
+    chosen = fit.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(CELLS)).alias("cell"))
+    # The first of a language are among the first of its cells, so no task sorts a whole language.
+    for group in (["lang", "cell"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= DOCS_PER_LANGUAGE)
     rows = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
     found = rows.select("lang", "text").toArrow()
     return {x: found.filter(pc.equal(found["lang"], x))["text"].combine_chunks() for x in sorted(pc.unique(found["lang"]).to_pylist())}
@@ -159,6 +164,8 @@ def predict_languages(docs: DataFrame, samples: dict[str, pa.Array]) -> DataFram
         chance = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
         return pd.DataFrame({"lang": np.array(model.languages, dtype=object)[best], "score": chance})
 
+    # Otherwise a filter on the result would run the function once more, in further Python workers.
+    predict = predict.asNondeterministic()
     known = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
     return (
         docs.withColumn("_found", predict("text"))
