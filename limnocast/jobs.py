@@ -12,10 +12,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnocast.config import DEFAULT_CONFIG, LABEL_VARIABLE
-from limnocast.operators import archive, baselines, calendar, ensemble, model, observations, quality, scoring, weather
-from limnocast.plans import evaluation, forecast, reforecast as refc, selection
+from limnocast.operators import (
+    archive,
+    baselines,
+    calendar,
+    calibration,
+    ensemble,
+    episodes,
+    model,
+    observations,
+    quality,
+    scoring,
+    weather,
+)
+from limnocast.plans import carryover, evaluation, forecast, redelivery, reforecast as refc, selection
 from limnocast.sources import tables
 from limnocast.sources.tables import read_table
 
@@ -97,6 +110,11 @@ def bloom_rates(spark: SparkSession, root: str) -> DataFrame:
     return observations.bloom_rates(_labels(spark, root))
 
 
+def bloom_episodes(spark: SparkSession, root: str) -> DataFrame:
+    observed = scoring.outcomes(_t(spark, root, "insitu_targets"), CFG.project_id)
+    return episodes.bloom_episodes(_labels(spark, root), observed.where(F.col("variable") == "Chla_ugL_mean"))
+
+
 def site_lookup(spark: SparkSession, root: str) -> DataFrame:
     return observations.site_lookup(_t(spark, root, "insitu_targets"))
 
@@ -254,6 +272,14 @@ def rolling_refit_reforecast(spark: SparkSession, root: str) -> DataFrame:
     return refc.rolling_refit_reforecast(_inputs(spark, root), CFG)
 
 
+def carryover_reforecast(spark: SparkSession, root: str) -> DataFrame:
+    return carryover.carryover_reforecast(_inputs(spark, root), CFG)
+
+
+def weather_redelivery_impact(spark: SparkSession, root: str) -> DataFrame:
+    return redelivery.redelivery_impact(_inputs(spark, root), _t(spark, root, "weather_deliveries"), CFG)
+
+
 def ensemble_moments(spark: SparkSession, root: str) -> DataFrame:
     members, _ = refc.reforecast_members(_inputs(spark, root), CFG)
     return ensemble.ensemble_moments(members)
@@ -343,6 +369,14 @@ def bloom_onset_warnings(spark: SparkSession, root: str) -> DataFrame:
     return scoring.bloom_onset_warnings(_archive(spark, root), _labels(spark, root), project_id=CFG.project_id)
 
 
+def skill_difference_test(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.skill_differences(_crps(spark, root))
+
+
+def recalibrated_bloom_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return calibration.recalibrated_forecasts(_archive(spark, root), _labels(spark, root), CFG.project_id)
+
+
 def brier_scores(spark: SparkSession, root: str) -> DataFrame:
     return scoring.brier_scores(_scored(spark, root))
 

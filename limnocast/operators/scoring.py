@@ -227,6 +227,34 @@ def paired_skill_vs_climatology(scores: DataFrame, reference: str = CLIMATOLOGY)
     )
 
 
+def skill_differences(scores: DataFrame) -> DataFrame:
+    """Mean CRPS of every two models on the forecasts both made, and the standard error of the difference.
+
+    Forecasts valid in the same month count as dependent, so the error comes from monthly sums;
+    with a single month it is NULL.  Pairs are summed as the join finds them, within its tasks:
+    only one row per pair of models, month and task is shuffled.
+    """
+    keys = ["variable", "site_id", "reference_datetime", "datetime"]
+    rows = scores.where(F.col("crps").isNotNull() & (F.col("horizon") >= 0))
+    side = lambda x: rows.select(*keys, F.col("model_id").alias(f"model_{x}"), F.col("crps").alias(f"crps_{x}"))
+    pair = ["variable", "model_a", "model_b"]
+    shared = side("a").join(side("b"), keys).where("model_a < model_b")
+    monthly = shared.groupBy(*pair, F.trunc("datetime", "month").alias("month")).agg(
+        F.count("*").alias("n"), F.sum("crps_a").alias("a"), F.sum("crps_b").alias("b")
+    )
+    totals = monthly.groupBy(*pair).agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("months"),
+        (F.sum("a") / F.sum("n")).alias("crps_a"),
+        (F.sum("b") / F.sum("n")).alias("crps_b"),
+        F.collect_list(F.struct("n", (F.col("a") - F.col("b")).alias("difference"))).alias("by_month"),
+    )
+    excess = lambda m: m["difference"] - m["n"] * (F.col("crps_a") - F.col("crps_b"))
+    squares = F.aggregate("by_month", F.lit(0.0), lambda total, m: total + excess(m) * excess(m))
+    error = F.sqrt(F.col("months") / (F.col("months") - 1) * squares) / F.col("n")
+    return totals.select(*pair, "n", "months", "crps_a", "crps_b", F.when(F.col("months") > 1, error).alias("std_error"))
+
+
 def _probability_rows(scored: DataFrame, variable: str) -> DataFrame:
     return scored.where(
         (F.col("variable") == variable)
@@ -339,6 +367,23 @@ SELECT model_id, variable, site_id, count(*) AS n, avg(cm) AS crps_model, avg(cc
 FROM p GROUP BY ALL
 """
 
+SKILL_DIFFERENCES_SQL = f"""
+WITH s AS (SELECT * FROM ({CRPS_SCORES_SQL}) WHERE crps IS NOT NULL AND horizon >= 0), p AS (
+  SELECT a.variable, a.model_id AS model_a, b.model_id AS model_b, date_trunc('month', a.datetime) AS month,
+    a.crps AS ca, b.crps AS cb
+  FROM s a JOIN s b USING (variable, site_id, reference_datetime, datetime) WHERE a.model_id < b.model_id
+), t AS (
+  SELECT variable, model_a, model_b, count(*) AS n, count(DISTINCT month) AS months, avg(ca) AS crps_a, avg(cb) AS crps_b,
+    avg(ca - cb) AS d
+  FROM p GROUP BY ALL
+), e AS (
+  SELECT variable, model_a, model_b, month, sum(ca - cb - d) AS e FROM p JOIN t USING (variable, model_a, model_b) GROUP BY ALL
+), v AS (SELECT variable, model_a, model_b, sum(e * e) AS v FROM e GROUP BY ALL)
+SELECT variable, model_a, model_b, n, months, crps_a, crps_b,
+  CASE WHEN months > 1 THEN sqrt(months / (months - 1) * v) / n END AS std_error
+FROM t JOIN v USING (variable, model_a, model_b)
+"""
+
 BRIER_SCORES_SQL = f"""
 SELECT model_id, horizon, count(*) AS n,
   avg((least(greatest(mean, 0.0), 1.0) - observation) ^ 2) AS brier, avg(observation) AS base_rate

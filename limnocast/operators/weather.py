@@ -91,12 +91,15 @@ def daily_weather_features(history: DataFrame, threshold: float = 150.0) -> Data
     return out.withColumnRenamed("day", "datetime").select("site_id", "datetime", *FEATURE_COLUMNS)
 
 
-def member_weather_features(forecast: DataFrame, threshold: float = 150.0) -> DataFrame:
-    """Daily model features per issue, site, valid day and weather member."""
+def member_weather_features(forecast: DataFrame, threshold: float = 150.0, kept: Sequence[str] = ()) -> DataFrame:
+    """Daily model features per issue, site, valid day and weather member.
+
+    Columns ``kept`` keep rows that differ in them apart; they come last.
+    """
     rows = prepared(forecast).select(
-        "reference_datetime", "site_id", "datetime", "parameter", "variable", "prediction", "day"
+        "reference_datetime", "site_id", "datetime", "parameter", "variable", "prediction", "day", *kept
     )
-    keys = ["reference_datetime", "site_id", "day", "parameter"]
+    keys = ["reference_datetime", "site_id", "day", "parameter", *kept]
     out = _daily_features(rows, keys, threshold)
     return out.select(
         "reference_datetime",
@@ -104,6 +107,7 @@ def member_weather_features(forecast: DataFrame, threshold: float = 150.0) -> Da
         F.col("day").alias("datetime"),
         "parameter",
         *FEATURE_COLUMNS,
+        *kept,
     )
 
 

@@ -228,25 +228,33 @@ def publish_replay(
     return written
 
 
+def mean_probability(weather: DataFrame, fit: DataFrame, cfg: ForecastConfig, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Probability per site, origin and valid date from the unrounded fit, mean over weather members.
+
+    ``weather`` has member features with the origin in ``reference_datetime``.  Rows that differ
+    in the columns ``kept`` stay apart.
+    """
+    ok = fit.where(F.col("status") == STATUS_OK).select(*ORIGIN_KEYS, "beta")
+    rows = (
+        weather.where(F.col("cumul_wind").isNotNull() & F.col("longwave").isNotNull() & F.col("high_rad").isNotNull())
+        .where(F.datediff("datetime", "reference_datetime").between(0, cfg.horizon))
+        .join(bounded_broadcast(ok, ok.count()), list(ORIGIN_KEYS))
+        .withColumn("p", inverse_logit(linear_predictor(F.col("beta"), ("cumul_wind", "longwave", "high_rad"))))
+    )
+    return rows.groupBy("site_id", "reference_datetime", "datetime", *kept).agg(
+        F.avg("p").alias("probability"), F.count(F.lit(1)).alias("members")
+    )
+
+
 def point_forecast(inputs: Inputs, forecast_date: dt.date, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Deterministic probability per site and valid date: unrounded fit, mean over weather members."""
     origins = available_origins(inputs.forecast, forecast_date, forecast_date, cfg)
     fit = dated_fit(inputs, origins, forecast_date, forecast_date, cfg)
-    ok = fit.where(F.col("status") == STATUS_OK).select(*ORIGIN_KEYS, "beta")
     issue = forecast_date - dt.timedelta(days=cfg.issue_lag_days)
     weather = member_weather_features(
         inputs.forecast.where(F.col("reference_datetime") == F.lit(issue)), cfg.high_rad_threshold
-    ).where(F.col("cumul_wind").isNotNull() & F.col("longwave").isNotNull() & F.col("high_rad").isNotNull())
-    horizon = F.datediff("datetime", F.lit(forecast_date))
-    rows = (
-        weather.withColumn("reference_datetime", F.lit(forecast_date))
-        .where(horizon.between(0, cfg.horizon))
-        .join(bounded_broadcast(ok, ok.count()), list(ORIGIN_KEYS))
-        .withColumn("p", inverse_logit(linear_predictor(F.col("beta"), ("cumul_wind", "longwave", "high_rad"))))
-    )
-    return rows.groupBy("site_id", "reference_datetime", "datetime").agg(
-        F.avg("p").alias("probability"), F.count(F.lit(1)).alias("members")
-    ).select(
+    ).withColumn("reference_datetime", F.lit(forecast_date))
+    return mean_probability(weather, fit, cfg).select(
         "site_id",
         "reference_datetime",
         "datetime",

@@ -11,6 +11,7 @@ from limnocast.operators import (
     archive,
     baselines,
     calendar,
+    episodes,
     model,
     observations,
     quality,
@@ -37,6 +38,8 @@ CASES = {
     "bias_corrected_drivers": (jobs.bias_corrected_drivers, weather.BIAS_CORRECTED_DRIVERS_SQL),
     "multi_model_ensemble": (jobs.multi_model_ensemble, scoring.MULTI_MODEL_ENSEMBLE_SQL),
     "bloom_onset_warnings": (jobs.bloom_onset_warnings, scoring.BLOOM_ONSET_WARNINGS_SQL),
+    "bloom_episodes": (jobs.bloom_episodes, episodes.BLOOM_EPISODES_SQL),
+    "skill_difference_test": (jobs.skill_difference_test, scoring.SKILL_DIFFERENCES_SQL),
     "stream_weather_issue_ingest": (streaming_jobs.stream_weather_issue_ingest, weather.LATEST_WEATHER_DELIVERIES_SQL),
     "feature_drift": (jobs.feature_drift, weather.FEATURE_DRIFT_SQL),
     "origin_calendar": (jobs.origin_calendar, calendar.ORIGIN_CALENDAR_SQL),
