@@ -79,11 +79,12 @@ def resample(docs: DataFrame, labels: DataFrame, wanted: Column, keep_share: flo
     ``docs`` has a unique ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and the columns
     of the condition ``wanted``.  ``keep_share`` of the documents are kept, by default as
     large a share as is wanted among the labelled ones.  Returns per document ``doc_id``,
-    ``log_weight`` (per word and pair; NULL without a word) and ``kept``.  Documents
+    ``log_weight`` (of the whole text; NULL without a word) and ``kept``.  Documents
     without words rank last.  Equal texts have equal weights, but noise of their own.
     Without a wanted label all weights are 0 and the draw is uniform.
 
-    The noise of a document with n words and pairs is divided by n, as the weight is.
+    A long text has more to tell the models apart by, so its weight is further from 1 and
+    chance decides less about it than about a short one.
     """
     chosen = labels.where(wanted).orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(TARGET_DOCS)
     target = bucket_counts(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
@@ -101,12 +102,12 @@ def resample(docs: DataFrame, labels: DataFrame, wanted: Column, keep_share: flo
         for count, buckets, owner in _features(pa.array(texts, pa.large_string(), from_pandas=True)):
             parts.append((np.bincount(owner, ratio[buckets], count), np.bincount(owner, minlength=count)))
         weight, n = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0), np.zeros(0, int))
-        return pd.DataFrame({"weight": np.where(n > 0, weight / np.maximum(n, 1), np.nan), "n": n})
+        return pd.DataFrame({"weight": weight, "n": n})
 
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
-    score = F.col("w.weight") - F.log(-F.log(uniform)) / F.col("w.n")
-    # Scores as whole numbers of 2**-40, which keep their order when compared bit by bit.
-    rank = F.when(F.col("w.n") > 0, (F.least(F.greatest(score, F.lit(-1e5)), F.lit(1e5)) + 2e5) * float(1 << 40)).otherwise(0)
+    score = F.col("w.weight") - F.log(-F.log(uniform))
+    # Scores as whole numbers of 2**-30, which keep their order when compared bit by bit.
+    rank = F.when(F.col("w.n") > 0, (F.least(F.greatest(score, F.lit(-1e9)), F.lit(1e9)) + 2e9) * float(1 << 30)).otherwise(0)
     scored = checkpointed(
         docs.select("doc_id", weigh("text").alias("w")).select(
             "doc_id", F.when(F.col("w.n") > 0, F.col("w.weight")).alias("log_weight"), rank.cast("long").alias("rank")

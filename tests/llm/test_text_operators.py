@@ -9,6 +9,7 @@ import os
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -224,3 +225,14 @@ def test_resampling_prefers_texts_like_the_wanted(spark):
     found = {r.doc_id: r for r in resampling.resample(docs, labels, F.col("quality") == 1, keep_share=0.7).collect()}
     assert sum(r.kept for r in found.values()) == round(0.7 * 101)
     assert not any(found[i].kept for i in range(80, 101)) and found[100].log_weight is None
+
+
+def test_resampling_draws_in_proportion_to_the_weights(spark):
+    """Of two texts with many copies each, few are drawn, so their shares follow their weights."""
+    docs = table(spark, ["alpha", "beta"] * 20_000).repartition(4)
+    labels = spark.createDataFrame([(i, int(i % 2 == 0 or i % 3 == 0)) for i in range(3000)], "doc_id long, quality int")
+    found = resampling.resample(docs, labels, F.col("quality") == 1, keep_share=0.05)
+    drawn = {r.text: r for r in found.join(docs, "doc_id").groupBy("text").agg(F.count_if("kept").alias("n"), F.max("log_weight").alias("w")).collect()}
+    odds = np.exp(drawn["alpha"].w - drawn["beta"].w)
+    assert odds == pytest.approx(3, rel=0.01) and sum(r.n for r in drawn.values()) == 2000
+    assert drawn["alpha"].n / drawn["beta"].n == pytest.approx(odds, rel=0.2)
