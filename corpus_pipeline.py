@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnocast.llm import bpe, hyperminhash, line_rules, mixture, ppm
+from limnocast.llm.columns import free_name
 from limnocast.session import checkpoint_dir
 from limnocast.sources.sinks import path_exists
 
@@ -26,9 +27,7 @@ def with_own_ids(docs: DataFrame) -> tuple[DataFrame, str | None]:
     """
     if len(set(docs.agg(F.count("*"), F.count("doc_id"), F.count_distinct("doc_id")).first())) == 1:
         return docs, None
-    given = "given_id"
-    while given in docs.columns:
-        given += "_"
+    given = free_name(docs, "given_id")
     own = docs.withColumns({given: F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
     return own.dropDuplicates(["doc_id"]), given
 
@@ -54,9 +53,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     samples = ppm.training_texts(docs, F.lit(True))
     if not samples:
         return docs.where(F.col("text").rlike(ppm.LETTER))
-    found = ppm.predict_languages(docs, samples)
+    # In a struct, the documents' own columns can't be taken for the prediction's.
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "lang")]).alias("row")
+    found = ppm.predict_languages(docs.select("text", others), samples)
     known = found.where((F.col("lang_pred") != ppm.UNKNOWN) & (F.col("score") >= 0.5))
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return known.select("row.*", "text", F.col("lang_pred").alias("lang")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

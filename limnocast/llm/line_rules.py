@@ -52,6 +52,7 @@ _PARTED = re.compile(rf"[{re.escape(_MARKS)}]|[\"'”’“»«)\]」』）]\s*$
 #: Thai and Lao write no marks between sentences.
 _UNMARKED = re.compile("[\u0e00-\u0eff]")
 _BLANK = " \t\v\f\r"
+_WORD = re.compile(r"[^ \t-\r]+")
 
 
 def line_fault(line: str) -> str | None:
@@ -126,7 +127,7 @@ def clean_lines(docs: DataFrame, with_text: bool = True, carried: Sequence[str]
                             out["n_dup_lines"][i] += line in seen
                             seen.add(line)
                             if line_fault(line):
-                                out["lost_words"][i] += len(line.split())
+                                out["lost_words"][i] += len(_WORD.findall(line))
                                 continue
                         rest.append(line)
                     if with_text:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from limnocast.llm.columns import free_name
 from limnocast.llm.totals import running_total
 from limnocast.llm.words import mix, split_words, text_slices
 from limnocast.session import checkpointed
@@ -157,7 +158,8 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shards: int = 64, seed:
 def mixed_texts(docs: DataFrame, mixed: Mix) -> DataFrame:
     """The mix as documents: ``docs`` with a row for every span, whose ``text`` runs from
     the span's first word to its last.  ``n_chars``, if there is one, follows."""
-    spans = mixed.spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans"))
+    parts = free_name(docs, "spans")
+    spans = mixed.spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias(parts))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,8 +175,8 @@ def mixed_texts(docs: DataFrame, mixed: Mix) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.string()), *kept], ["text", *others])
 
     others = [c for c in docs.columns if c != "text"]
-    joined = docs.join(spans, "doc_id").select("text", "_spans", *others)
-    result = joined.mapInArrow(cut, joined.drop("_spans").schema)
+    joined = docs.join(spans, "doc_id").select("text", parts, *others)
+    result = joined.mapInArrow(cut, joined.drop(parts).schema)
     if "n_chars" in docs.columns:
         result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return result.select(*docs.columns)

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnocast.llm.columns import free_name
 from limnocast.llm.words import text_slices
 
 ORDER = 3
@@ -167,13 +168,14 @@ def predict_languages(docs: DataFrame, samples: dict[str, pa.Array]) -> DataFram
     # Otherwise a filter on the result would run the function once more, in further Python workers.
     predict = predict.asNondeterministic()
     known = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
+    found = free_name(docs, "found")
     return (
-        docs.withColumn("_found", predict("text"))
+        docs.withColumn(found, predict("text"))
         .withColumns(
             {
-                "lang_pred": F.when(known, F.col("_found.lang")).otherwise(UNKNOWN),
-                "score": F.when(known, F.col("_found.score")).otherwise(0.0),
+                "lang_pred": F.when(known, F.col(f"{found}.lang")).otherwise(UNKNOWN),
+                "score": F.when(known, F.col(f"{found}.score")).otherwise(0.0),
             }
         )
-        .drop("_found")
+        .drop(found)
     )

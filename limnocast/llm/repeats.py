@@ -12,9 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limnocast.llm.columns import free_name
 from limnocast.llm.words import mix, split_words, text_slices
 
 #: Text bytes whose windows share a bucket; a bucket is compared by one task.
@@ -131,14 +132,14 @@ def _repeats(group: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array(texts["f1"][text[order]], pa.int64()), "start": pa.array(start[order], pa.int32())})
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, which rows share only if they agree in id and text."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+def _key() -> Column:
+    """A number that rows share only if they agree in id and text."""
+    return F.xxhash64("doc_id", "text")
 
 
 def repeated_windows(docs: DataFrame, window_words: int = 20) -> DataFrame:
-    """The windows of ``docs`` (``doc_id``, ``text``, ``_key``) that occurred before, as ``key`` and
-    ``start``, the window's position counted in words."""
+    """The windows of ``docs`` (``doc_id``, ``text``) that occurred before, as the document's ``key``
+    and ``start``, the window's position counted in words."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
@@ -158,7 +159,7 @@ def repeated_windows(docs: DataFrame, window_words: int = 20) -> DataFrame:
         if held:
             yield _packed(*_columns(held), window_words, buckets)
 
-    packed = docs.select(F.col("doc_id").cast("long"), "_key", "text").mapInArrow(windows, _PACKED)
+    packed = docs.select(F.col("doc_id").cast("long"), _key(), "text").mapInArrow(windows, _PACKED)
     return packed.groupBy("bucket").applyInArrow(_repeats, "key long, start int")
 
 
@@ -185,9 +186,9 @@ def drop_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     confused only if they agree in 64 bits and in the bucket, whose number grows with the corpus.
     """
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    keyed = _keyed(docs)
-    starts = repeated_windows(keyed, window_words).groupBy("key").agg(F.collect_list("start").alias("_starts"))
-    joined = keyed.join(starts, F.col("_key") == F.col("key"), "left").select("text", "_starts", *others)
+    key, starts = free_name(docs, "key"), free_name(docs, "starts")
+    found = repeated_windows(docs, window_words).groupBy(F.col("key").alias(key)).agg(F.collect_list("start").alias(starts))
+    joined = docs.withColumn(key, _key()).join(found, key, "left").select("text", starts, *others)
     schema = docs.select("text", *others).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,6 +58,12 @@ def test_repeats_with_missing_and_repeated_ids(spark):
     rows = [(3, text), (3, text), (None, text + " g"), (None, "x y z"), (5, text)]
     found = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window_words=4).collect()
     assert sorted((r.doc_id or 9, r.text) for r in found) == [(3, text), (3, text), (5, ""), (9, "g"), (9, "x y z")]
+
+
+def test_repeats_leave_columns_named_like_helpers_alone(spark):
+    rows = [(1, "a b c d", 7, "x"), (2, "a b c d e", 8, "y")]
+    found = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string, key int, Starts string"), window_words=4)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "a b c d", 7, "x", 4, 0), (2, "e", 8, "y", 5, 4)]
     assert repeats.drop_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 

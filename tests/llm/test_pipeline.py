@@ -38,6 +38,16 @@ def test_a_column_named_like_a_helper_changes_no_id(spark):
         assert sorted(tuple(r) for r in found) == [(0, 99), (1, 99), (2, 99)]
 
 
+def test_columns_named_like_helpers_keep_their_values(spark):
+    extra = {"found": 1, "score": 2, "lang_pred": 3, "row": 4, "spans": 5, "cleaned": 6}
+    rows = [(i, prose(i), "xx", "a", 0, *extra.values()) for i in range(4)]
+    docs = spark.createDataFrame(rows, COLUMNS + "".join(f", {c} int" for c in extra))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert {tuple(r) for r in found.select("doc_id", *extra).collect()} == {(i, *extra.values()) for i in range(4)}
+
+
 def test_a_stopped_run_goes_on_and_odd_inputs_pass_all_stages(spark, scratch, monkeypatch):
     words = {"aa": "the thing other with from this", "bb": "über nicht straße größe schön"}
     def text(i, lang, n=90):

@@ -102,6 +102,12 @@ def test_prose_is_no_boilerplate_and_may_stress_a_word():
     assert line_rules.line_fault("**This** is **very** **bold** indeed.") == "punctuation"
 
 
+def test_removed_lines_lose_words_as_they_are_counted(spark):
+    line = " ".join(["a\u00a0b\u3000c"] * 10)
+    found = line_rules.clean_lines(spark.createDataFrame([(1, f"{line}\n{line}.")], "doc_id long, text string")).first()
+    assert (found.n_words, found.lost_words, found.cleaned) == (20, 10, f"{line}.")
+
+
 def test_scripts_without_sentence_marks_need_none():
     assert line_rules.line_fault(" ".join(["ภาษาไทย"] * 12)) is None
     assert line_rules.line_fault(" ".join(["ພາສາລາວ"] * 12)) is None
