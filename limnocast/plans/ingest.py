@@ -26,7 +26,7 @@ def load_targets(spark: SparkSession, csv_path: str, table_path: str, quarantine
     clean rows.
     """
     clean = checkpointed(clean_targets(read_observations_csv(spark, csv_path)))
-    write_partitioned(clean, table_path, ["variable"], replace_all=True)
+    write_partitioned(clean, table_path, ["variable"], replace_all=True, spread_by=["site_id"])
     clean.where(F.col("conflict")).write.mode("overwrite").parquet(quarantine_path)
     return clean
 
@@ -55,11 +55,18 @@ def stored_weather_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_weather_issues(spark: SparkSession, delivery: DataFrame, path: str) -> None:
-    """Write delivered ensemble issues partitioned by issue date and site.
+    """Write delivered ensemble issues to the store partitioned by issue date.
 
-    A site's copy of an issue is one partition: a re-delivery replaces it,
-    loading the same issue twice leaves the table unchanged, and a restarted
-    load rewrites what it had written.
+    A delivery replaces a site's earlier copy of the issue as a whole and leaves
+    other sites as they are.  Loading the same issue twice leaves the table
+    unchanged, and a restarted load rewrites what it had written.
     """
-    clean = clean_weather_forecast(conform(delivery, "weather_forecast"))
-    write_partitioned(clean, path, ["reference_datetime", "site_id"])
+    clean = checkpointed(clean_weather_forecast(conform(delivery, "weather_forecast")))
+
+    def replace(existing, new):
+        if existing is None:
+            return new
+        delivered = new.select("reference_datetime", "site_id").distinct()
+        return existing.join(delivered, ["reference_datetime", "site_id"], "left_anti").unionByName(new)
+
+    upsert_partitions(clean, path, ["reference_datetime"], replace, spread_by=["site_id"])

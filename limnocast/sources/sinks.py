@@ -131,20 +131,25 @@ def upsert_partitions(
     path: str,
     partition_by: Sequence[str],
     merge,
+    spread_by: Sequence[str] = (),
 ) -> None:
     """Merge new rows into a partitioned Parquet table, rewriting touched partitions only.
 
     ``merge(existing, new_rows)`` returns the merged rows of the touched
     partitions.  The merged rows are checkpointed before the overwrite, so the
-    table is never read and written by the same plan.
+    table is never read and written by the same plan.  ``spread_by`` is that
+    of ``write_partitioned``.
     """
     spark = new_rows.sparkSession
     if path_exists(spark, path):
-        existing = spark.read.parquet(path)
-        touched = new_rows.select(*partition_by).distinct()
+        existing = spark.read.schema(new_rows.schema).parquet(path)
+        touched = checkpointed(new_rows.select(*partition_by).distinct())
+        # The values of each column, no more than the table has folders, keep other partitions out of the scan.
+        for column, values in touched.agg(*[F.collect_set(c).alias(c) for c in partition_by]).first().asDict().items():
+            existing = existing.where(F.col(column).isin(values))
         existing = existing.join(touched, list(partition_by), "left_semi")
         merged = merge(existing.select(*new_rows.columns), new_rows)
     else:
         merged = merge(None, new_rows)
     merged = checkpointed(merged)
-    write_partitioned(merged, path, partition_by)
+    write_partitioned(merged, path, partition_by, spread_by=spread_by)

@@ -137,6 +137,8 @@ def test_weather_issue_store_replaces_issue(spark, scratch):
     stored = spark.read.parquet(path)
     assert stored.where(F.col("site_id") == "bvre").select("parameter").distinct().count() == 1
     assert stored.where(F.col("site_id") == "fcre").count() == forecast.where(F.col("site_id") == "fcre").dropDuplicates().count()
+    assert all(name.startswith("reference_datetime=") for name in os.listdir(path) if name[0] not in "._")
+    assert not any(name.startswith("site_id=") for issue in os.listdir(path) if "=" in issue for name in os.listdir(os.path.join(path, issue)))
 
 
 def test_targets_csv_load(spark, scratch):
