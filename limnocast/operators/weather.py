@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from limnocast.config import KELVIN_OFFSET, WEATHER_FEATURES
 from limnocast.functions.columns import nan_to_null
+from limnocast.functions.partitions import partitioned_by
 from limnocast.operators.series import threshold_flag, wind_magnitude
 
 MODEL_VARIABLES = tuple(WEATHER_FEATURES)
@@ -120,7 +121,7 @@ def clean_weather_history(history: DataFrame) -> DataFrame:
     """
     key = ["site_id", "datetime", "variable"]
     rows = prepared(history, None).drop("day")
-    level1 = rows.repartition(*key).groupBy(*key, "prediction", "parameter").agg(F.lit(1).alias("one"))
+    level1 = partitioned_by(rows, *key).groupBy(*key, "prediction", "parameter").agg(F.lit(1).alias("one"))
     level2 = level1.groupBy(*key, "prediction").agg(
         F.min("parameter").alias("parameter"), F.count(F.lit(1)).alias("rows")
     )
@@ -139,7 +140,7 @@ def clean_weather_forecast(forecast: DataFrame, kept: Sequence[str] = ()) -> Dat
     key = ["reference_datetime", "site_id", "datetime", "parameter", "variable", *kept]
     rows = prepared(forecast, None).drop("day")
     return (
-        rows.repartition(*key)
+        partitioned_by(rows, *key)
         .groupBy(*key, "prediction")
         .agg(F.lit(1).alias("one"))
         .groupBy(*key)
@@ -164,7 +165,7 @@ def history_gaps(history: DataFrame) -> DataFrame:
         .select("site_id", "day", "variable", "datetime")
     )
     hours = (
-        present.repartition("site_id", "day")
+        partitioned_by(present, "site_id", "day")
         .dropDuplicates(["site_id", "day", "variable", "datetime"])
         .groupBy("site_id", "day")
         .agg(*[F.count(F.when(F.col("variable") == v, 1)).alias(f"h__{i}") for i, v in enumerate(MODEL_VARIABLES)])
