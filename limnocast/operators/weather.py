@@ -42,7 +42,7 @@ def prepared(df: DataFrame, variables: Sequence[str] | None = MODEL_VARIABLES) -
 
 def distinct_rows(df: DataFrame, partition_keys: Sequence[str]) -> DataFrame:
     """Drop exact repeats after hash-partitioning on ``partition_keys``."""
-    return df.repartition(*partition_keys).dropDuplicates(list(df.columns))
+    return partitioned_by(df, *partition_keys).dropDuplicates(list(df.columns))
 
 
 def high_rad_flag(shortwave: Column, threshold: float = 150.0) -> Column:

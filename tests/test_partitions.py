@@ -40,3 +40,9 @@ def test_cleaned_issues_are_dealt_to_more_tasks_the_more_rows_there_are(spark, f
     clean = weather.clean_weather_forecast(_forecast(spark))
     assert clean.count() == ROWS
     assert _most_rows(clean) < 300
+
+
+def test_ensemble_spread_is_dealt_to_more_tasks_the_more_rows_there_are(spark, few_rows):
+    spread = weather.weather_ensemble_spread(_forecast(spark))
+    assert spread.rdd.getNumPartitions() == ROWS // 100 + 1
+    assert spread.agg(F.sum("members")).first()[0] == 17 * 10
