@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnocast.functions.partitions import partitioned_by
+
 # Natural key of each input table, used to count conflicting keys.
 NATURAL_KEYS: dict[str, tuple[str, ...]] = {
     "insitu_targets": ("project_id", "site_id", "datetime", "variable", "depth_m"),
@@ -28,7 +30,7 @@ def table_quality(name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
     # A hash of the natural key leads every grouping, so shuffles hash and
     # sorts compare one long before the string columns.
     hk = F.xxhash64(*key).alias("__hk")
-    level1 = df.select("*", hk).repartition("__hk").groupBy("__hk", *cols).agg(F.count(F.lit(1)).alias("__c"))
+    level1 = partitioned_by(df.select("*", hk), "__hk").groupBy("__hk", *cols).agg(F.count(F.lit(1)).alias("__c"))
     per_col = []
     for c in cols:
         per_col.append(F.sum(F.when(F.col(c).isNull(), F.col("__c")).otherwise(0)).alias(f"null__{c}"))

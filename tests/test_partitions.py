@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from limnocast.functions import partitions
-from limnocast.operators import weather
+from limnocast.operators import quality, weather
 
 ROWS = 4000
 
@@ -46,3 +46,12 @@ def test_ensemble_spread_is_dealt_to_more_tasks_the_more_rows_there_are(spark, f
     spread = weather.weather_ensemble_spread(_forecast(spark))
     assert spread.rdd.getNumPartitions() == ROWS // 100 + 1
     assert spread.agg(F.sum("members")).first()[0] == 17 * 10
+
+
+def test_audit_is_dealt_to_more_tasks_the_more_rows_there_are(spark, few_rows, monkeypatch):
+    dealt = []
+    deal = quality.partitioned_by
+    monkeypatch.setattr(quality, "partitioned_by", lambda df, *keys: dealt.append(deal(df, *keys)) or dealt[-1])
+    report = quality.data_quality_report({"weather_forecast": _forecast(spark)})
+    assert {(r.rows, r.repeated_rows, r.conflicting_keys) for r in report.collect()} == {(ROWS, 0, 0)}
+    assert _most_rows(dealt[0]) < 300
