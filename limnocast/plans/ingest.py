@@ -26,7 +26,7 @@ def load_targets(spark: SparkSession, csv_path: str, table_path: str, quarantine
     clean rows.
     """
     clean = checkpointed(clean_targets(read_observations_csv(spark, csv_path)))
-    write_partitioned(clean, table_path, ["variable"], replace_all=True, spread_by=["site_id"])
+    write_partitioned(clean, table_path, ["variable"], replace_all=True, spread_by=["site_id", "datetime"])
     clean.where(F.col("conflict")).write.mode("overwrite").parquet(quarantine_path)
     return clean
 
@@ -69,4 +69,4 @@ def store_weather_issues(spark: SparkSession, delivery: DataFrame, path: str) ->
         delivered = new.select("reference_datetime", "site_id").distinct()
         return existing.join(delivered, ["reference_datetime", "site_id"], "left_anti").unionByName(new)
 
-    upsert_partitions(clean, path, ["reference_datetime"], replace, spread_by=["site_id"])
+    upsert_partitions(clean, path, ["reference_datetime"], replace, spread_by=["site_id", "datetime"])

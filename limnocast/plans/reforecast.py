@@ -83,7 +83,7 @@ def store_reforecast(inputs: Inputs, path: str, cfg: ForecastConfig = DEFAULT_CO
     fit = cutoff_fit(inputs, cfg)
     for at in range(0, len(missing), STORED_ORIGINS):
         origins = weekly_origins(inputs, cfg, missing[at : at + STORED_ORIGINS])
-        rows = reforecast_rows(member_rows(inputs, fit, origins, ("site_id",), cfg))
+        rows = checkpointed(reforecast_rows(member_rows(inputs, fit, origins, ("site_id",), cfg)))
         write_partitioned(rows, path, ["reference_datetime"], spread_by=["site_id", "datetime"])
     now = {dt.date.fromisoformat(v) for v in list_partition_values(spark, path, "reference_datetime")}
     return sorted(now - stored)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnocast.functions.partitions import tasks_for
 from limnocast.session import checkpointed
 
 
@@ -87,14 +88,16 @@ def write_partitioned(
     """Write ``df`` partitioned by ``partition_by``.
 
     Only the partitions present in ``df`` are replaced unless ``replace_all``;
-    writing the same rows twice leaves the table unchanged.  Rows are
-    shuffled on the partition columns plus ``spread_by``: without it each
-    partition value is written by one task (one file); with it a large
-    partition value is written by many tasks in parallel.
+    writing the same rows twice leaves the table unchanged.  Each partition
+    value is written by one task (one file), unless ``spread_by`` names columns
+    that large ones are divided by.  Then each task takes a range of these
+    columns, of bounded size, so files are about as many as values and tasks;
+    ``df`` is read three times and should be stored.
     """
+    keys = [*partition_by, *spread_by]
+    dealt = df.repartitionByRange(tasks_for(df), *keys) if spread_by else df.repartition(*keys)
     writer = (
-        df.repartition(*partition_by, *spread_by)
-        .write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*partition_by)
     )
@@ -104,13 +107,15 @@ def write_partitioned(
         writer.format(fmt).save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], within: Column) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], within: Column, spread_by: Sequence[str] = ()
+) -> None:
     """Make ``df`` the rows of a partitioned Parquet table for which ``within`` holds.
 
     ``within`` is a condition on partition columns.  Partitions that ``df`` no longer has
-    become empty; all others stay as they are.
+    become empty; all others stay as they are.  ``spread_by`` is that of ``write_partitioned``.
     """
-    write_partitioned(df, path, partition_by)
+    write_partitioned(df, path, partition_by, spread_by=spread_by)
     now = df.select(*partition_by).distinct()
     stored = df.sparkSession.read.schema(df.schema).parquet(path).where(within)
     stale = stored.withColumn("_file", F.col("_metadata.file_path")).join(now, list(partition_by), "left_anti")

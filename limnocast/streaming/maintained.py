@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from limnocast.config import DEFAULT_PROJECT, LABEL_VARIABLE
 from limnocast.functions.columns import nan_to_null, single_value
+from limnocast.functions.partitions import partitioned_by
 from limnocast.operators import archive, scoring
 from limnocast.operators.weather import FEATURE_COLUMNS, MODEL_VARIABLES, clean_weather_forecast, features_from_means
 from limnocast.session import checkpointed
@@ -104,8 +105,10 @@ def weather_issues(spark: SparkSession, folder: str, paths: StreamPaths, max_fil
                 stored = batch.sparkSession.read.schema(schema).parquet(paths.store)
                 new = new.unionByName(stored.where(F.col("reference_datetime").isin(issues)))
             newest = F.max("delivered_at").over(Window.partitionBy("reference_datetime", "site_id"))
-            kept = new.distinct().withColumn("newest", newest).where("delivered_at = newest").drop("newest")
-            write_partitioned(checkpointed(kept), paths.store, ["reference_datetime"], spread_by=["site_id"])
+            # On one partitioning, of both the distinct rows and the newest delivery.
+            rows = partitioned_by(new, "reference_datetime", "site_id").distinct()
+            kept = rows.withColumn("newest", newest).where("delivered_at = newest").drop("newest")
+            write_partitioned(checkpointed(kept), paths.store, ["reference_datetime"], spread_by=["site_id", "datetime"])
 
     run_until_caught_up(rows, paths, output_mode="append", sink=replace)
     if not path_exists(spark, paths.store):
@@ -191,6 +194,7 @@ def running_scores(
     )
 
     def rescore(cells: DataFrame) -> DataFrame:
+        cells = checkpointed(cells)  # read several times below
         forecasts = cells.select("site_id", "datetime", F.explode("forecasts").alias("f")).select(
             F.lit(project_id).alias("project_id"),
             F.col("f.model_id").alias("model_id"),

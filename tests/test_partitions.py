@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from limnocast.functions import partitions
 from limnocast.operators import quality, weather
+from limnocast.sources.tables import conform
+from limnocast.streaming import maintained
+from limnocast.streaming.changelog import StreamPaths
 
 ROWS = 4000
 
@@ -55,3 +59,10 @@ def test_audit_is_dealt_to_more_tasks_the_more_rows_there_are(spark, few_rows, m
     report = quality.data_quality_report({"weather_forecast": _forecast(spark)})
     assert {(r.rows, r.repeated_rows, r.conflicting_keys) for r in report.collect()} == {(ROWS, 0, 0)}
     assert _most_rows(dealt[0]) < 300
+
+
+def test_stored_deliveries_are_written_in_files_of_bounded_size(spark, few_rows, scratch):
+    delivered = _forecast(spark).withColumn("delivered_at", F.lit(dt.datetime(2025, 1, 2)).cast("timestamp_ntz"))
+    conform(delivered, "weather_deliveries").coalesce(1).write.parquet(f"{scratch}/in/weather_deliveries.parquet")
+    assert maintained.weather_issues(spark, f"{scratch}/in", StreamPaths.under(f"{scratch}/job")).count() == ROWS
+    assert len(glob.glob(f"{scratch}/job/store/*/*.parquet")) > 20
