@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from limnocast.config import CLIMATOLOGY, DEFAULT_PROJECT, LABEL_VARIABLE, PERSISTENCE
+from limnocast.functions.partitions import partitioned_by
 from limnocast.session import checkpointed
 from limnocast.sources.sinks import path_exists, replace_partitions, write_partitioned
 from limnocast.sources.tables import conform, ddl, read_tree
@@ -54,8 +55,7 @@ def latest_versions(summaries: DataFrame) -> DataFrame:
     # A 64-bit hash of the key leads the grouping: the shuffle hashes one long
     # and the sort compares long prefixes before the long model-name strings.
     per_pub = (
-        summaries.select("*", F.xxhash64(*key).alias("__h"))
-        .repartition("__h")
+        partitioned_by(summaries.select("*", F.xxhash64(*key).alias("__h")), "__h")
         .groupBy("__h", *key, "pub_datetime")
         .agg(F.min(payload).alias("lo"), F.max(payload).alias("hi"))
     )
@@ -119,6 +119,8 @@ def archive_as_of(summaries: DataFrame, moment: dt.datetime) -> DataFrame:
 
 
 ARCHIVE_PARTITIONS = ("project_id", "duration", "variable", "model_id")
+#: How the rows of one partition are dealt to several files if they are many.
+ARCHIVE_ORDER = ("reference_datetime", "site_id", "datetime")
 
 
 def store_archive(spark: SparkSession, deliveries: DataFrame, path: str) -> None:
@@ -129,7 +131,7 @@ def store_archive(spark: SparkSession, deliveries: DataFrame, path: str) -> None
     delivery again changes nothing, so a stopped upsert is repeated.  ``current_archive``
     and ``read_baselines`` read the result.
     """
-    deliveries = checkpointed(conform(deliveries, "forecast_summaries").dropDuplicates())
+    deliveries = checkpointed(partitioned_by(conform(deliveries, "forecast_summaries"), *FORECAST_KEY).dropDuplicates())
     touched = [c for c in ARCHIVE_PARTITIONS if c != "duration"]
     values = deliveries.agg(*[F.collect_set(c).alias(c) for c in touched]).first()
     within = reduce(Column.__and__, [F.col(c).isin(values[c]) for c in touched])
@@ -137,11 +139,11 @@ def store_archive(spark: SparkSession, deliveries: DataFrame, path: str) -> None
     rows = deliveries
     if path_exists(spark, f"{path}/published"):
         stored = read_tree(spark, f"{path}/published", "forecast_summaries").where(within)
-        rows = checkpointed(stored.unionByName(deliveries).dropDuplicates())
-    write_partitioned(rows, f"{path}/published", ARCHIVE_PARTITIONS)
+        rows = checkpointed(partitioned_by(stored.unionByName(deliveries), *FORECAST_KEY).dropDuplicates())
+    write_partitioned(rows, f"{path}/published", ARCHIVE_PARTITIONS, spread_by=ARCHIVE_ORDER)
     latest = checkpointed(latest_versions(rows))
-    replace_partitions(_agreed(latest), f"{path}/current", ARCHIVE_PARTITIONS, within)
-    replace_partitions(_disagreeing(latest), f"{path}/ambiguous", ARCHIVE_PARTITIONS, within)
+    replace_partitions(_agreed(latest), f"{path}/current", ARCHIVE_PARTITIONS, within, spread_by=ARCHIVE_ORDER)
+    replace_partitions(_disagreeing(latest), f"{path}/ambiguous", ARCHIVE_PARTITIONS, within, spread_by=ARCHIVE_ORDER)
 
 
 def current_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from limnocast.functions import partitions
-from limnocast.operators import quality, weather
+from limnocast.operators import archive, quality, weather
 from limnocast.sources.tables import conform
 from limnocast.streaming import maintained
 from limnocast.streaming.changelog import StreamPaths
@@ -66,3 +66,25 @@ def test_stored_deliveries_are_written_in_files_of_bounded_size(spark, few_rows,
     conform(delivered, "weather_deliveries").coalesce(1).write.parquet(f"{scratch}/in/weather_deliveries.parquet")
     assert maintained.weather_issues(spark, f"{scratch}/in", StreamPaths.under(f"{scratch}/job")).count() == ROWS
     assert len(glob.glob(f"{scratch}/job/store/*/*.parquet")) > 20
+
+
+def test_large_models_are_archived_in_several_files_and_small_ones_in_one(spark, few_rows, scratch):
+    day = F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") % 2000).cast("int"))
+    rows = spark.range(2020).select(
+        F.when(F.col("id") < 2000, "large").otherwise("small").alias("model_id"),
+        F.lit(dt.date(2025, 1, 1)).alias("reference_datetime"),
+        day.alias("datetime"),
+        F.lit("lake").alias("site_id"),
+        F.lit("Chla_ugL_mean").alias("variable"),
+        F.lit("normal").alias("family"),
+        F.lit(1.0).alias("mean"),
+        F.lit(1.0).alias("sd"),
+        F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("pub_datetime"),
+        F.lit("fwcast").alias("project_id"),
+        F.lit("P1D").alias("duration"),
+    )
+    archive.store_archive(spark, rows, scratch)
+    assert archive.current_archive(spark, scratch).count() == 2020
+    for table in ("published", "current"):
+        files = {m: len(glob.glob(f"{scratch}/{table}/*/*/*/model_id={m}/*.parquet")) for m in ("large", "small")}
+        assert files["large"] > 10 and files["small"] <= 2
