@@ -2,16 +2,17 @@
 
 BPE has a useful property: a sequence of tokens is the encoding of its text exactly if
 every two neighbours are the encoding of theirs.  So each prefix of a word has one last
-token that fits the last token of the prefix before it.  Distinct words are walked in
-sorted order, which visits their trie depth first: the states of a shared prefix stay on
-the stack and are computed once.  A word's tokens are read back from its last state.
+token that fits the last token of the prefix before it.  The trie of the distinct words is
+walked level by level, with all nodes of a level in arrays: the state of a shared prefix is
+computed once.  A word's tokens are read back from its last state.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnocast.llm.words import text_slices
+from limnocast.llm.words import mix, span_hashes, text_slices
 
 #: White space as the vocabulary's split pattern means it.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -29,9 +30,11 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-#: Encodings, and pairs of tokens known to fit, that a task keeps; beyond that it starts afresh.
-CACHED_PIECES, CACHED_PAIRS = 100_000, 300_000
-_NEVER = 1 << 60
+#: Encodings that a task keeps; beyond that it forgets those it needed only once.
+CACHED_PIECES = 100_000
+#: Levels of the trie that are walked at once; the few longer words go on one by one.
+WALKED_BYTES = 62
+_NEVER = (1 << 31) - 1
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -57,96 +60,183 @@ class Tokens:
         self.merges = ((self.ids[to_bytes(left)], self.ids[to_bytes(right)]) for left, right in pairs)
 
 
-class Vocabulary(Tokens):
-    """Encodes texts by the merges of a byte-level BPE file (JSON text)."""
+class _Growth:
+    """Steps by which tokens' parts at one border grow: token ``t`` has those from ``first[t]``
+    up to the next with rank ``_NEVER``."""
+
+    def __init__(self, steps: dict[int, tuple[tuple[int, int], ...]], size: int) -> None:
+        flat = np.array([*chain.from_iterable(steps.values())], np.int32)
+        self.part, self.rank = flat[:, 0].copy(), flat[:, 1].copy()
+        self.first = np.zeros(size, np.int64)
+        self.first[[*steps]] = np.cumsum([0, *map(len, steps.values())])[:-1]
+
+
+def _ending(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of the three bytes up to each index ``last``."""
+    a, b, c = (data[last - k].astype(np.uint32) for k in (2, 1, 0))
+    return ((a << np.uint32(16) | b << np.uint32(8) | c) * np.uint32(2654435761)) >> np.uint32(16)
+
+
+class Vocabulary:
+    """Encodes texts by the merges of a byte-level BPE file (JSON text).
+
+    Its tables are arrays, so tasks get them ready made and small.
+    """
 
     def __init__(self, source: str) -> None:
-        super().__init__(source)
-        #: Encodings of the text pieces met so far, as int32 bytes.
+        own = Tokens(source)
+        self.ids, self.special = own.ids, own.special
+        #: Encodings of the text pieces met so far, as int32 bytes, and the pieces met again.
         self.pieces: dict[str, bytes] = {}
+        self._again: set[str] = set()
 
         # How each token's first and last part grow while it is merged: the part, and the
         # rank of the merge that replaces it by the next one.
-        self.ranks: dict[tuple[int, int], int] = {}
-        self._heads = {i: ((i, _NEVER),) for i in self.ids.values()}
-        self._tails = dict(self._heads)
-        made: dict[int, int] = {}
-        for rank, (left, right) in enumerate(self.merges):
-            both = self.ids[self.tokens[left] + self.tokens[right]]
+        heads = {i: ((i, _NEVER),) for i in own.ids.values()}
+        tails, made, ranks = dict(heads), {}, {}
+        for rank, (left, right) in enumerate(own.merges):
+            both = own.ids[own.tokens[left] + own.tokens[right]]
             if both in made or max(made.get(left, -1), made.get(right, -1)) >= rank:
                 raise ValueError("a token has two merges, or one before its parts")
-            made[both] = self.ranks[left, right] = rank
-            self._heads[both] = (*self._heads[left][:-1], (left, rank), (both, _NEVER))
-            self._tails[both] = (*self._tails[right][:-1], (right, rank), (both, _NEVER))
+            made[both] = ranks[left << 32 | right] = rank
+            heads[both] = (*heads[left][:-1], (left, rank), (both, _NEVER))
+            tails[both] = (*tails[right][:-1], (right, rank), (both, _NEVER))
+        size = max(own.ids.values()) + 1
+        self._heads, self._tails = _Growth(heads, size), _Growth(tails, size)
+        # One pair that is never asked for, so that a search always ends within the table.
+        self._pairs = np.array([*sorted(ranks), 1 << 62])
+        self._ranks = np.array([ranks.get(p, _NEVER) for p in self._pairs.tolist()], np.int32)
 
-        # Lengths of the tokens that end in the same three bytes, longest first.
-        lengths: dict[bytes, set[int]] = {}
-        for token in self.ids:
-            if len(token) > 2:
-                lengths.setdefault(token[-3:], {1, 2}).add(len(token))
-        self._lengths = {end: tuple(sorted(of, reverse=True)) for end, of in lengths.items()}
-        self._fits: dict[tuple[int, int], bool] = {}
+        data = np.frombuffer(b"".join(own.ids), np.uint8)
+        ends = np.cumsum([len(t) for t in own.ids])
+        self._sizes = np.zeros(size, np.int32)
+        ids, sizes = np.array([*own.ids.values()], np.int32), np.diff(ends, prepend=0)
+        self._sizes[ids] = sizes
+        hashes = span_hashes(data)(ends - sizes, ends)
+        order = np.argsort(hashes)
+        self._hashes, self._ids = hashes[order], ids[order]
+        # Which lengths the tokens have that end in the same three bytes: bit 63 - n for n bytes.
+        self._lengths = np.full(1 << 16, 3 << 61, np.uint64)
+        long = (sizes > 2) & (sizes <= WALKED_BYTES)
+        np.bitwise_or.at(self._lengths, _ending(data, ends[long] - 1), np.uint64(1) << (63 - sizes[long]).astype(np.uint64))
+        # Pairs of tokens met before, each in the one slot that its hash names; odd if they fit.
+        self._met = np.full(1 << 18, -1)
 
-    def fits(self, last: int, token: int) -> bool:
-        """Whether both tokens stay apart when their joint text is encoded (-1: nothing before).
+    def fits(self, last: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Whether each two tokens stay apart when their joint text is encoded (-1: nothing before).
 
         Merges happen in order of rank, and a token's rank is above those of its parts.  So
         the parts that meet at the border are followed in that order; the tokens stay apart
         if no merge across the border is due before one of the two parts has grown.
         """
-        found = self._fits.get((last, token))
-        if found is None:
-            found = True
-            if last >= 0:
-                tails, heads, i, j = self._tails[last], self._heads[token], 0, 0
-                while found and (i < len(tails) - 1 or j < len(heads) - 1 or (i, j) == (len(tails) - 1, len(heads) - 1)):
-                    (left, left_grows), (right, right_grows) = tails[i], heads[j]
-                    across = self.ranks.get((left, right), _NEVER)
-                    # Of equal merges the leftmost is first.
-                    if across < left_grows and across <= right_grows and across < _NEVER:
-                        found = False
-                    elif left_grows == right_grows == _NEVER:
+        pair = last.astype(np.int64) << 32 | token
+        slot = (mix(pair.view(np.uint64)) >> np.uint64(46)).astype(np.int64)
+        met = self._met[slot]
+        out = (met & 1).astype(bool) | (last < 0)
+        at = np.flatnonzero((met >> 1 != pair) & (last >= 0))
+        asked, out[at] = at, True
+        i, j = self._tails.first[last[at]], self._heads.first[token[at]]
+        while len(at):
+            left_grows, right_grows = self._tails.rank[i], self._heads.rank[j]
+            across = self._tails.part[i].astype(np.int64) << 32 | self._heads.part[j]
+            found = np.searchsorted(self._pairs, across)
+            across = np.where(self._pairs[found] == across, self._ranks[found], _NEVER)
+            # Of equal merges the leftmost is first.
+            apart = (across >= left_grows) | (across > right_grows)
+            out[at[~apart]] = False
+            on = apart & (np.minimum(left_grows, right_grows) < _NEVER)
+            step = left_grows <= right_grows
+            i, j, at = (i + step)[on], (j + ~step)[on], at[on]
+        self._met[slot[asked]] = pair[asked] << 1 | out[asked]
+        return out
+
+    @cached_property
+    def _long_words(self) -> tuple[dict[bytes, tuple[int, ...]], dict[tuple[int, int], bool]]:
+        """Sizes of the tokens that end in the same three bytes, longest first; pairs known to fit or not."""
+        sizes: dict[bytes, set[int]] = {}
+        for token in self.ids:
+            if len(token) > 2:
+                sizes.setdefault(token[-3:], {1, 2}).add(len(token))
+        return {end: tuple(sorted(of, reverse=True)) for end, of in sizes.items()}, {}
+
+    def _walk_on(self, word: bytes, last: np.ndarray) -> None:
+        """Fills in the last tokens of the prefixes longer than ``WALKED_BYTES``."""
+        sizes, known = self._long_words
+        state = [-1, *last[:WALKED_BYTES].tolist()]
+        for end in range(WALKED_BYTES + 1, len(word) + 1):
+            for size in sizes.get(word[end - 3 : end], (2, 1)):
+                token = self.ids.get(word[end - size : end]) if size <= end else None
+                if token is not None:
+                    pair = state[end - size], token
+                    if pair not in known:
+                        known[pair] = bool(self.fits(*(np.array([t], np.int32) for t in pair))[0])
+                    if known[pair]:
+                        state.append(token)
                         break
-                    elif left_grows <= right_grows:
-                        i += 1
-                    else:
-                        j += 1
-            self._fits[last, token] = found
-        return found
-
-    def encode_words(self, words: set[bytes]) -> dict[bytes, list[int]]:
-        """Encodes distinct words in one walk over their trie."""
-        ids, tokens, known, fits, lengths = self.ids, self.tokens, self._fits, self.fits, self._lengths
-        out, before, last = {}, b"", [-1]
-        for word in sorted(words):
-            depth, most = 0, min(len(before), len(word))
-            while depth < most and before[depth] == word[depth]:
-                depth += 1
-            del last[depth + 1 :]
-            for end in range(depth + 1, len(word) + 1):
-                for length in lengths.get(word[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
-                    if length <= end:
-                        token = ids.get(word[end - length : end])
-                        if token is not None:
-                            pair = last[end - length], token
-                            if known[pair] if pair in known else fits(*pair):
-                                last.append(token)
-                                break
-            before, found, end = word, [], len(word)
-            while end:
-                found.append(last[end])
-                end -= len(tokens[last[end]])
-            found.reverse()
-            out[word] = found
+        last[:] = state[1:]
+
+    def _last_tokens(self, hashes: Callable, ends: np.ndarray, lengths: np.ndarray, before: Callable) -> np.ndarray:
+        """The last token of the prefixes that end before ``ends``; ``lengths`` has a bit for each
+        size to try, and ``before`` gives the last token of what is left of a prefix."""
+        out, at = np.empty(len(ends), np.int32), np.arange(len(ends))
+        while len(at):
+            if not lengths.all():
+                raise ValueError("the vocabulary has no token for some byte")
+            # The lowest bit is the longest token.
+            size = 64 - np.frexp((lengths & (~lengths + np.uint64(1))).astype(np.float64))[1]
+            wanted = hashes(ends - size, ends)
+            found = np.minimum(np.searchsorted(self._hashes, wanted), len(self._hashes) - 1)
+            fits = self._hashes[found] == wanted
+            some = np.flatnonzero(fits)
+            token = self._ids[found[some]]
+            good = self.fits(before(at[some], size[some]), token)
+            out[at[some[good]]] = token[good]
+            fits[some] = good
+            at, ends, lengths = at[~fits], ends[~fits], (lengths & (lengths - np.uint64(1)))[~fits]
         return out
 
+    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The token ids of distinct words, as int32 bytes.
+
+        All words are walked together, a level of their trie at a time.
+        """
+        listed = sorted(words)
+        if not listed:
+            return {}
+        data, sizes = np.frombuffer(b"".join(listed), np.uint8), np.array([len(w) for w in listed])
+        starts, hashes = np.cumsum(sizes) - sizes, span_hashes(data)
+        last = np.empty(len(data), np.int32)
+        word = np.arange(len(listed))
+        node = np.zeros(len(listed), np.int64)
+        for depth in range(1, min(WALKED_BYTES, int(sizes.max())) + 1):
+            on = sizes[word] >= depth
+            word, node = word[on], node[on]
+            at = starts[word] + depth - 1
+            byte = data[at]
+            first = np.ones(len(word), bool)
+            first[1:] = (node[1:] != node[:-1]) | (byte[1:] != byte[:-1])
+            node, own = np.cumsum(first) - 1, at[first]
+            lengths = self._lengths[_ending(data, own)] if depth > 2 else np.full(len(own), 3 << 61, np.uint64)
+            shift = np.uint64(63 - depth)
+            before = lambda i, size, own=own, depth=depth: np.where(size < depth, last[own[i] - size], -1)
+            last[at] = self._last_tokens(hashes, own + 1, lengths >> shift << shift, before)[node]
+        for i in np.flatnonzero(sizes > WALKED_BYTES):
+            self._walk_on(listed[i], last[starts[i] : starts[i] + sizes[i]])
+
+        ends, at = np.zeros(len(data), bool), starts + sizes - 1
+        start = starts
+        while len(at):
+            ends[at] = True
+            at = at - self._sizes[last[at]]
+            at, start = at[at >= start], start[at >= start]
+        ids, to = last[ends].tobytes(), 4 * np.cumsum(ends)[starts + sizes - 1]
+        return {w: ids[a:b] for w, a, b in zip(listed, [0, *to[:-1].tolist()], to.tolist(), strict=True)}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as int32 bytes."""
         special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        if len(self._fits) > CACHED_PAIRS:
-            self._fits.clear()
+            self.pieces, self._again = {p: self.pieces[p] for p in self._again}, set()
         known, split = self.pieces, []
         for text in texts:
             if special.search(text):
@@ -157,19 +247,21 @@ class Vocabulary(Tokens):
                     split[-1] += [(mark,), *_PIECE.findall(after)]
             else:
                 split.append(_PIECE.findall(text))
-        words = {piece: _words(piece) for piece in set(chain.from_iterable(split)).difference(known)}
-        encoded = self.encode_words(set(chain.from_iterable(words.values())))
-        packed = {word: np.array(ids, np.int32).tobytes() for word, ids in encoded.items()}
+        met = set(chain.from_iterable(split))
+        self._again |= met & known.keys()
+        # Most pieces are a word of letters.
+        whole = {piece: piece.encode() for piece in met.difference(known) if piece[piece[0] == " " :].isalpha()}
+        words = {piece: _words(piece) for piece in met.difference(known, whole)}
+        encoded = self.encode_words({*whole.values(), *chain.from_iterable(words.values())})
+        known.update(zip(whole, map(encoded.__getitem__, whole.values()), strict=True))
         for piece, of in words.items():
-            known[piece] = b"".join([packed[w] for w in of])
+            known[piece] = b"".join([encoded[w] for w in of])
         return [b"".join(map(known.__getitem__, of)) for of in split]
 
 
 def _words(piece: str) -> list[bytes]:
-    """The words that a piece falls into; most are letters only, or letters and one mark."""
+    """The words that a piece falls into; many are letters and one mark."""
     letters = piece[1:] if piece[0] == " " else piece
-    if letters.isalpha():
-        return [piece.encode()]
     if letters[-1:] in (",", ".") and letters[:-1].isalpha():
         return [piece[:-1].encode(), piece[-1].encode()]
     return [w.encode() for w in _WORD.findall(piece)]
@@ -183,11 +275,9 @@ def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     where this function is called, not by the tasks.
     """
     with open(vocabulary_file, encoding="utf-8") as f:
-        source = f.read()
+        vocabulary = Vocabulary(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Goes with the task: workers live on, and later stages need their memory.
-        vocabulary = Vocabulary(source)
         for batch in batches:
             for at, _, offsets in text_slices(batch.column(1)):
                 ids = vocabulary.encode([t or "" for t in batch.column(1).slice(at, len(offsets) - 1).to_pylist()])

@@ -8,7 +8,7 @@ time, so memory follows the longest text and not the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,6 +84,16 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         at = to
 
 
+def span_hashes(data: np.ndarray, ignore_case: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes ``data[start:end]`` for arrays of starts and ends; equal
+    bytes hash alike, in whatever data they stand.  ``ignore_case`` folds A-Z."""
+    n = len(data)
+    powers, inverses = _power_tables(n + 1)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum((_LOWER if ignore_case else _EXACT)[data] * powers[:n], out=sums[1:])
+    return lambda start, end: mix((sums[end] - sums[start]) * inverses[start])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, ignore_case: bool = False) -> Words:
     """Finds and hashes the words of one slice; ``ignore_case`` folds A-Z."""
     n = len(data)
@@ -96,10 +106,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, ignore_case: bool = False
     starts[edges] |= inside[1:-1][edges]
     ends[edges - 1] |= inside[1:-1][edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    powers, inverses = _power_tables(n + 1)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((_LOWER if ignore_case else _EXACT)[data] * powers[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverses[start])
+    hashes = span_hashes(data, ignore_case)(start, end)
     return Words(data, offsets, start, end, hashes, np.searchsorted(start, offsets))
 
 

@@ -45,6 +45,25 @@ def test_bpe_equals_the_library_and_round_trips(spark, vocabulary):
         assert row.text == (texts[row.doc_id] or "") == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_equals_the_library_on_long_words(vocabulary):
+    rng = random.Random(11)
+    texts = ["".join(rng.choice("ACGTthe") for _ in range(rng.randint(50, 300))) for _ in range(60)]
+    texts += ["漢字仮名交じり文" * 20, "-" * 500, " " * 300 + "x", "=-" * 90]
+    found = bpe.Vocabulary(open(vocabulary, encoding="utf-8").read()).encode(texts)
+    expected = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == [e.ids for e in expected]
+
+
+def test_bpe_keeps_the_encodings_of_frequent_words(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PIECES", 50)
+    encoder, walked = bpe.Vocabulary(open(vocabulary, encoding="utf-8").read()), []
+    walk = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: walked.extend(words) or walk(words))
+    for k in range(20):
+        encoder.encode(["the frequent words " + " ".join("rare%s" % chr(97 + k) + chr(97 + i) for i in range(20))])
+    assert [walked.count(w) for w in (b"the", b" frequent", b" words")] == [1, 1, 1]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(2)
     texts = list(ODD)
