@@ -32,6 +32,8 @@ _WORD = regex.compile(
 )
 #: Encodings that a task keeps; beyond that it forgets those it needed only once.
 CACHED_PIECES = 100_000
+#: How much text is encoded at once: a walk over the trie has a fixed cost.
+ENCODED_BYTES = 1 << 20
 #: Levels of the trie that are walked at once; the few longer words go on one by one.
 WALKED_BYTES = 62
 _NEVER = (1 << 31) - 1
@@ -279,7 +281,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, _, offsets in text_slices(batch.column(1)):
+            for at, _, offsets in text_slices(batch.column(1), ENCODED_BYTES):
                 ids = vocabulary.encode([t or "" for t in batch.column(1).slice(at, len(offsets) - 1).to_pylist()])
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))

@@ -31,6 +31,8 @@ ESTIMATE_SLACK = 6
 #: With how many centres a document is compared in each round.
 CENTRES = (1, 6)
 BLOCK_DOCS = 1024
+#: How many documents and shingles of two blocks are multiplied at a time, which bounds a task's memory.
+COMPARED = 512
 
 _EMPTY = np.uint64(2**64 - 1)
 #: For each bucket, the order in which an empty one looks at the others for a value.
@@ -175,6 +177,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def alike_in_blocks(group: pa.Table, percent: int) -> pa.Table:
+    """Pairs ``a`` < ``b`` of one or two blocks of a bucket that share ``percent`` of their shingles; some come twice.
+
+    ``group`` has ``doc_id``, ``component``, ``block`` and ``brief``, the shingles as 32-bit
+    integers.  Documents of one component are no pair, and with two blocks only pairs across them count.
+    """
+    group = group.combine_chunks()
+    doc, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
+    shingles = group["brief"].chunk(0)
+    size = np.diff(shingles.offsets.to_numpy())
+    values = shingles.flatten().to_numpy()
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], np.repeat(np.arange(len(doc), dtype=np.int32), size)[order]
+    del order
+    first = np.ones(len(values), dtype=bool)
+    first[1:] = values[1:] != values[:-1]
+    # Only shingles that occur again count; each has a column.
+    shared = ~first
+    shared[:-1] |= ~first[1:]
+    row, column = row[shared], np.cumsum(first[shared], dtype=np.int32) - 1
+    del values, first, shared
+    # One end of a pair across components is outside the largest one.
+    _, of, members = np.unique(component, return_inverse=True, return_counts=True)
+    outside = np.flatnonzero(of != members.argmax())
+    parts = [slice(at, at + COMPARED) for at in range(0, len(outside), COMPARED)]
+    both = np.zeros((len(outside), len(doc)), dtype=np.float32)
+    has = np.empty((len(doc), COMPARED), dtype=np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COMPARED):
+        cells = slice(*np.searchsorted(column, (at, at + COMPARED)))
+        has[:] = 0
+        has[row[cells], column[cells] - at] = 1
+        for part in parts:
+            both[part] += has[outside[part]] @ has.T
+    pairs = [pa.table({"a": doc[:0], "b": doc[:0]})]
+    for part in parts:
+        one, common = outside[part, None], both[part]
+        fits = 100 * (common + 1) >= percent * (size[one] + size - common - 1)
+        fits &= (component[one] != component) & ((block[one] != block) | (block.min() == block.max()))
+        a, b = np.nonzero(fits)
+        a, b = doc[outside[part][a]], doc[b]
+        pairs.append(pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}))
+    return pa.concat_tables(pairs)
+
+
 def _alike_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share a ``band`` and reach the threshold, up to
     chance collisions of shingles cut to 32 bits.
@@ -183,32 +229,6 @@ def _alike_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> Data
     are compared by a task of their own, which counts the common shingles of all their
     pairs at once and returns only those that are alike.  Long texts make smaller blocks.
     """
-
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        doc, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
-        shingles = group["brief"].chunk(0)
-        size = np.diff(shingles.offsets.to_numpy())
-        _, column, times = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        # Only shingles of several documents count, in order of their first column.
-        row, column = np.repeat(np.arange(len(doc)), size)[times[column] > 1], (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        # One end of a pair across components is outside the largest one.
-        _, of, members = np.unique(component, return_inverse=True, return_counts=True)
-        outside = np.flatnonzero(of != members.argmax())
-        both, width = np.zeros((len(outside), len(doc)), dtype=np.float32), 1 << 12
-        for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-            part = slice(*np.searchsorted(column, (at, at + width)))
-            has = np.zeros((len(doc), width), dtype=np.float32)
-            has[row[part], column[part] - at] = 1
-            both += has[outside] @ has.T
-        fits = 100 * (both + 1) >= percent * (size[outside, None] + size - both - 1)
-        fits &= (component[outside, None] != component) & ((block[outside, None] != block) | (block.min() == block.max()))
-        a, b = np.nonzero(fits)
-        a, b = doc[outside[a]], doc[b]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
     brief = sets.select("doc_id", F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")).alias("brief"))
     weight = F.ceil(F.greatest(F.sum("n") / (BLOCK_DOCS * 500), F.count("*") / BLOCK_DOCS)).cast("int")
     blocks = members.groupBy("band").agg(weight.alias("blocks"))
@@ -218,7 +238,7 @@ def _alike_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> Data
     placed = placed.join(brief, "doc_id").select(
         "band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "doc_id", "component", "brief"
     )
-    return placed.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    return placed.groupBy("band", "low", "high").applyInArrow(lambda group: alike_in_blocks(group, percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnocast.llm.columns import free_name
@@ -77,6 +77,13 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return x.astype(np.int64)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], **columns: pa.DataType) -> DataFrame:
+    """``rows`` as a DataFrame.  From Arrow data Spark reads them without Python workers, which
+    would stay beside those of the operators and hold memory."""
+    named = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(columns)))
+
+
 def mix_sources(docs: DataFrame, block_words: int = 256, shards: int = 64, seed: int = 1) -> Mix:
     """Mixes ``docs`` (``doc_id`` unique, ``text``, ``source``) to as many words as they have.
 
@@ -97,9 +104,7 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shards: int = 64, seed:
     names = sorted(found, key=lambda s: (s is None, s or ""))
     words = [found[s] for s in names]
     targets = target_sizes(words)
-    sources = spark.createDataFrame(
-        list(zip(names, words, targets, strict=True)), "source string, source_size long, target double"
-    )
+    sources = small_table(spark, zip(names, words, targets, strict=True), source=pa.string(), source_size=pa.int64(), target=pa.float64())
 
     taken = [min(MAX_REPEATS * n, int(t + 0.5)) for n, t in zip(words, targets, strict=True)]
     per_pass = [-(-n // block_words) for n in words]
@@ -114,9 +119,8 @@ def mix_sources(docs: DataFrame, block_words: int = 256, shards: int = 64, seed:
         for shard in range(shards)
         if drawn[shard, i]
     ]
-    ranges = spark.createDataFrame(
-        plan, "i int, source string, slots long, words long, taken long, per_pass long, low long, high long, shard int"
-    )
+    numbers = dict.fromkeys(("slots", "words", "taken", "per_pass", "low", "high"), pa.int64())
+    ranges = small_table(spark, plan, i=pa.int32(), source=pa.string(), **numbers, shard=pa.int32())
 
     @F.pandas_udf("long")
     def shuffled(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:

@@ -29,6 +29,8 @@ ORDER = 3
 DOCS_PER_LANGUAGE, DOC_BYTES = 600, 20_000
 #: Training documents of a language are first chosen within so many parts of it.
 CELLS = 16
+#: So many texts are converted and judged at once.
+PREDICTED_TEXTS = 500
 UNKNOWN = "und"
 LETTER = r"\p{L}"
 
@@ -160,7 +162,9 @@ def predict_languages(docs: DataFrame, samples: dict[str, pa.Array]) -> DataFram
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        bits = code_lengths(model, pa.array(texts, pa.large_string(), from_pandas=True))
+        # In parts, so that a batch isn't copied whole.
+        parts = (texts.iloc[i : i + PREDICTED_TEXTS] for i in range(0, max(1, len(texts)), PREDICTED_TEXTS))
+        bits = np.concatenate([code_lengths(model, pa.array(part, pa.large_string(), from_pandas=True)) for part in parts])
         best = bits.argmin(axis=1)
         chance = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
         return pd.DataFrame({"lang": np.array(model.languages, dtype=object)[best], "score": chance})

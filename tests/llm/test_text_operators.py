@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -261,3 +263,41 @@ def test_resampling_draws_in_proportion_to_the_weights(spark):
     odds = np.exp(drawn["alpha"].w - drawn["beta"].w)
     assert odds == pytest.approx(3, rel=0.01) and sum(r.n for r in drawn.values()) == 2000
     assert drawn["alpha"].n / drawn["beta"].n == pytest.approx(odds, rel=0.2)
+
+
+def peak_mb(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_shingling_needs_little_memory_for_many_texts():
+    texts = pa.array([prose(random.Random(i), 400) for i in range(2000)])
+    sets = lambda: sum(len(s) for _, of in hyperminhash._sets(texts, 5) for s in of)
+    sets()
+    assert peak_mb(sets) < 15
+
+
+def test_comparing_two_blocks_needs_little_memory():
+    rng, docs, words = np.random.default_rng(1), 2048, 500
+    brief = rng.integers(-(2**31), 2**31, docs * words).astype(np.int32).reshape(docs, words)
+    brief[1::2, :300] = brief[0, :300]
+    brief[7] = brief[4]
+    ids = np.arange(docs)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(docs + 1) * words, pa.int32()), pa.array(brief.ravel()))
+    group = pa.table({"doc_id": ids, "component": ids, "block": ids % 2, "brief": lists})
+    found = []
+    assert peak_mb(lambda: found.append(hyperminhash.alike_in_blocks(group, 80))) < 60
+    assert {tuple(pair.values()) for pair in found[0].to_pylist()} == {(4, 7)}
+
+
+def test_tables_of_sources_need_no_python_workers(spark, capsys):
+    for texts in (["one two", None], []):
+        mixed = mixture.mix_sources(table(spark, texts, source=["web"] * 2))
+        mixed.sources.explain()
+        assert "ExistingRDD" not in capsys.readouterr().out
+        assert [tuple(r) for r in mixed.sources.collect()] == [("web", 2, 2.0)] * bool(texts)
+        assert mixed.spans.count() == bool(texts)
